@@ -48,11 +48,12 @@ def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
     """Root folder of the written layers.
 
     An explicit ``root`` wins; otherwise a sub-folder of the session's
-    checkpoint folder is used, which on a cluster is shared storage.
+    checkpoint folder, which on a cluster is shared storage; failing that,
+    Spark's own SQL warehouse folder.
     """
     if root:
         return root.rstrip("/")
-    base = checkpoint_dir(spark)
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise ValueError(
             "no warehouse root: pass root= or set spark.checkpoint.dir to a shared folder"
