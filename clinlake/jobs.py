@@ -403,3 +403,24 @@ def prompt_batch(spark, sf_dir, template: str = retrieval.DEFAULT_TEMPLATE, as_o
         read_table(spark, sf_dir, "guideline_chunks"), mart, template,
     )
     return write_table(prompts, "serving", "prompts", root)
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def _stream(job_name):
+    def job(spark, sf_dir, root=None, max_files_per_trigger=None, **params) -> DataFrame:
+        from clinlake.streaming import deliveries
+        source = "clinical_visits" if "visit" in job_name else "lab_results"
+        run = getattr(deliveries, job_name)
+        return run(spark, sf_dir, glob=f"{source}.parquet", root=root,
+                   max_files_per_trigger=max_files_per_trigger, **params)
+    job.__name__ = job_name
+    job.__doc__ = f"Run the streaming job {job_name} over the delivery files of a source folder until caught up."
+    return job
+
+
+stream_lab_ingest = _stream("stream_lab_ingest")
+stream_visit_ingest = _stream("stream_visit_ingest")
+stream_latest_labs = _stream("stream_latest_labs")
+stream_recent_visit_counts = _stream("stream_recent_visit_counts")
+stream_lab_arrivals = _stream("stream_lab_arrivals")

@@ -29,7 +29,7 @@ def add_hashed_word_vectors(df: DataFrame, text_col: str, out_col: str, dim: int
     buckets by MLlib's ``HashingTF`` (JVM side).  Text without any word gives
     the zero vector.
     """
-    words = F.filter(F.split(F.lower(F.col(text_col)), r"[^\\p{L}\\p{N}]+"), lambda w: F.length(w) > 0)
+    words = F.filter(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
     staged = df.withColumn("_words", F.coalesce(words, F.array().cast("array<string>")))
     counted = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=dim).transform(staged)
     counts = vector_to_array(F.col("_tf"))
