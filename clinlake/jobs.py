@@ -424,3 +424,32 @@ stream_visit_ingest = _stream("stream_visit_ingest")
 stream_latest_labs = _stream("stream_latest_labs")
 stream_recent_visit_counts = _stream("stream_recent_visit_counts")
 stream_lab_arrivals = _stream("stream_lab_arrivals")
+
+
+# -- synthetic data ------------------------------------------------------------------------
+
+def _synthetic_patients(spark, sf_dir, scale: float = 1.0, seed: int = 42):
+    """Synthetic patients, as many as the source patients table holds (times ``scale``)."""
+    from clinlake.operators import synthetic
+    n = int(read_table(spark, sf_dir, "patients").count() * scale)
+    return synthetic.generate_patients(spark, n, seed)
+
+
+def generate_patients(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
+    from clinlake.operators import synthetic
+    return _synthetic_patients(spark, sf_dir, scale, seed).select(*synthetic.PATIENT_COLUMNS)
+
+
+def generate_subscriptions(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
+    from clinlake.operators import synthetic
+    return synthetic.generate_subscriptions(_synthetic_patients(spark, sf_dir, scale, seed), seed)
+
+
+def generate_labs(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
+    from clinlake.operators import synthetic
+    return synthetic.generate_labs(_synthetic_patients(spark, sf_dir, scale, seed), seed)
+
+
+def generate_visits(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
+    from clinlake.operators import synthetic
+    return synthetic.generate_visits(_synthetic_patients(spark, sf_dir, scale, seed), seed)
