@@ -314,16 +314,23 @@ def sample_patient(spark, sf_dir, status: str = "Active", category: str = "Femin
 
 # -- deliveries ----------------------------------------------------------------------
 
+def _current_table(sf_dir: str, source: str) -> str:
+    """Name of the stored current table fed by one source folder."""
+    import hashlib
+    return f"{source}_{hashlib.sha256(sf_dir.encode()).hexdigest()[:16]}"
+
+
 def merge_lab_deliveries(spark, sf_dir, root=None) -> DataFrame:
     """Merge the lab deliveries into the stored current-lab table (latest received per lab_id)."""
-    return upsert.merge_into(read_table(spark, sf_dir, "lab_results"), "current", "lab_results",
-                             key="lab_id", version="received_at", root=root)
+    return upsert.merge_into(read_table(spark, sf_dir, "lab_results"), "current",
+                             _current_table(sf_dir, "lab_results"), key="lab_id", version="received_at", root=root)
 
 
 def merge_visit_deliveries(spark, sf_dir, root=None) -> DataFrame:
     """Merge the visit deliveries into the stored current-visit table (latest received per visit_id)."""
-    return upsert.merge_into(read_table(spark, sf_dir, "clinical_visits"), "current", "clinical_visits",
-                             key="visit_id", version="received_at", root=root)
+    return upsert.merge_into(read_table(spark, sf_dir, "clinical_visits"), "current",
+                             _current_table(sf_dir, "clinical_visits"), key="visit_id", version="received_at",
+                             root=root)
 
 
 # -- text, redaction and retrieval -------------------------------------------------------
