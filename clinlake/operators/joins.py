@@ -19,3 +19,45 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Sampling used to find hot join keys: fraction of rows sampled, the share of the sample a
+# key must hold to count as hot, and the most hot keys routed through a broadcast.
+HOT_KEY_SAMPLE = 0.01
+HOT_KEY_SHARE = 0.001
+HOT_KEY_LIMIT = 1000
+
+
+def hot_keys(df: DataFrame, key: str, sample: float = HOT_KEY_SAMPLE, share: float = HOT_KEY_SHARE,
+             limit: int = HOT_KEY_LIMIT, seed: int = 17) -> list:
+    """Keys holding at least ``share`` of a row sample (at most ``limit`` of them).
+
+    The sample is counted with a map-side partial aggregate; only the few
+    qualifying keys reach the driver.
+    """
+    sampled = df.sample(fraction=sample, seed=seed).select(key).where(F.col(key).isNotNull())
+    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sampled.count()
+    if total == 0:
+        return []
+    threshold = max(2, int(total * share))
+    rows = counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc()).limit(limit).collect()
+    return [r[0] for r in rows]
+
+
+def skew_aware_left_join(big: DataFrame, small: DataFrame, key: str, **options) -> DataFrame:
+    """``big`` left-joined to ``small`` on ``key``, with hot keys split off.
+
+    Rows of hot keys (found by sampling ``big``) join a broadcast of just
+    those keys' ``small`` rows, so they spread over all of ``big``'s
+    partitions; the rest use the planner's join.  The broadcast side holds
+    the ``small`` rows of at most ``HOT_KEY_LIMIT`` keys and is size-checked.
+    """
+    hot = hot_keys(big, key, **options)
+    if not hot:
+        return big.join(small, on=key, how="left")
+    is_hot = F.col(key).isin(*hot)
+    hot_small = small.where(is_hot)
+    hot_part = big.where(is_hot).join(bounded_broadcast(hot_small), on=key, how="left")
+    rest = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), on=key, how="left")
+    return hot_part.unionByName(rest)

@@ -2,10 +2,12 @@
 
 Facts carry copies of patient attributes (token, category, state) so the
 reports built on them need no further join.  The fact joins are left joins
-on the raw patient id: orphans keep NULL attributes.  One integration
-account holds a large share of lab rows; adaptive execution splits its
-skewed join partition, and no side is forced to broadcast because the
-dimension grows with the data.
+on the raw patient id: orphans keep NULL attributes.  The dimension grows
+with the data, so it is never broadcast whole.  The integration account
+that holds a large share of lab rows is found by sampling and joined
+through a broadcast of its own dimension rows (``skew_aware_left_join``),
+so its rows stay spread over the input partitions instead of landing in
+one task.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.config import as_timestamp
+from clinlake.operators.joins import skew_aware_left_join
 
 OPEN_END = _dt.date(9999, 12, 31)
 
@@ -92,7 +95,7 @@ def _patient_attributes(dim: DataFrame, *extra: str) -> DataFrame:
 def fact_lab_results(silver_labs: DataFrame, dim: DataFrame) -> DataFrame:
     low, high = F.col("therapeutic_target_low"), F.col("therapeutic_target_high")
     value = F.col("result_value")
-    joined = silver_labs.join(_patient_attributes(dim), on="patient_id_raw", how="left")
+    joined = skew_aware_left_join(silver_labs, _patient_attributes(dim), "patient_id_raw")
     return joined.select(
         "lab_id", "patient_token", "patient_id_raw", "hrt_category", "state", "lab_date", "test_name",
         "result_value", "unit", "flag", "ref_range_low", "ref_range_high",
@@ -107,7 +110,7 @@ def fact_lab_results(silver_labs: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def fact_visits(silver_visits: DataFrame, dim: DataFrame) -> DataFrame:
-    joined = silver_visits.join(_patient_attributes(dim, "age_band"), on="patient_id_raw", how="left")
+    joined = skew_aware_left_join(silver_visits, _patient_attributes(dim, "age_band"), "patient_id_raw")
     return joined.select(
         "visit_id", "patient_token", "patient_id_raw", "provider_id", "hrt_category", "state", "age_band",
         "visit_date", "visit_type", "visit_category", "status", "is_completed", "is_no_show", "is_canceled",

@@ -27,6 +27,36 @@ MART_COLUMNS = [
 
 def latest_lab_per_test(fact_labs: DataFrame) -> DataFrame:
     """Newest result per (patient_id_raw, test_name): greatest date, then lab_id, then value."""
+    return _latest_lab(fact_labs)
+
+
+def latest_lab_per_test_from_silver(silver_labs: DataFrame, dim: DataFrame) -> DataFrame:
+    """Same rows as ``latest_lab_per_test`` over the fact table, reduced before the join.
+
+    The fact only adds the patient token to each lab row, and the token of
+    a patient id is one value, so the newest row per (patient, test) is
+    picked from silver (map-side partial aggregate, so the heavy account is
+    reduced in every input partition) and only those rows meet the
+    dimension.  Rows tied on (date, lab_id, value) would otherwise be
+    broken by the token, which is equal for all of them.
+    """
+    fact_like = silver_labs.withColumn(
+        "is_in_therapeutic_target",
+        F.coalesce(
+            F.col("therapeutic_target_low").isNotNull()
+            & F.col("result_value").between(F.col("therapeutic_target_low"), F.col("therapeutic_target_high")),
+            F.lit(False),
+        ),
+    ).withColumn("patient_token", F.lit(None).cast("string"))
+    latest = _latest_lab(fact_like).drop("patient_token")
+    tokens = dim.select("patient_id_raw", "patient_token").dropDuplicates(["patient_id_raw"])
+    return latest.join(tokens, on="patient_id_raw", how="left").select(
+        "patient_id_raw", "test_name", "lab_id", "patient_token", "lab_date", "result_value", "unit", "flag",
+        "therapeutic_target_low", "therapeutic_target_high", "is_in_therapeutic_target",
+    )
+
+
+def _latest_lab(fact_labs: DataFrame) -> DataFrame:
     return latest_by(
         fact_labs,
         keys=["patient_id_raw", "test_name"],

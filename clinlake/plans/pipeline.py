@@ -132,7 +132,7 @@ class Pipeline:
 
     # -- mart --------------------------------------------------------------
     def latest_lab_per_test(self) -> DataFrame:
-        return M.latest_lab_per_test(self.fact_lab_results())
+        return M.latest_lab_per_test_from_silver(self.silver_lab_results(), self.dim_patient())
 
     def lab_summaries(self) -> DataFrame:
         return M.lab_summaries(self.latest_lab_per_test())
