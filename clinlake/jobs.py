@@ -121,9 +121,12 @@ def daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFra
     row_count)`` for each written table; the check results are registered as
     the view ``quality_report``.
     """
-    raw = {}
-    for name in (*RAW_EVENT_TABLES, "state_policy"):
-        raw[name] = write_table(read_table(spark, sf_dir, name), "raw", name, root)
+    from concurrent.futures import ThreadPoolExecutor
+
+    names = (*RAW_EVENT_TABLES, "state_policy")
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        stored = pool.map(lambda n: write_table(read_table(spark, sf_dir, n), "raw", n, root), names)
+        raw = dict(zip(names, stored))
     p = Pipeline(spark, sf_dir, as_of, loaded_at, root=_root(spark, root), sources=raw)
     tables = p.build_all()
     publish_view(reports.clinical_dashboard(p.dim_patient(), p.fact_lab_results(), p.as_of), "clinical_dashboard")

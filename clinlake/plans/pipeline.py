@@ -10,6 +10,9 @@ the upstream plan.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.config import as_date, as_timestamp
@@ -50,6 +53,7 @@ class Pipeline:
         self.root = root
         self._sources = dict(sources or {})
         self._tables: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
 
     # -- sources -----------------------------------------------------------
     def source(self, name: str) -> DataFrame:
@@ -58,12 +62,14 @@ class Pipeline:
         return self._sources[name]
 
     def _table(self, name: str, build) -> DataFrame:
-        if name not in self._tables:
-            df = build()
-            if self.root is not None:
-                df = write_table(df, LAYER_OF[name], name, self.root)
-            self._tables[name] = df
-        return self._tables[name]
+        with self._lock:
+            if name in self._tables:
+                return self._tables[name]
+        df = build()
+        if self.root is not None:
+            df = write_table(df, LAYER_OF[name], name, self.root)
+        with self._lock:
+            return self._tables.setdefault(name, df)
 
     # -- bronze ------------------------------------------------------------
     def bronze_patients(self) -> DataFrame:
@@ -154,14 +160,23 @@ class Pipeline:
             ),
         )
 
-    def build_all(self) -> dict[str, DataFrame]:
-        """Build (and, with a root, write) every layer table in dependency order."""
-        order = [
-            self.bronze_patients, self.bronze_subscriptions, self.bronze_lab_results, self.bronze_clinical_visits,
-            self.silver_patients, self.silver_subscriptions, self.silver_lab_results, self.silver_clinical_visits,
-            self.dim_patient, self.dim_state_policy, self.fact_lab_results, self.fact_visits,
-            self.patient_context,
+    def build_all(self, parallel_jobs: int = 4) -> dict[str, DataFrame]:
+        """Build (and, with a root, write) every layer table, level by level.
+
+        Tables of one dependency level do not read each other, so their
+        writes are submitted as concurrent Spark jobs from driver threads;
+        the scheduler shares the executors among them.
+        """
+        levels = [
+            [self.bronze_patients, self.bronze_subscriptions, self.bronze_lab_results, self.bronze_clinical_visits,
+             self.dim_state_policy],
+            [self.silver_patients, self.silver_subscriptions, self.silver_lab_results, self.silver_clinical_visits],
+            [self.dim_patient],
+            [self.fact_lab_results, self.fact_visits],
+            [self.patient_context],
         ]
-        for step in order:
-            step()
-        return dict(self._tables)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            for level in levels:
+                for future in [pool.submit(step) for step in level]:
+                    future.result()
+        return {name: self._tables[name] for name in LAYER_OF if name in self._tables}
