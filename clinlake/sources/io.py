@@ -21,12 +21,33 @@ def source_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
+class SourceSchemaError(ValueError):
+    """A source file lacks a declared column or stores it as another type."""
+
+
+def check_source_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Compare the file's stored schema (footer metadata only) with the declared one."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    problems = []
+    for field in SOURCES[name].fields:
+        if field.name not in stored:
+            problems.append(f"missing column {field.name}")
+        elif stored[field.name] != field.dataType:
+            problems.append(f"{field.name} is {stored[field.name].simpleString()}, "
+                            f"declared {field.dataType.simpleString()}")
+    if problems:
+        raise SourceSchemaError(f"{path} cannot be read as {name}: " + "; ".join(problems))
+
+
+def read_source(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read one source file or folder with its declared schema.
 
-    Parquet columns that cannot be read as the declared type fail the scan;
-    nothing is loaded partly.
+    With ``check`` the stored schema is compared with the declared one first,
+    so a file with a missing or differently typed column fails the job
+    instead of loading partly.
     """
+    if check:
+        check_source_schema(spark, path, name)
     return spark.read.schema(SOURCES[name]).parquet(path)
 
 
@@ -85,3 +106,30 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a reporting view of the session."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def read_seed(spark: SparkSession, path: str) -> DataFrame:
+    """Read the hand-kept policy seed from CSV with a header, typed by the declared schema."""
+    return spark.read.schema(SOURCES["state_policy"]).option("header", True).csv(path)
+
+
+def read_page_files(spark: SparkSession, path: str, doc_id_pattern: str = r"(\d+)") -> DataFrame:
+    """Extracted page text from plain-text files, one file per page.
+
+    Rows are ``(doc_id, page, text)``: the file's text whole, ``doc_id`` the
+    first number in the parent folder name and ``page`` the first number in
+    the file name (NULL when absent).  Files are read in parallel, one row
+    each, with no shuffle.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
+    parts = F.split(F.col("_file"), "/")
+    parent = F.element_at(parts, -2)
+    name = F.element_at(parts, -1)
+    return files.select(
+        F.regexp_extract(parent, doc_id_pattern, 1).cast("long").alias("doc_id"),
+        F.when(F.regexp_extract(name, r"(\d+)", 1) != "", F.regexp_extract(name, r"(\d+)", 1).cast("int"))
+        .alias("page"),
+        F.col("value").alias("text"),
+    )
