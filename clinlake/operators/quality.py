@@ -6,8 +6,9 @@ A check's failure count follows the usual data-test conventions:
 * ``unique``: distinct non-NULL values occurring in more than one row;
 * ``accepted_values``: distinct non-NULL values outside the list (exact).
 
-All not-null and accepted-value checks of a table run in one aggregate
-pass; all unique checks of a table share one shuffle (the checked columns
+All not-null checks of a table run in one aggregate pass with no shuffle;
+accepted-value checks filter to the rejected values before their distinct;
+all unique checks of a table share one shuffle (the checked columns
 are unpivoted into (column, value) pairs and counted together, with a
 partial aggregate before the shuffle).  Results are a DataFrame of
 ``(table_name, column_name, check_name, failures)``; nothing is collected.
@@ -73,29 +74,32 @@ def check_accepted(df: DataFrame, column: str, values: Sequence[str]) -> DataFra
 
 
 def _single_pass(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame | None:
-    """not_null and accepted_values checks of one table in one aggregate."""
-    measures, labels = [], []
-    for i, r in enumerate(rules):
-        c = F.col(r.column)
-        if r.check == "not_null":
-            measures.append(F.count_if(c.isNull()).alias(f"m{i}"))
-        else:
-            measures.append(F.count_distinct(F.when(~c.isin(*r.values), c)).alias(f"m{i}"))
-        labels.append(r)
-    if not measures:
+    """All not_null checks of one table in one aggregate (no shuffle of the rows)."""
+    if not rules:
         return None
-    row = df.agg(*measures)
+    row = df.agg(*[F.count_if(F.col(r.column).isNull()).alias(f"m{i}") for i, r in enumerate(rules)])
     stacked = F.explode(F.array(*[
         F.struct(
             F.lit(r.column).alias("column_name"),
             F.lit(r.check).alias("check_name"),
             F.col(f"m{i}").cast("long").alias("failures"),
         )
-        for i, r in enumerate(labels)
+        for i, r in enumerate(rules)
     ])).alias("r")
     return row.select(stacked).select(F.lit(table).alias("table_name"), "r.column_name", "r.check_name", "r.failures")
 
 
+def _accepted_pass(df: DataFrame, table: str, rule: Rule) -> DataFrame:
+    """Distinct non-NULL values outside the list: rows are filtered before the distinct,
+    so only the (rare) rejected values are shuffled."""
+    c = F.col(rule.column)
+    bad = df.where(c.isNotNull() & ~c.isin(*rule.values)).select(c.alias("v")).distinct()
+    return bad.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+        F.lit(table).alias("table_name"), F.lit(rule.column).alias("column_name"),
+        F.lit("accepted_values").alias("check_name"), "failures",
+    )
+
+
 def _unique_pass(df: DataFrame, table: str, columns: list[str]) -> DataFrame | None:
     """Unique checks of one table: one shuffle for all its checked columns."""
     if not columns:
@@ -123,8 +127,9 @@ def run_checks(tables: dict[str, DataFrame], rules: Iterable[Rule]) -> DataFrame
     for table in dict.fromkeys(r.table for r in rules):
         df = tables[table]
         mine = [r for r in rules if r.table == table]
-        single = _single_pass(df, table, [r for r in mine if r.check != "unique"])
+        single = _single_pass(df, table, [r for r in mine if r.check == "not_null"])
         multi = _unique_pass(df, table, [r.column for r in mine if r.check == "unique"])
         parts.extend(p for p in (single, multi) if p is not None)
+        parts.extend(_accepted_pass(df, table, r) for r in mine if r.check == "accepted_values")
     result = reduce(lambda a, b: a.unionByName(b), parts)
     return result.select(*RESULT_COLUMNS)
