@@ -8,19 +8,21 @@ and return the stored table; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
-import datetime as _dt
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.config import LOOKBACK_DAYS, as_date, as_timestamp
-from clinlake.operators import upsert
+from clinlake.config import LOOKBACK_DAYS, as_date
+from clinlake.operators import quality, synthetic, upsert
 from clinlake.plans import audit, checks, privacy, reports, retrieval, serving
-from clinlake.plans import mart as M
 from clinlake.plans import silver as S
-from clinlake.plans.pipeline import Pipeline
-from clinlake.sources.io import publish_view, read_table, write_table
-from clinlake.sources.schemas import RAW_EVENT_TABLES, SOURCES
+from clinlake.plans.backfill import overdue_trend_backfill as _overdue_backfill
+from clinlake.plans.pipeline import LAYER_OF, Pipeline
+from clinlake.sources.io import publish_view, read_table, warehouse_root, write_table
+from clinlake.sources.schemas import RAW_EVENT_TABLES
+from clinlake.streaming import deliveries
 
 
 def _p(spark, sf_dir, as_of=None, loaded_at=None) -> Pipeline:
@@ -121,13 +123,11 @@ def daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFra
     row_count)`` for each written table; the check results are registered as
     the view ``quality_report``.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     names = (*RAW_EVENT_TABLES, "state_policy")
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         stored = pool.map(lambda n: write_table(read_table(spark, sf_dir, n), "raw", n, root), names)
         raw = dict(zip(names, stored))
-    p = Pipeline(spark, sf_dir, as_of, loaded_at, root=_root(spark, root), sources=raw)
+    p = Pipeline(spark, sf_dir, as_of, loaded_at, root=warehouse_root(spark, root), sources=raw)
     tables = p.build_all()
     publish_view(reports.clinical_dashboard(p.dim_patient(), p.fact_lab_results(), p.as_of), "clinical_dashboard")
     publish_view(reports.lab_trends(p.fact_lab_results()), "lab_trends")
@@ -138,7 +138,7 @@ def daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFra
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
         for layer, name, df in [
             *[("raw", n, d) for n, d in raw.items()],
-            *[(_layer_of(n), n, d) for n, d in tables.items()],
+            *[(LAYER_OF[n], n, d) for n, d in tables.items()],
         ]
     ]
     out = parts[0]
@@ -147,16 +147,6 @@ def daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFra
     return out
 
 
-def _layer_of(name: str) -> str:
-    from clinlake.plans.pipeline import LAYER_OF
-    return LAYER_OF[name]
-
-
-def _root(spark, root):
-    from clinlake.sources.io import warehouse_root
-    return warehouse_root(spark, root)
-
-
 def rerun_daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFrame:
     """Run the daily build again: every table is overwritten, so a restart equals a clean run."""
     return daily_build(spark, sf_dir, as_of, loaded_at, root)
@@ -180,25 +170,22 @@ def quality_report(spark, sf_dir, as_of=None, loaded_at=None) -> DataFrame:
 
 def quality_gate(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFrame:
     """Build and write every layer, then report the failing checks over the stored tables."""
-    p = Pipeline(spark, sf_dir, as_of, loaded_at, root=_root(spark, root))
+    p = Pipeline(spark, sf_dir, as_of, loaded_at, root=warehouse_root(spark, root))
     p.build_all()
     return checks.quality_report(p).where(F.col("failures") > 0)
 
 
 def check_not_null(spark, sf_dir, table: str = "lab_results", column: str = "result_value") -> DataFrame:
-    from clinlake.operators.quality import check_not_null as run
-    return run(read_table(spark, sf_dir, table), table, column)
+    return quality.check_not_null(read_table(spark, sf_dir, table), table, column)
 
 
 def check_unique(spark, sf_dir, table: str = "lab_results", column: str = "lab_id") -> DataFrame:
-    from clinlake.operators.quality import check_unique as run
-    return run(read_table(spark, sf_dir, table), column)
+    return quality.check_unique(read_table(spark, sf_dir, table), column)
 
 
 def check_accepted(spark, sf_dir, table: str = "lab_results", column: str = "test_name",
-                   values=("Estradiol", "Testosterone", "Hemoglobin", "Potassium")) -> DataFrame:
-    from clinlake.operators.quality import check_accepted as run
-    return run(read_table(spark, sf_dir, table), column, values)
+                   values=checks.LAB_TESTS) -> DataFrame:
+    return quality.check_accepted(read_table(spark, sf_dir, table), column, values)
 
 
 ROW_COUNT_TABLES = ("patients", "subscriptions", "lab_results", "clinical_visits", "state_policy",
@@ -273,9 +260,7 @@ def target_rate_by_tenure(spark, sf_dir, as_of=None) -> DataFrame:
 
 
 def overdue_trend_backfill(spark, sf_dir, start="2024-01-01", end="2024-12-31") -> DataFrame:
-    from clinlake.plans.backfill import overdue_trend_backfill as run
-    p = _p(spark, sf_dir)
-    return run(p, as_date(start), as_date(end))
+    return _overdue_backfill(_p(spark, sf_dir), as_date(start), as_date(end))
 
 
 # -- serving -----------------------------------------------------------------------
@@ -319,7 +304,6 @@ def sample_patient(spark, sf_dir, status: str = "Active", category: str = "Femin
 
 def _current_table(sf_dir: str, source: str) -> str:
     """Name of the stored current table fed by one source folder."""
-    import hashlib
     return f"{source}_{hashlib.sha256(sf_dir.encode()).hexdigest()[:16]}"
 
 
@@ -419,7 +403,6 @@ def prompt_batch(spark, sf_dir, template: str = retrieval.DEFAULT_TEMPLATE, as_o
 
 def _stream(job_name):
     def job(spark, sf_dir, root=None, max_files_per_trigger=None, **params) -> DataFrame:
-        from clinlake.streaming import deliveries
         source = "clinical_visits" if "visit" in job_name else "lab_results"
         run = getattr(deliveries, job_name)
         return run(spark, sf_dir, glob=f"{source}.parquet", root=root,
@@ -440,26 +423,25 @@ stream_lab_arrivals = _stream("stream_lab_arrivals")
 
 def _synthetic_patients(spark, sf_dir, scale: float = 1.0, seed: int = 42):
     """Synthetic patients, as many as the source patients table holds (times ``scale``)."""
-    from clinlake.operators import synthetic
     n = int(read_table(spark, sf_dir, "patients").count() * scale)
     return synthetic.generate_patients(spark, n, seed)
 
 
 def generate_patients(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    from clinlake.operators import synthetic
+    """Synthetic patients sized by the source patients table."""
     return _synthetic_patients(spark, sf_dir, scale, seed).select(*synthetic.PATIENT_COLUMNS)
 
 
 def generate_subscriptions(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    from clinlake.operators import synthetic
+    """One synthetic subscription per synthetic patient; only cancellations end."""
     return synthetic.generate_subscriptions(_synthetic_patients(spark, sf_dir, scale, seed), seed)
 
 
 def generate_labs(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    from clinlake.operators import synthetic
+    """Synthetic lab panels every 91 days for each synthetic patient."""
     return synthetic.generate_labs(_synthetic_patients(spark, sf_dir, scale, seed), seed)
 
 
 def generate_visits(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    from clinlake.operators import synthetic
+    """Synthetic clinical visits for each synthetic patient."""
     return synthetic.generate_visits(_synthetic_patients(spark, sf_dir, scale, seed), seed)

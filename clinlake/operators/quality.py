@@ -6,11 +6,13 @@ A check's failure count follows the usual data-test conventions:
 * ``unique``: distinct non-NULL values occurring in more than one row;
 * ``accepted_values``: distinct non-NULL values outside the list (exact).
 
-All not-null checks of a table run in one aggregate pass with no shuffle;
-accepted-value checks filter to the rejected values before their distinct;
-all unique checks of a table share one shuffle (the checked columns
-are unpivoted into (column, value) pairs and counted together, with a
-partial aggregate before the shuffle).  Results are a DataFrame of
+Per table there are at most three passes.  All not-null checks run in one
+aggregate with no shuffle of rows.  All unique checks share one shuffle:
+the checked columns are unpivoted into (column, value) pairs and counted
+together, with a partial aggregate before the shuffle.  All accepted-value
+checks unpivot only the rejected values, so almost nothing is shuffled.
+Each pass ends in a one-row aggregate that gives every declared column its
+count, zeros included.  Results are a DataFrame of
 ``(table_name, column_name, check_name, failures)``; nothing is collected.
 """
 
@@ -73,11 +75,8 @@ def check_accepted(df: DataFrame, column: str, values: Sequence[str]) -> DataFra
     )
 
 
-def _single_pass(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame | None:
-    """All not_null checks of one table in one aggregate (no shuffle of the rows)."""
-    if not rules:
-        return None
-    row = df.agg(*[F.count_if(F.col(r.column).isNull()).alias(f"m{i}") for i, r in enumerate(rules)])
+def _one_row_per_rule(counts: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
+    """Turn a one-row frame of counts ``m0, m1, ...`` into one result row per rule."""
     stacked = F.explode(F.array(*[
         F.struct(
             F.lit(r.column).alias("column_name"),
@@ -86,38 +85,61 @@ def _single_pass(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame | No
         )
         for i, r in enumerate(rules)
     ])).alias("r")
-    return row.select(stacked).select(F.lit(table).alias("table_name"), "r.column_name", "r.check_name", "r.failures")
+    return counts.select(stacked).select(F.lit(table).alias("table_name"), "r.column_name", "r.check_name",
+                                         "r.failures")
+
+
+def _not_null_pass(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame | None:
+    """All not_null checks of one table in one aggregate (no shuffle of the rows)."""
+    if not rules:
+        return None
+    counts = df.agg(*[F.count_if(F.col(r.column).isNull()).alias(f"m{i}") for i, r in enumerate(rules)])
+    return _one_row_per_rule(counts, table, rules)
 
 
-def _accepted_pass(df: DataFrame, table: str, rule: Rule) -> DataFrame:
-    """Distinct non-NULL values outside the list: rows are filtered before the distinct,
-    so only the (rare) rejected values are shuffled."""
-    c = F.col(rule.column)
-    bad = df.where(c.isNotNull() & ~c.isin(*rule.values)).select(c.alias("v")).distinct()
-    return bad.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(table).alias("table_name"), F.lit(rule.column).alias("column_name"),
-        F.lit("accepted_values").alias("check_name"), "failures",
+def _pairs(df: DataFrame, entries: list) -> DataFrame:
+    """Unpivot (column_name, value) structs, dropping NULL entries."""
+    return df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("p")).select(
+        "p.column_name", "p.value"
     )
 
 
-def _unique_pass(df: DataFrame, table: str, columns: list[str]) -> DataFrame | None:
-    """Unique checks of one table: one shuffle for all its checked columns."""
-    if not columns:
+def _per_column_counts(pairs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One row: the number of pair rows per checked column (0 when none)."""
+    return pairs.agg(*[
+        F.count_if(F.col("column_name") == F.lit(r.column)).alias(f"m{i}") for i, r in enumerate(rules)
+    ])
+
+
+def _unique_pass(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame | None:
+    """Unique checks of one table: one shuffle of (column, value) pairs for all checked columns."""
+    if not rules:
         return None
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("p")).select("p.column_name", "p.value").where(F.col("value").isNotNull())
+    entries = [
+        F.when(F.col(r.column).isNotNull(),
+               F.struct(F.lit(r.column).alias("column_name"), F.col(r.column).cast("string").alias("value")))
+        for r in rules
+    ]
     repeated = (
-        pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .groupBy("column_name").agg(F.count(F.lit(1)).alias("failures"))
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(repeated, on="column_name", how="left").select(
-        F.lit(table).alias("table_name"),
-        "column_name",
-        F.lit("unique").alias("check_name"),
-        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+        _pairs(df, entries).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
     )
+    return _one_row_per_rule(_per_column_counts(repeated, rules), table, rules)
+
+
+def _accepted_pass(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame | None:
+    """Accepted-value checks of one table: only rejected values are unpivoted and de-duplicated."""
+    if not rules:
+        return None
+    entries = []
+    for r in rules:
+        c = F.col(r.column)
+        entries.append(F.when(
+            c.isNotNull() & ~c.isin(*r.values),
+            F.struct(F.lit(r.column).alias("column_name"), c.cast("string").alias("value")),
+        ))
+    rejected = _pairs(df, entries).distinct()
+    return _one_row_per_rule(_per_column_counts(rejected, rules), table, rules)
 
 
 def run_checks(tables: dict[str, DataFrame], rules: Iterable[Rule]) -> DataFrame:
@@ -127,9 +149,10 @@ def run_checks(tables: dict[str, DataFrame], rules: Iterable[Rule]) -> DataFrame
     for table in dict.fromkeys(r.table for r in rules):
         df = tables[table]
         mine = [r for r in rules if r.table == table]
-        single = _single_pass(df, table, [r for r in mine if r.check == "not_null"])
-        multi = _unique_pass(df, table, [r.column for r in mine if r.check == "unique"])
-        parts.extend(p for p in (single, multi) if p is not None)
-        parts.extend(_accepted_pass(df, table, r) for r in mine if r.check == "accepted_values")
+        for check, run in (("not_null", _not_null_pass), ("unique", _unique_pass),
+                           ("accepted_values", _accepted_pass)):
+            part = run(df, table, [r for r in mine if r.check == check])
+            if part is not None:
+                parts.append(part)
     result = reduce(lambda a, b: a.unionByName(b), parts)
     return result.select(*RESULT_COLUMNS)
