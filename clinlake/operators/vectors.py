@@ -8,8 +8,8 @@ merges the blocks.  No (query, row) pair is ever materialised as a Spark
 row, no side is broadcast, and no task holds more than one block of each.
 
 Approximate search uses an inverted-file layout: collection vectors are
-assigned to the nearest of a bounded set of centroids (a deterministic
-sample of the collection), each query probes its ``nprobe`` nearest cells,
+assigned to the nearest of a bounded set of centroids (k-means centres
+fitted with MLlib on a bounded sample), each query probes its ``nprobe`` nearest cells,
 and the same blocked kernel runs per cell, so a query only meets the rows
 of the cells it probes.  Hot cells are split into several blocks.  Queries
 left with fewer than ``k`` candidates fall back to exact search, so counts
@@ -26,6 +26,8 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,6 +171,32 @@ def _nearest_cells(vectors: pd.Series, dims: pd.Series, centroids: dict, nprobe:
     return pd.Series(out)
 
 
+# Training rows per centroid when fitting the inverted-file cells; larger collections are sampled.
+TRAIN_ROWS_PER_LIST = 256
+
+
+def train_centroids(rows: DataFrame, n_lists: int, seed: int = 7) -> dict[int, np.ndarray]:
+    """k-means cell centres per vector length, fitted with MLlib on a bounded sample.
+
+    Only the centres (at most ``n_lists`` per length) reach the driver.
+    """
+    centroids: dict[int, np.ndarray] = {}
+    for row in rows.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect():
+        d, n = int(row["dim"]), int(row["n"])
+        k = max(1, min(n_lists, n))
+        subset = rows.where(F.col("dim") == d)
+        fraction = min(1.0, TRAIN_ROWS_PER_LIST * k / n)
+        if fraction < 1.0:
+            subset = subset.sample(fraction=fraction, seed=seed)
+        features = subset.select(array_to_vector(F.col("vec").cast("array<double>")).alias("features"))
+        if k == 1:
+            centroids[d] = np.stack([np.asarray(features.first()["features"].toArray(), dtype=np.float64)])
+            continue
+        model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features").fit(features)
+        centroids[d] = np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    return centroids
+
+
 def approx_nearest(
     queries: DataFrame,
     rows: DataFrame,
@@ -183,8 +211,8 @@ def approx_nearest(
 ) -> DataFrame:
     """Approximate ``k`` nearest rows per query with an inverted-file layout.
 
-    Centroids: about ``sqrt(n)`` rows (capped at ``max_lists`` per vector
-    length) chosen by hash order, so the broadcast centroid table has a fixed
+    Centroids: about ``sqrt(n)`` k-means cell centres per vector length
+    (capped at ``max_lists``), so the broadcast centroid table has a fixed
     upper size.  Distances reported are exact for the rows returned.
     """
     spark = queries.sparkSession
@@ -193,12 +221,7 @@ def approx_nearest(
     n_r = r.count()
     n_lists = lists or max(1, min(max_lists, int(math.sqrt(max(n_r, 1)))))
     probes = nprobe or max(1, math.ceil(n_lists / 4))
-    hashed = r.withColumn("_h", F.xxhash64("rid"))
-    centroids: dict[int, np.ndarray] = {}
-    for (d,) in r.select("dim").distinct().collect():
-        # A global top-n by hash: each partition keeps n candidates before the merge.
-        picked = hashed.where(F.col("dim") == d).orderBy("_h", "rid").limit(n_lists).select("vec").collect()
-        centroids[int(d)] = np.stack([np.asarray(row["vec"], dtype=np.float64) for row in picked])
+    centroids = train_centroids(r, n_lists)
     cents = spark.sparkContext.broadcast(centroids)
 
     def assigner(n_probe: int):
