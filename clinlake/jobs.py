@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.config import LOOKBACK_DAYS, as_date
-from clinlake.operators import quality, synthetic, upsert
+from clinlake.operators import entity_model, quality, synthetic, upsert
 from clinlake.plans import audit, checks, privacy, reports, retrieval, serving
 from clinlake.plans import silver as S
 from clinlake.plans.backfill import overdue_trend_backfill as _overdue_backfill
@@ -326,6 +326,12 @@ def detect_pii(spark, sf_dir, profile: str = "module", word_lists=None) -> DataF
     return privacy.detect_pii(read_table(spark, sf_dir, "patient_questions"), profile, word_lists)
 
 
+def detect_pii_model(spark, sf_dir) -> DataFrame:
+    """Person, place and date spans from a token classifier trained on the questions themselves."""
+    return entity_model.detect_entities(read_table(spark, sf_dir, "patient_questions"),
+                                        read_table(spark, sf_dir, "guideline_pages"))
+
+
 def drop_allowed_spans(spark, sf_dir, profile: str = "module", word_lists=None) -> DataFrame:
     return privacy.drop_allowed_spans(detect_pii(spark, sf_dir, profile, word_lists), profile)
 

@@ -1,0 +1,207 @@
+"""Statistical entity recognition for question text, trained with MLlib.
+
+No labelled corpus ships with the data, so the model is trained by distant
+supervision on the questions themselves:
+
+* a title-case word that also appears in an e-mail address's local part in
+  the same question is labelled PERSON (``name is Ada Vell, email
+  ada.vell@...``);
+* title-case words between ``in`` and a ``, XX`` state code are labelled
+  LOCATION (``in Lake Veymont, OH``);
+* the pieces of a date-shaped run (``03/06/1974``, ``2024-03-05``) are
+  labelled DATE_TIME;
+* every other token is O.
+
+A multinomial logistic regression then learns, per token, from its shape,
+its neighbours and how often the word is written in lower case across the
+guideline corpus (invented names never are), so it also finds names and
+places that carry no e-mail or state code.  Consecutive tokens with the
+same predicted entity are merged into spans with code-point offsets.
+
+Tokenising with offsets is a small Arrow-batched pandas UDF; features,
+training, prediction and span merging are Spark operations.
+"""
+
+from __future__ import annotations
+
+import re
+
+import pandas as pd
+from pyspark.ml import Pipeline as MLPipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+ENTITIES = ("O", "PERSON", "LOCATION", "DATE_TIME")
+
+TOKEN_PATTERN = re.compile(r"[A-Za-z]+|\d+|[^\sA-Za-z\d]")
+TOKEN_TYPE = T.ArrayType(T.StructType([
+    T.StructField("start", T.IntegerType()),
+    T.StructField("end", T.IntegerType()),
+    T.StructField("token", T.StringType()),
+]))
+
+DATE_RUN = r"(?<!\d)(?:\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{2}-\d{2})(?!\d)"
+PLACE_RUN = r"\bin ((?:[A-Z][a-z]+ ){0,3}[A-Z][a-z]+), [A-Z]{2}\b"
+HASHED_FEATURES = 1 << 12
+
+
+@F.pandas_udf(TOKEN_TYPE)
+def _tokens(texts: pd.Series) -> pd.Series:
+    return pd.Series([
+        [] if t is None else [{"start": m.start(), "end": m.end(), "token": m.group(0)}
+                              for m in TOKEN_PATTERN.finditer(t)]
+        for t in texts
+    ])
+
+
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
+def _runs(texts: pd.Series, patterns: pd.Series) -> pd.Series:
+    """[start, end) offsets of every match (group 1 when the pattern has one)."""
+    out = []
+    for t, p in zip(texts, patterns):
+        if t is None:
+            out.append([])
+            continue
+        rx = re.compile(p)
+        g = 1 if rx.groups else 0
+        out.append([[m.start(g), m.end(g)] for m in rx.finditer(t)])
+    return pd.Series(out)
+
+
+def question_tokens(questions: DataFrame, text_col: str = "question") -> DataFrame:
+    """One row per token: request_id, idx, start, end, token, plus weak-label spans."""
+    distinct = questions.dropDuplicates(["request_id"]).where(F.col(text_col).isNotNull())
+    staged = distinct.select(
+        "request_id",
+        F.col(text_col).alias("text"),
+        _runs(F.col(text_col), F.lit(DATE_RUN)).alias("_dates"),
+        _runs(F.col(text_col), F.lit(PLACE_RUN)).alias("_places"),
+        F.expr(r"regexp_extract_all(lower(" + text_col + r"), '([a-z0-9._%+-]+)@', 1)").alias("_mails"),
+    )
+    return staged.select(
+        "request_id", "text", "_dates", "_places", "_mails",
+        F.posexplode(_tokens(F.col("text"))).alias("idx", "t"),
+    ).select("request_id", "text", "_dates", "_places", "_mails", "idx", "t.start", "t.end", "t.token")
+
+
+def _inside(runs: Column) -> Column:
+    return F.exists(runs, lambda r: (F.col("start") >= r[0]) & (F.col("end") <= r[1]))
+
+
+def weak_labels(tokens: DataFrame) -> DataFrame:
+    """Distant-supervision label (0 O, 1 PERSON, 2 LOCATION, 3 DATE_TIME) per token."""
+    title = F.col("token").rlike("^[A-Z][a-z]+$")
+    mail_words = F.flatten(F.transform(F.col("_mails"), lambda m: F.split(m, r"[._%+-]")))
+    person = title & F.array_contains(mail_words, F.lower(F.col("token")))
+    return tokens.withColumn(
+        "label",
+        F.when(_inside(F.col("_dates")), 3.0)
+        .when(person, 1.0)
+        .when(title & _inside(F.col("_places")), 2.0)
+        .otherwise(0.0),
+    )
+
+
+def lower_case_share(pages: DataFrame) -> DataFrame:
+    """Per lower-cased word of the corpus: the share of its occurrences written in lower case."""
+    words = pages.select(F.explode(F.split(F.col("text"), r"[^A-Za-z]+")).alias("w")).where(F.length("w") > 0)
+    return words.groupBy(F.lower("w").alias("lw")).agg(
+        F.avg((F.col("w") == F.lower("w")).cast("double")).alias("lower_share"),
+    )
+
+
+def token_features(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Shape, neighbour and corpus-casing features for each token."""
+    w = Window.partitionBy("request_id").orderBy("idx")
+    tok = F.col("token")
+    shape = (
+        F.when(tok.rlike("^[A-Z][a-z]+$"), "title").when(tok.rlike("^[A-Z]+$"), "upper")
+        .when(tok.rlike("^[a-z]+$"), "lower").when(tok.rlike("^[0-9]+$"), F.concat(F.lit("d"), F.length(tok)))
+        .otherwise(F.concat(F.lit("p"), tok))
+    )
+    staged = (
+        tokens.withColumn("shape", shape)
+        .withColumn("prev", F.lag(F.lower(tok), 1).over(w))
+        .withColumn("prev2", F.lag(F.lower(tok), 2).over(w))
+        .withColumn("next", F.lead(F.lower(tok), 1).over(w))
+        .withColumn("next2", F.lead(F.lower(tok), 2).over(w))
+        .withColumn("prev_shape", F.lag("shape", 1).over(w))
+        .withColumn("next_shape", F.lead("shape", 1).over(w))
+        .withColumn("lw", F.lower(tok))
+    )
+    joined = staged.join(vocabulary, on="lw", how="left")
+    words = F.array(
+        F.concat(F.lit("s="), F.col("shape")),
+        F.concat(F.lit("p="), F.coalesce(F.col("prev"), F.lit("^"))),
+        F.concat(F.lit("pp="), F.coalesce(F.col("prev2"), F.lit("^"))),
+        F.concat(F.lit("n="), F.coalesce(F.col("next"), F.lit("$"))),
+        F.concat(F.lit("nn="), F.coalesce(F.col("next2"), F.lit("$"))),
+        F.concat(F.lit("ps="), F.coalesce(F.col("prev_shape"), F.lit("^"))),
+        F.concat(F.lit("ns="), F.coalesce(F.col("next_shape"), F.lit("$"))),
+        F.concat(F.lit("suf="), F.substring(F.col("lw"), -3, 3)),
+    )
+    return joined.select(
+        "*",
+        words.alias("words"),
+        F.coalesce(F.col("lower_share"), F.lit(0.0)).alias("f_lower_share"),
+        F.col("lower_share").isNull().cast("double").alias("f_unseen"),
+        F.length(tok).cast("double").alias("f_length"),
+        (F.coalesce(F.col("prev"), F.lit(".")).isin(".", "?", "!")).cast("double").alias("f_sentence_start"),
+    )
+
+
+def model_pipeline() -> MLPipeline:
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=HASHED_FEATURES)
+    assembled = VectorAssembler(
+        inputCols=["hashed", "f_lower_share", "f_unseen", "f_length", "f_sentence_start"], outputCol="features"
+    )
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
+                            maxIter=60, regParam=0.001)
+    return MLPipeline(stages=[hashed, assembled, lr])
+
+
+def with_class_weights(labelled: DataFrame) -> DataFrame:
+    """Weight each class by the inverse of its share (classes are few; their counts are tiny)."""
+    counts = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = float(sum(counts.values()))
+    weight = F.lit(1.0)
+    for label, n in counts.items():
+        weight = F.when(F.col("label") == label, F.lit(total / (len(counts) * n))).otherwise(weight)
+    return labelled.withColumn("weight", weight)
+
+
+def train(features: DataFrame):
+    """Fit the token classifier on weakly labelled tokens."""
+    return model_pipeline().fit(with_class_weights(features))
+
+
+def spans(predicted: DataFrame) -> DataFrame:
+    """Merge consecutive tokens of one predicted entity into spans (gap of at most one character)."""
+    w = Window.partitionBy("request_id").orderBy("idx")
+    entity = F.element_at(F.array(*[F.lit(e) for e in ENTITIES]), F.col("prediction").cast("int") + 1)
+    tagged = predicted.select("request_id", "text", "idx", "start", "end", entity.alias("entity"))
+    breaks = (
+        (F.col("entity") != F.lag("entity").over(w)) | F.lag("entity").over(w).isNull()
+        | ((F.col("start") - F.lag("end").over(w)) > 1)
+    )
+    grouped = (
+        tagged.withColumn("_new", breaks.cast("int"))
+        .withColumn("_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .where(F.col("entity") != "O")
+        .groupBy("request_id", "_span", "entity")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.first("text").alias("text"))
+    )
+    return grouped.select(
+        "request_id", F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), "entity",
+        F.expr("substring(text, start + 1, end - start)").alias("span_text"),
+    )
+
+
+def detect_entities(questions: DataFrame, pages: DataFrame) -> DataFrame:
+    """Train on the questions (distant supervision) and return predicted entity spans."""
+    features = token_features(weak_labels(question_tokens(questions)), lower_case_share(pages))
+    model = train(features)
+    return spans(model.transform(features))

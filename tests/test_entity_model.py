@@ -1,0 +1,50 @@
+"""The trained entity model: held-out accuracy against the distant labels, and span output."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from clinlake.operators import entity_model as E
+from clinlake.sources.io import read_table
+
+from conftest import data_dir
+
+
+def test_held_out_accuracy(spark):
+    folder = data_dir("sf0.1")
+    features = E.token_features(
+        E.weak_labels(E.question_tokens(read_table(spark, folder, "patient_questions"))),
+        E.lower_case_share(read_table(spark, folder, "guideline_pages")),
+    ).withColumn("_fold", F.pmod(F.xxhash64("request_id"), F.lit(4)))
+    model = E.train(features.where("_fold <> 0"))
+    held_out = model.transform(features.where("_fold = 0"))
+    by_label = {r["label"]: r["recall"] for r in held_out.groupBy("label").agg(
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("recall")).collect()}
+    assert set(by_label) == {0.0, 1.0, 2.0, 3.0}
+    assert all(v >= 0.9 for v in by_label.values())
+
+
+def test_spans_from_made_up_questions(spark):
+    # Names, places, addresses and dates below are made up for the test.
+    rows = []
+    firsts = ["Avel", "Brin", "Corvi", "Dalmo", "Esker", "Fenlo", "Gorva", "Halme", "Ismer", "Jorvo"]
+    lasts = ["Quenda", "Rastel", "Sorvin", "Tamlor", "Ulvane", "Vestro", "Wendal", "Xarvo", "Yorren", "Zelmar"]
+    places = ["Port Alder", "New Harrow", "Fort Linden", "West Corby", "Lake Ombre"]
+    for i in range(200):
+        first, last = firsts[i % 10], lasts[(i * 3) % 10]
+        if i % 3 == 0:
+            text = f"How often should potassium be checked? My name is {first} {last}, email {first.lower()}.{last.lower()}@mail.invalid."
+        elif i % 3 == 1:
+            text = f"What dose fits? Born {1 + i % 27:02d}/0{1 + i % 9}/19{50 + i % 40} in {places[i % 5]}, CO."
+        else:
+            text = "Is a Potassium of 4 mmol/L in range for this patient?"
+        rows.append((i, text))
+    rows.append((999, None))
+    questions = spark.createDataFrame(rows, "request_id long, question string")
+    pages = spark.createDataFrame([(1, 0, "Monitor potassium and estradiol levels every three months.")],
+                                  "doc_id long, page int, text string")
+    got = {(r["request_id"], r["entity"], r["span_text"]) for r in E.detect_entities(questions, pages).collect()}
+    assert (0, "PERSON", "Avel Quenda") in got
+    assert (1, "DATE_TIME", "02/02/1951") in got
+    assert (1, "LOCATION", "New Harrow") in got
+    assert not any(rid % 3 == 2 for rid, _, _ in got)
