@@ -10,7 +10,9 @@ supervision on the questions themselves:
   LOCATION (``in Lake Veymont, OH``);
 * the pieces of a date-shaped run (``03/06/1974``, ``2024-03-05``) are
   labelled DATE_TIME;
-* every other token is O.
+* every other token is O, except title-case words never seen in the
+  corpus and not opening a sentence: with no cue they are left unlabelled
+  and out of training, since they may well be names or places.
 
 A multinomial logistic regression then learns, per token, from its shape,
 its neighbours and how often the word is written in lower case across the
@@ -173,9 +175,17 @@ def with_class_weights(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn("weight", weight)
 
 
+def unlabelled(features: DataFrame) -> Column:
+    """Tokens whose distant label is only a default: a title-case word never seen in the corpus,
+    not at a sentence start, with no cue.  They may well be names or places, so they are left
+    out of training and decided by the model."""
+    title = F.col("token").rlike("^[A-Z][a-z]+$")
+    return title & (F.col("f_unseen") == 1.0) & (F.col("f_sentence_start") == 0.0) & (F.col("label") == 0.0)
+
+
 def train(features: DataFrame):
-    """Fit the token classifier on weakly labelled tokens."""
-    return model_pipeline().fit(with_class_weights(features))
+    """Fit the token classifier on the tokens whose distant label is informative."""
+    return model_pipeline().fit(with_class_weights(features.where(~unlabelled(features))))
 
 
 def spans(predicted: DataFrame) -> DataFrame:
