@@ -112,9 +112,6 @@ def load_raw_sources(spark, sf_dir, root=None) -> DataFrame:
     return out.withColumn("status", status)
 
 
-REPORT_VIEWS = ("clinical_dashboard", "lab_trends", "subscription_health")
-
-
 def daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFrame:
     """Full rebuild: raw load, every layer written whole, report views, then the checks.
 

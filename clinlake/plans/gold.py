@@ -22,13 +22,6 @@ from clinlake.operators.joins import skew_aware_left_join
 
 OPEN_END = _dt.date(9999, 12, 31)
 
-DIM_PATIENT_COLUMNS = [
-    "patient_token", "patient_id_raw", "state", "gender_identity", "hrt_regimen", "hrt_category",
-    "birth_date", "age_years", "enrollment_date", "is_active", "subscription_status", "plan_type",
-    "mrr", "arr", "tenure_months", "is_churned", "subscription_start_date", "subscription_end_date",
-    "age_band", "_updated_at",
-]
-
 
 def age_band(age: Column) -> Column:
     """Age band; minors fall in 18-24 and a NULL age in 55+."""

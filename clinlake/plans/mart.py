@@ -149,13 +149,14 @@ def patient_context(
 ) -> DataFrame:
     """The mart: one row per dimension row (a second open policy row repeats it).
 
-    ``policies`` is the small hand-kept policy table's open rows; it is joined
-    by broadcast, everything else on the patient key.
+    ``policies`` holds the open rows of the hand-kept policy table; callers
+    pass it through ``bounded_broadcast`` so it is broadcast only after a
+    size check.  Everything else joins on the patient key.
     """
     joined = (
         dim.join(summaries, on="patient_id_raw", how="left")
         .join(visits, on="patient_id_raw", how="left")
-        .join(F.broadcast(policies), on="state", how="left")
+        .join(policies, on="state", how="left")
     )
     return joined.select(
         *[c for c in MART_COLUMNS if c not in ("rag_context_text", "_updated_at")],

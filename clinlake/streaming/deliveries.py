@@ -20,15 +20,16 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.config import LOOKBACK_DAYS, as_date
 from clinlake.functions import latest_by
 from clinlake.functions.scalar import utc_date, utc_midnight_micros
-from clinlake.operators.upsert import latest_versions, merge_into
+from clinlake.operators.upsert import merge_into
 from clinlake.plans.silver import usable_lab_value
-from clinlake.sources.io import table_path
+from clinlake.sources.io import table_path, warehouse_root
 from clinlake.sources.schemas import SOURCES
 
 
@@ -69,12 +70,13 @@ def _write_batch_partition(df: DataFrame, path: str, partitions: list[str]) -> N
     )
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None before the first batch has written it."""
     try:
         df = spark.read.parquet(path)
         df.limit(1).collect()
         return df
-    except Exception:  # nothing stored yet
+    except AnalysisException:
         return None
 
 
@@ -95,7 +97,7 @@ def dedup_ingest_sink(path: str, columns: list[str]):
         month = F.trunc(utc_date(F.col("received_at")), "month")
         fresh = batch.select(*columns).dropDuplicates().withColumn("arrival_month", month)
         months = [r[0] for r in fresh.select("arrival_month").distinct().collect()]
-        stored = _stored(spark, path, None)
+        stored = _stored(spark, path)
         if stored is not None and months:
             earlier = stored.where((F.col("batch_id") < batch_id) & F.col("arrival_month").isin(*months))
             cond = [fresh[c].eqNullSafe(earlier[c]) for c in columns]
@@ -139,7 +141,7 @@ def _state_job(spark, folder, source, job, key, glob, root, max_files, derive, p
     def sink(batch: DataFrame, batch_id: int) -> None:
         if prefilter is not None:
             batch = batch.where(prefilter)
-        current = merge_into(batch, layer, "current", key=key, version="received_at", root=_root_of(spark, root))
+        current = merge_into(batch, layer, "current", key=key, version="received_at", root=warehouse_root(spark, root))
         derived = derive(current)
         derived.write.mode("overwrite").parquet(f"{home}/derived")
 
@@ -147,11 +149,6 @@ def _state_job(spark, folder, source, job, key, glob, root, max_files, derive, p
     return spark.read.parquet(f"{home}/derived")
 
 
-def _root_of(spark, root):
-    from clinlake.sources.io import warehouse_root
-    return warehouse_root(spark, root)
-
-
 def latest_valid_labs(current: DataFrame) -> DataFrame:
     """Per (patient_id, test_name): the newest usable current result (date, then lab_id)."""
     usable = current.where(
