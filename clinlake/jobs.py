@@ -226,6 +226,11 @@ def subscription_health(spark, sf_dir, as_of=None) -> DataFrame:
     return publish_view(reports.subscription_health(_p(spark, sf_dir, as_of).dim_patient()), "subscription_health")
 
 
+def retention_curve(spark, sf_dir, as_of=None) -> DataFrame:
+    """Share of each enrolment cohort's subscriptions that reached each observed tenure."""
+    return reports.retention_curve(_p(spark, sf_dir, as_of).dim_patient())
+
+
 def mrr_by_plan(spark, sf_dir) -> DataFrame:
     return reports.mrr_by_plan(read_table(spark, sf_dir, "subscriptions"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.config import LOOKBACK_DAYS, as_date
@@ -245,3 +245,28 @@ def target_rate_by_tenure(fact_labs: DataFrame, dim: DataFrame) -> DataFrame:
     return grouped.withColumn(
         "target_rate", F.try_divide(F.col("in_target").cast("double"), F.col("results"))
     )
+
+
+def retention_curve(dim: DataFrame) -> DataFrame:
+    """Per enrolment cohort month and observed tenure: subscriptions that lasted at least that long.
+
+    Subscriptions are counted once per (cohort, tenure) value, then a running
+    sum from the longest tenure down gives ``retained``; ``retention`` is its
+    share of the cohort's subscriptions.  Patients without a subscription
+    are left out.  The running sum is partitioned by cohort month, so it
+    moves one row per distinct tenure, never per patient.
+    """
+    subs = dim.where(F.col("subscription_status").isNotNull() & F.col("tenure_months").isNotNull())
+    counted = subs.groupBy(F.trunc("enrollment_date", "month").alias("cohort_month"), "tenure_months").agg(
+        F.count(F.lit(1)).alias("subscriptions")
+    )
+    longest_first = Window.partitionBy("cohort_month").orderBy(F.col("tenure_months").desc())
+    cohort = Window.partitionBy("cohort_month")
+    return counted.select(
+        "cohort_month",
+        "tenure_months",
+        F.sum("subscriptions").over(
+            longest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ).cast("long").alias("retained"),
+        F.sum("subscriptions").over(cohort).cast("long").alias("cohort_size"),
+    ).withColumn("retention", F.col("retained") / F.col("cohort_size"))
