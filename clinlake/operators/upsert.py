@@ -3,19 +3,29 @@
 Webhook deliveries can repeat, arrive late or correct earlier values.  The
 current table keeps, per key, the row with the greatest version column
 (the delivery time).  Merging is ``latest_by`` over the stored rows plus the
-batch: a hash aggregate with a map-side partial step, so the result does not
+batch: an aggregate with a map-side partial step, so the result does not
 depend on how deliveries are split into batches or in what order they come,
 and merging the same batch again changes nothing.
+
+The stored table is hash-bucketed by key (a ``_bucket`` partition column).
+A merge reads only the buckets its batch touches (partition pruning) and
+replaces only those (dynamic partition overwrite), so the cost of a batch
+follows the batch, not the table.  The touched rows are staged in a
+separate folder first, so the overwrite never reads the files it replaces.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.functions import latest_by
-from clinlake.sources.io import table_path, write_table
+from clinlake.sources.io import table_path
+
+DEFAULT_BUCKETS = 64
+BUCKET = "_bucket"
 
 
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -25,20 +35,65 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
     return picked.select(*rows.columns)
 
 
-def merge_into(batch: DataFrame, layer: str, name: str, key: str, version: str, root: str | None = None) -> DataFrame:
-    """Merge ``batch`` into stored table ``layer/name`` and return the stored result.
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _read_stored(spark, path: str) -> DataFrame | None:
+    try:
+        stored = spark.read.parquet(path)
+        stored.limit(1).collect()
+        return stored
+    except AnalysisException:
+        return None
+
+
+def _stage(merged: DataFrame, staging: str) -> None:
+    """Write merged rows to the staging folder, one task per bucket (few files per bucket)."""
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+
 
-    The merged rows are first written to a staging table and read back, so
-    the overwrite of the current table never reads the files it replaces.
+def merge_into(batch: DataFrame, layer: str, name: str, key: str, version: str, root: str | None = None,
+               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge ``batch`` into stored table ``layer/name``; return the whole current table.
+
+    Only the buckets holding the batch's keys are read and rewritten.  The
+    list of touched buckets is at most ``buckets`` integers.
     """
     spark = batch.sparkSession
     path = table_path(spark, layer, name, root)
-    try:
-        current = spark.read.schema(batch.schema).parquet(path)
-        current.limit(1).collect()
-        combined = current.unionByName(batch)
-    except AnalysisException:
-        combined = batch
-    merged = latest_versions(combined, key, version)
-    staged = write_table(merged, layer, f"{name}__staging", root)
-    return write_table(staged, layer, name, root)
+    staging = table_path(spark, layer, f"{name}__staging", root)
+    columns = batch.columns
+    incoming = latest_versions(batch, key, version).withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    stored = _read_stored(spark, path)
+    if stored is not None and BUCKET not in stored.columns:
+        # A table stored without buckets is merged whole once and rewritten bucketed.
+        merged = latest_versions(stored.select(*columns).unionByName(batch.select(*columns)), key, version)
+        _stage(merged.withColumn(BUCKET, bucket_of(F.col(key), buckets)), staging)
+        spark.read.parquet(staging).select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    elif touched:
+        combined = incoming
+        if stored is not None:
+            combined = stored.where(F.col(BUCKET).isin(*touched)).select(*columns, BUCKET).unionByName(incoming)
+        merged = latest_versions(combined.drop(BUCKET), key, version).withColumn(
+            BUCKET, bucket_of(F.col(key), buckets))
+        _stage(merged, staging)
+        (
+            spark.read.parquet(staging).select(*columns, BUCKET)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET).parquet(path)
+        )
+    elif stored is None:
+        batch.limit(0).withColumn(BUCKET, F.lit(0)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    return spark.read.schema(T.StructType([*batch.schema.fields, T.StructField(BUCKET, T.IntegerType())])) \
+        .parquet(path).select(*columns)
+
+
+def stored_current(spark, layer: str, name: str, schema, root: str | None = None) -> DataFrame:
+    """The stored current table (without its bucket column), empty before the first merge."""
+    stored = _read_stored(spark, table_path(spark, layer, name, root))
+    columns = [f.name for f in schema.fields]
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return stored.select(*columns)

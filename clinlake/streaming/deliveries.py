@@ -9,7 +9,9 @@ point followed by a restart neither loses nor doubles rows:
   partition with dynamic partition overwrite, so a replayed batch replaces
   exactly what its first attempt wrote;
 * state-style sinks merge the batch into a stored keep-latest table, which
-  gives the same table however often a batch is merged.
+  gives the same table however often a batch is merged; only the hash
+  buckets the batch touches are read and rewritten, and the job's result is
+  an aggregate view over that state table.
 
 No watermark is used: the contracts keep late rows whatever their age.
 Exact copies are recognised against earlier batches by an anti join that
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from clinlake.config import LOOKBACK_DAYS, as_date
 from clinlake.functions import latest_by
 from clinlake.functions.scalar import utc_date, utc_midnight_micros
-from clinlake.operators.upsert import merge_into
+from clinlake.operators.upsert import merge_into, stored_current
 from clinlake.plans.silver import usable_lab_value
 from clinlake.sources.io import table_path, warehouse_root
 from clinlake.sources.schemas import SOURCES
@@ -134,19 +136,24 @@ def stream_visit_ingest(spark: SparkSession, folder: str, glob: str | None = Non
 # -- keep-latest state ------------------------------------------------------------------
 
 def _state_job(spark, folder, source, job, key, glob, root, max_files, derive, prefilter=None) -> DataFrame:
-    """Merge every batch into a keep-latest table, then rebuild the derived table from it."""
+    """Merge every batch into the stored keep-latest state table; the result is a view over it.
+
+    Each micro-batch reads and rewrites only the state buckets its keys fall
+    in, so its cost follows the batch.  The derived result (an aggregate over
+    the current versions, with a map-side partial step) is computed when
+    read, instead of being rewritten whole after every batch.
+    """
     home = stream_home(spark, job, folder, glob, root)
     layer = f"streams/{job}/{home.rsplit('/', 1)[-1]}"
+    base = warehouse_root(spark, root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if prefilter is not None:
             batch = batch.where(prefilter)
-        current = merge_into(batch, layer, "current", key=key, version="received_at", root=warehouse_root(spark, root))
-        derived = derive(current)
-        derived.write.mode("overwrite").parquet(f"{home}/derived")
+        merge_into(batch, layer, "current", key=key, version="received_at", root=base)
 
     run_until_caught_up(delivery_stream(spark, folder, source, glob, max_files), sink, f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/derived")
+    return derive(stored_current(spark, layer, "current", SOURCES[source], base))
 
 
 def latest_valid_labs(current: DataFrame) -> DataFrame:
