@@ -75,3 +75,38 @@ def test_stream_arrivals_equal_batch(spark):
     got = deliveries.stream_lab_arrivals(spark, folder + "/*", root=root, max_files_per_trigger=1)
     batch = deliveries.batch_lab_arrivals(read_table(spark, data_dir("sf0.01"), "lab_results"))
     assert normalise(spark_rows(got)[1]) == normalise(spark_rows(batch.select(*got.columns))[1])
+
+
+def _bucket_files(path):
+    out = {}
+    for name in os.listdir(path):
+        if name.startswith("_bucket="):
+            folder = os.path.join(path, name)
+            out[name] = {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)
+                         if f.endswith(".parquet")}
+    return out
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    labs = read_table(spark, data_dir("sf0.01"), "lab_results")
+    root = tempfile.mkdtemp(prefix="merge-buckets-")
+    merge_into(labs, "current", "labs", "lab_id", "received_at", root)
+    path = os.path.join(root, "current", "labs")
+    before = _bucket_files(path)
+    one_key = labs.where(F.col("lab_id").isNotNull()).orderBy("lab_id").limit(1)
+    merge_into(one_key, "current", "labs", "lab_id", "received_at", root)
+    after = _bucket_files(path)
+    changed = [b for b in before if before[b] != after.get(b)]
+    assert len(before) > 1 and len(changed) == 1
+
+
+def test_merge_upgrades_a_table_stored_without_buckets(spark):
+    labs = read_table(spark, data_dir("sf0.01"), "lab_results")
+    root = tempfile.mkdtemp(prefix="merge-upgrade-")
+    # A current table written in the plain layout by an earlier version of the job.
+    labs.where(F.col("received_at") < "2025-06-01").dropDuplicates(["lab_id"]).write.parquet(
+        os.path.join(root, "current", "labs"))
+    merged = merge_into(labs, "current", "labs", "lab_id", "received_at", root)
+    expected = merge_into(labs, "current", "labs", "lab_id", "received_at", tempfile.mkdtemp(prefix="merge-fresh-"))
+    assert normalise(spark_rows(merged)[1]) == normalise(spark_rows(expected)[1])
+    assert any(n.startswith("_bucket=") for n in os.listdir(os.path.join(root, "current", "labs")))
