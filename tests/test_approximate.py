@@ -63,3 +63,13 @@ def test_embeddings_are_unit_length_per_row(spark):
     questions = jobs.embed_questions(spark, folder)
     distinct = read_table(spark, folder, "patient_questions").select("request_id").distinct().count()
     assert questions.count() == distinct
+
+
+def test_corpus_refresh_reports_the_stored_collection(spark):
+    import tempfile
+    folder = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="corpus-")
+    report = jobs.corpus_refresh(spark, folder, root=root).first()
+    chunks = jobs.chunk_pages(spark, folder, root=root)
+    assert report["chunk_count"] == chunks.count()
+    assert report["pages"] == chunks.select("doc_id", "page").distinct().count()
