@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe
+from clinlake.llm import bpe, mixing, near_text, quality
 from clinlake.llm.tables import read_corpus, whole_text
 
 
@@ -28,3 +28,37 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str, words: int = 2, percent: int = 80) -> DataFrame:
+    """Groups of documents with similar word shingles; the smallest id of a group is kept."""
+    groups = near_text.near_duplicates(read_corpus(spark, folder), words=words, percent=percent)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document, and its output shards."""
+    mixed = mixing.mix(read_corpus(spark, folder))
+    taken = (F.size("shards") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "shards")
+
+
+# Documents scored at least this high count as good.
+QUALITY_THRESHOLD = 0.3
+
+
+def held_out(parts: int, remainder: int) -> Column:
+    """Whether the hash of the document id, as text, leaves ``remainder``: rows never learnt from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == remainder
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.AdditiveModel:
+    labels = read_corpus(spark, folder, "labels").where(~held_out(5, 0))
+    return quality.train(docs, labels)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a model learnt from four fifths of the labels."""
+    docs = read_corpus(spark, folder)
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), quality.score(quality_model(spark, docs, folder), F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
