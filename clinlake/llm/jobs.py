@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, mixing, near_text, quality
+from clinlake.llm import bpe, mixing, near_text, quality, secrets
 from clinlake.llm.tables import read_corpus, whole_text
 
 
@@ -62,3 +62,12 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder)
     scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), quality.score(quality_model(spark, docs, folder), F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by known form, and all spans as text."""
+    found = secrets.find_secrets(read_corpus(spark, folder).select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] < 3)
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{secrets.KINDS[k]}") for k in range(3)]
+    return found.select("doc_id", *counts, F.sha2(secrets.written_spans(known), 256).alias("base_sha256"),
+                        secrets.written_spans(F.col("secrets")).alias("spans"))
