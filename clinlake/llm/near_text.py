@@ -12,8 +12,9 @@ where each sample flips one bit.  The bits in which two sketches differ tell how
 differ, so unlike candidates are dropped by a population count.  What remains is decided on the
 full sets.
 
-Large groups: documents with equal sets are one node.  In each band bucket every node first
-meets one pivot; a bucket whose nodes are then all in one group needs no further pair.  Only
+Large groups: documents with equal sets are one node.  Each band bucket has a pivot, and every
+node first meets one of its pivots, so a pass has at most one pair for each node.  A bucket whose
+nodes are then all in one group needs no further pair.  Only
 nodes of different groups in one bucket are compared with each other, by sketch, inside the join.
 """
 
@@ -37,8 +38,8 @@ SKETCH_BITS = 1024
 # Sketches must look this much less similar than the threshold before a pair is dropped;
 # about 4.5 standard deviations of the estimate.
 SKETCH_MARGIN = 0.15
-# Pivots tried in each bucket before its remaining nodes are compared with each other.
-PIVOT_PASSES = 3
+# Passes with other pivots before the remaining nodes of a bucket are compared with each other.
+PIVOT_PASSES = 4
 SLICE = 4096
 STORED_WORDS = 1_000_000
 
@@ -184,7 +185,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         if turn < PIVOT_PASSES:
             order = F.xxhash64("node", F.lit(turn))
             pivots = rows.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("p"))
-            pairs = rows.join(pivots, "bucket").where("component != p.component").select(F.col("p.node").alias("a"), F.col("node").alias("b"))
+            met_pivots = rows.join(pivots, "bucket").where("component != p.component").groupBy("node").agg(F.min("p").alias("p"))
+            pairs = met_pivots.select(F.col("p.node").alias("a"), F.col("node").alias("b"))
         else:
             left = rows.join(sketches, "node")
             right = left.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "sketch")))
