@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, mixing, near_text, quality, secrets
+from clinlake.llm import bpe, fingerprints, mixing, near_text, near_vectors, quality, secrets
 from clinlake.llm.tables import read_corpus, whole_text
 
 
@@ -71,3 +71,27 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{secrets.KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(secrets.written_spans(known), 256).alias("base_sha256"),
                         secrets.written_spans(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with equal labels and a cosine of 0.93 or more."""
+    groups = near_vectors.near_vectors(read_corpus(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its half-replaced text, with their likeness.
+
+    The edited text keeps the first half and ends with the start of the next document by descending id.
+    """
+    docs = read_corpus(spark, folder).select("doc_id", whole_text().alias("text"))
+    own = docs.withColumn("print", fingerprints.fingerprint(F.col("text")))
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    edited = fingerprints.with_next(own, "doc_id", ["text", "print"]).withColumn(
+        "edited", F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half)))
+    both = edited.withColumn("edited_print", fingerprints.fingerprint(F.col("edited")))
+    return both.select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.written(F.col("print")).alias("fingerprint"), fingerprints.written(F.col("edited_print")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
