@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, fingerprints, mixing, near_text, near_vectors, quality, secrets
+from clinlake.llm import bpe, fingerprints, mixing, near_text, near_vectors, quality, secrets, token_counts
 from clinlake.llm.tables import read_corpus, whole_text
 
 
@@ -95,3 +95,14 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.written(F.col("print")).alias("fingerprint"), fingerprints.written(F.col("edited_print")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def count_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
+    """Tokens of every document, and how much of it fits a context of ``limit`` tokens."""
+    path = tokenizer or tokenizer_path("byte_bpe_50k.json")
+    docs = read_corpus(spark, folder).select("doc_id", whole_text().alias("text"))
+    counted = docs.withColumn("counts", token_counts.prefix_counts(spark, path, F.col("text")))
+    counted = counted.withColumn("n_tokens", token_counts.total_tokens(F.col("counts")))
+    over = F.col("n_tokens") > limit
+    fits = F.when(over, token_counts.fitting_characters(F.col("counts"), limit)).otherwise(F.size("counts"))
+    return counted.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_tokens", over.alias("over_limit"), fits.alias("fitting_chars"))
