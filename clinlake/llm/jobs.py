@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, fingerprints, mixing, near_text, near_vectors, quality, secrets, token_counts
-from clinlake.llm.tables import read_corpus, whole_text
+from clinlake.llm import bpe, fingerprints, mixing, near_text, near_vectors, quality, secrets, token_counts, warc
+from clinlake.llm.tables import checkpoint_folder, read_corpus, whole_text
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -106,3 +107,16 @@ def count_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None,
     over = F.col("n_tokens") > limit
     fits = F.when(over, token_counts.fitting_characters(F.col("counts"), limit)).otherwise(F.size("counts"))
     return counted.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_tokens", over.alias("over_limit"), fits.alias("fitting_chars"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to new web archives and read back: payload size and digest, and whether it is a revisit."""
+    path = f"{checkpoint_folder(spark)}/warc-{uuid.uuid4()}"
+    warc.write_archives(read_corpus(spark, folder, "pages"), path)
+    captures = warc.transactions(warc.read_records(spark, path)).select(
+        F.element_at("metadata", "pageId").cast("long").alias("page_id"), "record_id", "response.payload_bytes",
+        "response.payload_digest", F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers_id"), "target_uri",
+        F.col("request.http").alias("request"))
+    first = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_id"), F.col("page_id").alias("refers_to"))
+    return captures.join(first, "refers_id", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri", "request")
