@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, fingerprints, mixing, near_text, near_vectors, quality, secrets, token_counts, warc
-from clinlake.llm.tables import checkpoint_folder, read_corpus, whole_text
+from clinlake.llm import bpe, fingerprints, language_model, mixing, near_text, near_vectors, quality, secrets, token_counts, warc, word_frequencies
+from clinlake.llm.tables import checkpoint_folder, read_corpus, stored, whole_text
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -120,3 +121,20 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     first = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_id"), F.col("page_id").alias("refers_to"))
     return captures.join(first, "refers_id", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri", "request")
+
+
+def score_texts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Log10 probability of every document by a language model and by word frequencies.
+
+    Both learn from the documents that are not held out.
+    """
+    path = tokenizer or tokenizer_path("word_bpe_49k.json")
+    docs = read_corpus(spark, folder).select("doc_id", "text", held_out(7, 2).alias("held_out"))
+    lower = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    ids = stored(docs.select("doc_id", "held_out", bpe.encode(spark, path, lower).alias("ids")))
+    with open(path, encoding="utf-8") as file:
+        strings = bpe.vocabulary(file.read()).strings
+    model = language_model.fit(ids.where(~F.col("held_out")), "ids", strings, "</w>")
+    scored = ids.select("doc_id", "held_out", language_model.score(spark, model, F.col("ids")).alias("score"))
+    return scored.join(word_frequencies.word_scores(docs, docs.where(~F.col("held_out"))), "doc_id").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
