@@ -13,7 +13,8 @@ differ, so unlike candidates are dropped by a population count.  What remains is
 full sets.
 
 Large groups: documents with equal sets are one node.  Each band bucket has a pivot, and every
-node first meets one of its pivots, so a pass has at most one pair for each node.  A bucket whose
+node first meets the one of its pivots whose sketch is nearest, so a pass has at most one pair
+for each node.  A bucket whose
 nodes are then all in one group needs no further pair.  Only
 nodes of different groups in one bucket are compared with each other, by sketch, inside the join.
 """
@@ -30,16 +31,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.graph import components
-from clinlake.llm.tables import checkpointed
+from clinlake.llm.tables import checkpointed, stored
 
 # 42 bands of 6 samples: of pairs at similarity 0.8, all but three in a million share a band.
 BANDS, ROWS = 42, 6
 SKETCH_BITS = 1024
 # Sketches must look this much less similar than the threshold before a pair is dropped;
-# about 4.5 standard deviations of the estimate.
-SKETCH_MARGIN = 0.15
+# more than four standard deviations of the estimate.
+SKETCH_MARGIN = 0.12
 # Passes with other pivots before the remaining nodes of a bucket are compared with each other.
-PIVOT_PASSES = 4
+PIVOT_PASSES = 5
 SLICE = 4096
 STORED_WORDS = 1_000_000
 
@@ -140,13 +141,15 @@ def most_differing_bits(similarity: float) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing))
 
 
-def sketches_near(left: Column, right: Column, similarity: float) -> Column:
-    differing = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
-    return differing <= most_differing_bits(similarity)
+def differing_bits(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
+    pairs = stored(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = sets.join(ends, "node", "left_semi")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a") \
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -167,41 +170,36 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     nodes = checkpointed(nodes)
     rows = nodes.select(F.explode("bands").alias("bucket"), "node")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    rows = checkpointed(rows.join(shared.select("bucket"), "bucket"))
+    rows = rows.join(shared.select("bucket"), "bucket")
+    rows = checkpointed(rows.join(nodes.select("node", "sketch"), "node").withColumn("component", F.col("node")))
     met = rows.select("node").distinct()
-    sketches = nodes.join(met, "node", "left_semi").select("node", "sketch")
     sets = checkpointed(docs.join(met, "node", "left_semi").select("node", shingle_sets(F.col("text"), words).alias("shingles")))
 
-    groups, links = None, None
+    most, links, groups = most_differing_bits(percent / 100), None, None
     for turn in range(PIVOT_PASSES + 1):
-        if groups is not None:
-            rows = rows.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            rows = checkpointed(rows.join(mixed_.select("bucket"), "bucket"))
-            if rows.isEmpty():
-                break
-        else:
-            rows = rows.withColumn("component", F.col("node"))
         if turn < PIVOT_PASSES:
-            order = F.xxhash64("node", F.lit(turn))
-            pivots = rows.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("p"))
-            met_pivots = rows.join(pivots, "bucket").where("component != p.component").groupBy("node").agg(F.min("p").alias("p"))
-            pairs = met_pivots.select(F.col("p.node").alias("a"), F.col("node").alias("b"))
+            order = F.xxhash64("node", F.lit(turn)).alias("order")
+            others = rows.groupBy("bucket").agg(F.min_by(F.struct("node", "component", "sketch"), F.struct(order, "node")).alias("other"))
+            pairs = rows.join(others, "bucket")
         else:
-            left = rows.join(sketches, "node")
-            right = left.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "sketch")))
-            pairs = left.join(right, (left.bucket == right.bucket) & (F.col("node") < F.col("other_node"))
-                              & (F.col("component") != F.col("other_component"))
-                              & sketches_near(F.col("sketch"), F.col("other_sketch"), percent / 100))
-            pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            others = rows.select("bucket", F.struct("node", "component", "sketch").alias("other"))
+            pairs = rows.join(others, (rows.bucket == others.bucket) & (F.col("node") < F.col("other.node"))
+                              & (F.col("component") != F.col("other.component"))
+                              & (differing_bits(F.col("sketch"), F.col("other.sketch")) <= most))
+        pairs = pairs.where("component != other.component").select(
+            "node", F.col("other.node").alias("other"), differing_bits(F.col("sketch"), F.col("other.sketch")).alias("bits")).where(F.col("bits") <= most)
         if turn < PIVOT_PASSES:
-            of = {end: sketches.select(F.col("node").alias(end), F.col("sketch").alias(f"of_{end}")) for end in "ab"}
-            pairs = pairs.join(of["a"], "a").join(of["b"], "b") \
-                .where(sketches_near(F.col("of_a"), F.col("of_b"), percent / 100)).select("a", "b")
-        new = confirmed(pairs, sets, percent)
+            pairs = pairs.groupBy("node").agg(F.min(F.struct("bits", "other")).alias("p")).select("node", F.col("p.other").alias("other"))
+        new = confirmed(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
         links = checkpointed(new if links is None else links.union(new))
         groups = components(links, "a", "b")
+        if turn == PIVOT_PASSES:
+            break
+        rows = rows.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        rows = checkpointed(rows.join(open_.select("bucket"), "bucket"))
+        if rows.isEmpty():
+            break
 
     classes = nodes.select("digest", "node").join(groups, "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("component"))
