@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 WINDOW, STRIDE, WIDTH, CLASSES, PROFILE = 24, 20, 8, 32, 16
 # Pairs of neighbours that the model holds, a few megabytes on every worker.
 PAIRS = 500_000
+# Ids worked on at a time; bounds the memory of a worker.
+SLICE_TOKENS = 400_000
 DISCOUNT = 0.75
 BATCH_WINDOWS = 512
 # Texts of the first fit, which only gives all partitions the same start.
@@ -170,11 +172,19 @@ def with_ends(lists: pa.ListArray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(flat, offsets[1:] - offsets[0], end), np.diff(offsets) + 1
 
 
+def slices(lists: pa.ListArray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``with_ends`` of consecutive lists, about ``SLICE_TOKENS`` ids at a time."""
+    offsets = lists.offsets.to_numpy()
+    cuts = np.flatnonzero(np.diff((offsets - offsets[0]) // SLICE_TOKENS)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, len(lists)], strict=True):
+        if stop > start:
+            yield with_ends(lists[start:stop], end)
+
+
 def token_profiles(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[pa.RecordBatch]:
     """Count of each token, and the company it keeps: hashed token counts of its texts."""
     counts, company = np.zeros(end + 1), np.zeros((end + 1, PROFILE))
-    for batch in batches:
-        ids, lengths = with_ends(batch.column(0), end)
+    for ids, lengths in (part for batch in batches for part in slices(batch.column(0), end)):
         text, bucket = np.repeat(np.arange(len(lengths)), lengths), ids * 2654435761 % 2 ** 32 % PROFILE
         held = np.bincount(text * PROFILE + bucket, minlength=len(lengths) * PROFILE).reshape(-1, PROFILE) / lengths[:, None]
         counts += np.bincount(ids, minlength=end + 1)
@@ -216,11 +226,9 @@ def classes_of(counts: np.ndarray, company: np.ndarray, inner: np.ndarray) -> tu
 
 def neighbours(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[pa.RecordBatch]:
     """How often each token follows each other one."""
-    for batch in batches:
-        if batch.num_rows:
-            ids, lengths = with_ends(batch.column(0), end)
-            pairs, counts = np.unique(tokens_before(ids, lengths) * (end + 1) + ids, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pairs, "n": counts})
+    for ids, lengths in (part for batch in batches for part in slices(batch.column(0), end)):
+        pairs, counts = np.unique(tokens_before(ids, lengths) * (end + 1) + ids, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"pair": pairs, "n": counts})
 
 
 def with_pairs(counts: np.ndarray, classes: np.ndarray, shares: np.ndarray, pairs: np.ndarray, found: np.ndarray) -> LanguageModel:
@@ -244,11 +252,9 @@ def trained(batches: Iterator[pa.RecordBatch], model, end: int) -> Iterator[pa.R
     """The layer after learning from all texts of a partition, each value with the partition's token count."""
     start, tokens = model.value, 0
     own = replace(start, layer=Attention({k: v.copy() for k, v in start.layer.values.items()}))
-    for batch in batches:
-        if batch.num_rows:
-            ids, lengths = with_ends(batch.column(0), end)
-            own.learn(ids, lengths)
-            tokens += len(ids)
+    for ids, lengths in (part for batch in batches for part in slices(batch.column(0), end)):
+        own.learn(ids, lengths)
+        tokens += len(ids)
     flat = np.concatenate([v.ravel() for v in own.layer.values.values()]).astype(float)
     if tokens:
         yield pa.RecordBatch.from_pydict({"at": np.arange(len(flat)), "value": flat * tokens, "tokens": np.full(len(flat), float(tokens))})
@@ -291,6 +297,6 @@ def score(spark: SparkSession, model: LanguageModel, ids: Column) -> Column:
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value
         for batch in batches:
-            yield pa.array(own.score(*with_ends(batch, len(own.classes) - 1)) if len(batch) else [], pa.float64())
+            yield pa.array(np.concatenate([np.zeros(0), *(own.score(*part) for part in slices(batch, len(own.classes) - 1))]))
 
     return scores(ids)
