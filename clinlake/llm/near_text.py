@@ -13,9 +13,8 @@ differ, so unlike candidates are dropped by a population count.  What remains is
 full sets.
 
 Large groups: documents with equal sets are one node.  Each band bucket has a pivot, and every
-node first meets the one of its pivots whose sketch is nearest, so a pass has at most one pair
-for each node.  A bucket whose
-nodes are then all in one group needs no further pair.  Only
+node first meets the pivot that shares most of its bands, so a pass has at most one pair for each
+node.  A bucket whose nodes are then all in one group needs no further pair.  After some passes,
 nodes of different groups in one bucket are compared with each other, by sketch, inside the join.
 """
 
@@ -171,25 +170,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     rows = nodes.select(F.explode("bands").alias("bucket"), "node")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     rows = rows.join(shared.select("bucket"), "bucket")
-    rows = checkpointed(rows.join(nodes.select("node", "sketch"), "node").withColumn("component", F.col("node")))
+    rows = checkpointed(rows.withColumn("component", F.col("node")))
     met = rows.select("node").distinct()
+    sketches = nodes.select("node", "sketch")
     sets = checkpointed(docs.join(met, "node", "left_semi").select("node", shingle_sets(F.col("text"), words).alias("shingles")))
 
     most, links, groups = most_differing_bits(percent / 100), None, None
     for turn in range(PIVOT_PASSES + 1):
         if turn < PIVOT_PASSES:
             order = F.xxhash64("node", F.lit(turn)).alias("order")
-            others = rows.groupBy("bucket").agg(F.min_by(F.struct("node", "component", "sketch"), F.struct(order, "node")).alias("other"))
-            pairs = rows.join(others, "bucket")
+            pivots = rows.groupBy("bucket").agg(F.min(F.struct(order, "node", "component")).alias("pivot"))
+            pairs = rows.join(pivots, "bucket").where("component != pivot.component") \
+                .groupBy("node", F.col("pivot.node").alias("other")).agg(F.count(F.lit(1)).alias("bands")) \
+                .groupBy("node").agg(F.max(F.struct("bands", "other")).alias("nearest")).select("node", F.col("nearest.other").alias("other")) \
+                .join(sketches, "node").join(sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch")), "other") \
+                .where(differing_bits(F.col("sketch"), F.col("other_sketch")) <= most)
         else:
-            others = rows.select("bucket", F.struct("node", "component", "sketch").alias("other"))
-            pairs = rows.join(others, (rows.bucket == others.bucket) & (F.col("node") < F.col("other.node"))
-                              & (F.col("component") != F.col("other.component"))
-                              & (differing_bits(F.col("sketch"), F.col("other.sketch")) <= most))
-        pairs = pairs.where("component != other.component").select(
-            "node", F.col("other.node").alias("other"), differing_bits(F.col("sketch"), F.col("other.sketch")).alias("bits")).where(F.col("bits") <= most)
-        if turn < PIVOT_PASSES:
-            pairs = pairs.groupBy("node").agg(F.min(F.struct("bits", "other")).alias("p")).select("node", F.col("p.other").alias("other"))
+            left = rows.join(sketches, "node")
+            right = left.select("bucket", F.struct("node", "component", "sketch").alias("right"))
+            pairs = left.join(right, (left.bucket == right.bucket) & (F.col("node") < F.col("right.node"))
+                              & (F.col("component") != F.col("right.component"))
+                              & (differing_bits(F.col("sketch"), F.col("right.sketch")) <= most)).select("node", F.col("right.node").alias("other"))
         new = confirmed(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
         links = checkpointed(new if links is None else links.union(new))
         groups = components(links, "a", "b")
