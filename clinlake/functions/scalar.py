@@ -38,8 +38,9 @@ def round_half_away_int(col: Column) -> Column:
 
 
 def number_text(col: Column) -> Column:
-    """Print a double the way the reports do: ``162.0`` as ``162``, ``4.1`` as ``4.1``."""
-    return F.regexp_replace(col.cast("string"), r"\.0$", "")
+    """Print a double the way the reports do: ``162.0`` as ``162``, ``4.1`` as ``4.1``, never with an exponent."""
+    large = F.regexp_replace(col.cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    return F.when(F.abs(col) >= 1e7, large).otherwise(F.regexp_replace(col.cast("string"), r"\.0$", ""))
 
 
 def utc_date(ts: Column) -> Column:

@@ -20,7 +20,7 @@ from clinlake.plans import audit, checks, privacy, reports, retrieval, serving
 from clinlake.plans import silver as S
 from clinlake.plans.backfill import overdue_trend_backfill as _overdue_backfill
 from clinlake.plans.pipeline import LAYER_OF, Pipeline
-from clinlake.sources.io import publish_view, read_table, warehouse_root, write_table
+from clinlake.sources.io import publish_view, read_table, source_path, warehouse_root, write_table
 from clinlake.sources.schemas import RAW_EVENT_TABLES
 from clinlake.streaming import deliveries
 
@@ -226,6 +226,11 @@ def subscription_health(spark, sf_dir, as_of=None) -> DataFrame:
     return publish_view(reports.subscription_health(_p(spark, sf_dir, as_of).dim_patient()), "subscription_health")
 
 
+def churn_by_plan_and_tenure(spark, sf_dir, as_of=None, dims=("plan_type", "tenure_cohort")) -> DataFrame:
+    """Churn rate and revenue of subscriptions by a choice of groups, whatever their status."""
+    return reports.subscription_health(_p(spark, sf_dir, as_of).dim_patient(), dims).drop("arr_projection")
+
+
 def retention_curve(spark, sf_dir, as_of=None) -> DataFrame:
     """Share of each enrolment cohort's subscriptions that reached each observed tenure."""
     return reports.retention_curve(_p(spark, sf_dir, as_of).dim_patient())
@@ -413,8 +418,8 @@ def _stream(job_name):
     def job(spark, sf_dir, root=None, max_files_per_trigger=None, **params) -> DataFrame:
         source = "clinical_visits" if "visit" in job_name else "lab_results"
         run = getattr(deliveries, job_name)
-        return run(spark, sf_dir, glob=f"{source}.parquet", root=root,
-                   max_files_per_trigger=max_files_per_trigger, **params)
+        # One file, a folder of part files, and later deliveries beside them.
+        return run(spark, source_path(sf_dir, f"{source}*"), root=root, max_files_per_trigger=max_files_per_trigger, **params)
     job.__name__ = job_name
     job.__doc__ = f"Run the streaming job {job_name} over the delivery files of a source folder until caught up."
     return job

@@ -7,7 +7,8 @@ batch: an aggregate with a map-side partial step, so the result does not
 depend on how deliveries are split into batches or in what order they come,
 and merging the same batch again changes nothing.
 
-The stored table is hash-bucketed by key (a ``_bucket`` partition column).
+The stored table is hash-bucketed by key (a partition column
+named for the number of buckets; with another number the table is rewritten).
 A merge reads only the buckets its batch touches (partition pruning) and
 replaces only those (dynamic partition overwrite), so the cost of a batch
 follows the batch, not the table.  The touched rows are staged in a
@@ -25,7 +26,6 @@ from clinlake.functions import latest_by
 from clinlake.sources.io import table_path
 
 DEFAULT_BUCKETS = 64
-BUCKET = "_bucket"
 
 
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -48,9 +48,9 @@ def _read_stored(spark, path: str) -> DataFrame | None:
         return None
 
 
-def _stage(merged: DataFrame, staging: str) -> None:
+def _stage(merged: DataFrame, staging: str, bucket: str) -> None:
     """Write merged rows to the staging folder, one task per bucket (few files per bucket)."""
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.repartition(bucket).write.mode("overwrite").partitionBy(bucket).parquet(staging)
 
 
 def merge_into(batch: DataFrame, layer: str, name: str, key: str, version: str, root: str | None = None,
@@ -61,32 +61,33 @@ def merge_into(batch: DataFrame, layer: str, name: str, key: str, version: str,
     list of touched buckets is at most ``buckets`` integers.
     """
     spark = batch.sparkSession
+    bucket = f"_bucket_of_{buckets}"
     path = table_path(spark, layer, name, root)
     staging = table_path(spark, layer, f"{name}__staging", root)
     columns = batch.columns
-    incoming = latest_versions(batch, key, version).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    incoming = latest_versions(batch, key, version).withColumn(bucket, bucket_of(F.col(key), buckets))
+    touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
     stored = _read_stored(spark, path)
-    if stored is not None and BUCKET not in stored.columns:
-        # A table stored without buckets is merged whole once and rewritten bucketed.
+    if stored is not None and bucket not in stored.columns:
+        # A table stored without buckets, or with another number of them, is merged whole once and rewritten bucketed.
         merged = latest_versions(stored.select(*columns).unionByName(batch.select(*columns)), key, version)
-        _stage(merged.withColumn(BUCKET, bucket_of(F.col(key), buckets)), staging)
-        spark.read.parquet(staging).select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        _stage(merged.withColumn(bucket, bucket_of(F.col(key), buckets)), staging, bucket)
+        spark.read.parquet(staging).select(*columns, bucket).write.mode("overwrite").partitionBy(bucket).parquet(path)
     elif touched:
         combined = incoming
         if stored is not None:
-            combined = stored.where(F.col(BUCKET).isin(*touched)).select(*columns, BUCKET).unionByName(incoming)
-        merged = latest_versions(combined.drop(BUCKET), key, version).withColumn(
-            BUCKET, bucket_of(F.col(key), buckets))
-        _stage(merged, staging)
+            combined = stored.where(F.col(bucket).isin(*touched)).select(*columns, bucket).unionByName(incoming)
+        merged = latest_versions(combined.drop(bucket), key, version).withColumn(
+            bucket, bucket_of(F.col(key), buckets))
+        _stage(merged, staging, bucket)
         (
-            spark.read.parquet(staging).select(*columns, BUCKET)
+            spark.read.parquet(staging).select(*columns, bucket)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET).parquet(path)
+            .partitionBy(bucket).parquet(path)
         )
     elif stored is None:
-        batch.limit(0).withColumn(BUCKET, F.lit(0)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    return spark.read.schema(T.StructType([*batch.schema.fields, T.StructField(BUCKET, T.IntegerType())])) \
+        batch.limit(0).withColumn(bucket, F.lit(0)).write.mode("overwrite").partitionBy(bucket).parquet(path)
+    return spark.read.schema(T.StructType([*batch.schema.fields, T.StructField(bucket, T.IntegerType())])) \
         .parquet(path).select(*columns)
 
 

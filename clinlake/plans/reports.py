@@ -130,12 +130,13 @@ SUBSCRIPTION_KEYS = [
 ]
 
 
-def subscription_health(dim: DataFrame) -> DataFrame:
+def subscription_health(dim: DataFrame, dims=SUBSCRIPTION_KEYS) -> DataFrame:
+    """Patients, revenue and churn of each group; ``dims`` is any choice of ``SUBSCRIPTION_KEYS``."""
     status = F.col("subscription_status")
     grouped = (
         dim.withColumn("cohort_month", F.trunc("enrollment_date", "month"))
         .withColumn("tenure_cohort", tenure_cohort(F.col("tenure_months")))
-        .groupBy(*SUBSCRIPTION_KEYS)
+        .groupBy(*dims)
         .agg(
             F.count_distinct("patient_token").alias("patient_count"),
             F.count_if(status == "Active").alias("active_count"),
@@ -146,7 +147,7 @@ def subscription_health(dim: DataFrame) -> DataFrame:
         )
     )
     return grouped.select(
-        *SUBSCRIPTION_KEYS, "patient_count", "active_count", "churned_count", "total_mrr",
+        *dims, "patient_count", "active_count", "churned_count", "total_mrr",
         (F.col("total_mrr") * F.lit(12.0)).alias("arr_projection"),
         "avg_mrr_per_patient", "avg_tenure_months",
         F.try_divide(F.col("churned_count").cast("double"), F.col("patient_count")).alias("churn_rate"),

@@ -2,14 +2,19 @@
 
 Tables are written under a warehouse root: the shared folder named by the
 session's ``spark.checkpoint.dir`` unless the caller passes one.  Every write
-replaces the table whole (overwrite, never append), so running a job again
-with the same inputs leaves the same table.  Reading a written table back
+makes a new version of the whole table and then names it the current one, so
+a stopped run leaves the last complete version, and results read earlier stay
+readable.  Old versions are left to the storage's retention rules.  Reading a written table back
 also cuts the lineage of long plans.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinlake.sources.schemas import SOURCES
 
@@ -87,19 +92,23 @@ def table_path(spark: SparkSession, layer: str, name: str, root: str | None = No
 
 
 def write_table(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
-    """Replace table ``layer/name`` with ``df`` and return the stored table.
+    """Make ``df`` the current version of table ``layer/name`` and return the stored rows.
 
-    The write is an overwrite of the whole table through Spark's output
-    committer, so a failed or restarted attempt never leaves rows twice.
+    The version is entered in the table's list only when all its files are written.
     """
     spark = df.sparkSession
     path = table_path(spark, layer, name, root)
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
-    return spark.read.parquet(path)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    spark.range(1).select(F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(f"{path}__versions")
+    return spark.read.parquet(f"{path}/{version}")
 
 
 def read_written(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_path(spark, layer, name, root))
+    """The current version of a stored table."""
+    path = table_path(spark, layer, name, root)
+    version = spark.read.parquet(f"{path}__versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/{version}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
+from clinlake import jobs
 from clinlake.operators.upsert import merge_into
 from clinlake.sources.io import read_table
 from clinlake.streaming import deliveries
@@ -80,7 +81,7 @@ def test_stream_arrivals_equal_batch(spark):
 def _bucket_files(path):
     out = {}
     for name in os.listdir(path):
-        if name.startswith("_bucket="):
+        if name.startswith("_bucket_of_"):
             folder = os.path.join(path, name)
             out[name] = {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)
                          if f.endswith(".parquet")}
@@ -109,4 +110,24 @@ def test_merge_upgrades_a_table_stored_without_buckets(spark):
     merged = merge_into(labs, "current", "labs", "lab_id", "received_at", root)
     expected = merge_into(labs, "current", "labs", "lab_id", "received_at", tempfile.mkdtemp(prefix="merge-fresh-"))
     assert normalise(spark_rows(merged)[1]) == normalise(spark_rows(expected)[1])
-    assert any(n.startswith("_bucket=") for n in os.listdir(os.path.join(root, "current", "labs")))
+    assert any(n.startswith("_bucket_of_") for n in os.listdir(os.path.join(root, "current", "labs")))
+
+
+def test_another_bucket_count_keeps_one_row_per_key(spark):
+    labs = read_table(spark, data_dir("sf0.001"), "lab_results")
+    root = tempfile.mkdtemp(prefix="merge-counts-")
+    first = merge_into(labs, "current", "labs", "lab_id", "received_at", root).count()
+    for buckets in (128, 32):
+        merged = merge_into(labs.limit(30), "current", "labs", "lab_id", "received_at", root, buckets=buckets)
+        assert merged.count() == merged.select("lab_id").distinct().count() == first
+
+
+def test_stream_job_reads_every_file_of_a_source_folder(spark):
+    labs = read_table(spark, data_dir("sf0.001"), "lab_results")
+    folder, root = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="deliveries-root-")
+    parts = labs.randomSplit([0.5, 0.5], seed=4)
+    parts[0].repartition(3).write.parquet(os.path.join(folder, "lab_results.parquet"))
+    jobs.stream_lab_ingest(spark, folder, root=root)
+    parts[1].write.mode("append").parquet(os.path.join(folder, "lab_results.parquet"))
+    got = jobs.stream_lab_ingest(spark, folder, root=root)
+    assert normalise(spark_rows(got)[1]) == normalise(spark_rows(labs.dropDuplicates())[1])
