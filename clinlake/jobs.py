@@ -436,25 +436,26 @@ stream_lab_arrivals = _stream("stream_lab_arrivals")
 
 def _synthetic_patients(spark, sf_dir, scale: float = 1.0, seed: int = 42):
     """Synthetic patients, as many as the source patients table holds (times ``scale``)."""
-    n = int(read_table(spark, sf_dir, "patients").count() * scale)
-    return synthetic.generate_patients(spark, n, seed)
+    source = read_table(spark, sf_dir, "patients")
+    return synthetic.generate_patients(source, int(source.count() * scale), seed)
 
 
 def generate_patients(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    """Synthetic patients sized by the source patients table."""
+    """Synthetic patients with the source table's size and frequencies."""
     return _synthetic_patients(spark, sf_dir, scale, seed).select(*synthetic.PATIENT_COLUMNS)
 
 
 def generate_subscriptions(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
     """One synthetic subscription per synthetic patient; only cancellations end."""
-    return synthetic.generate_subscriptions(_synthetic_patients(spark, sf_dir, scale, seed), seed)
+    return synthetic.generate_subscriptions(_synthetic_patients(spark, sf_dir, scale, seed), read_table(spark, sf_dir, "subscriptions"), seed)
 
 
 def generate_labs(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
     """Synthetic lab panels every 91 days for each synthetic patient."""
-    return synthetic.generate_labs(_synthetic_patients(spark, sf_dir, scale, seed), seed)
+    return synthetic.generate_labs(_synthetic_patients(spark, sf_dir, scale, seed), read_table(spark, sf_dir, "lab_results"),
+                                   read_table(spark, sf_dir, "patients"), seed)
 
 
 def generate_visits(spark, sf_dir, scale: float = 1.0, seed: int = 42) -> DataFrame:
     """Synthetic clinical visits for each synthetic patient."""
-    return synthetic.generate_visits(_synthetic_patients(spark, sf_dir, scale, seed), seed)
+    return synthetic.generate_visits(_synthetic_patients(spark, sf_dir, scale, seed), read_table(spark, sf_dir, "clinical_visits"), seed)

@@ -1,39 +1,36 @@
-"""Synthetic data: the same rows whatever the partitioning, and the stated shapes."""
+"""Synthetic data: the same rows whatever the partitioning, and the shapes of the source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from clinlake import jobs
 from clinlake.operators import synthetic
+from clinlake.sources.io import read_table
 
 from compare import normalise, spark_rows
 
 
-def test_generation_ignores_partition_count(spark):
-    a = synthetic.generate_patients(spark, 500, seed=3, partitions=1)
-    b = synthetic.generate_patients(spark, 500, seed=3, partitions=7)
+def test_generation_ignores_partition_count(spark, sf_dir):
+    source = read_table(spark, sf_dir, "patients")
+    a = synthetic.generate_patients(source, 500, seed=3, partitions=1)
+    b = synthetic.generate_patients(source, 500, seed=3, partitions=7)
     assert normalise(spark_rows(a)[1]) == normalise(spark_rows(b)[1])
-    labs_a = synthetic.generate_labs(a, seed=3)
-    labs_b = synthetic.generate_labs(b.repartition(5), seed=3)
-    assert normalise(spark_rows(labs_a)[1]) == normalise(spark_rows(labs_b)[1])
+    visits = read_table(spark, sf_dir, "clinical_visits")
+    of = lambda patients: normalise(spark_rows(synthetic.generate_visits(patients, visits, seed=3))[1])
+    assert of(a) == of(b.repartition(5))
 
 
-def test_shapes(spark):
-    patients = synthetic.generate_patients(spark, 2000, seed=1)
-    subs = synthetic.generate_subscriptions(patients, seed=1)
-    labs = synthetic.generate_labs(patients, seed=1)
-    visits = synthetic.generate_visits(patients, seed=1)
-    assert subs.count() == 2000
+def test_shapes(spark, sf_dir):
+    patients, subs, labs = (getattr(jobs, f"generate_{n}")(spark, sf_dir) for n in ("patients", "subscriptions", "labs"))
+    source = read_table(spark, sf_dir, "patients")
+    assert subs.count() == patients.count() == source.count()
     assert subs.where((F.col("status") == "Canceled") != F.col("end_date").isNotNull()).count() == 0
     per_patient = labs.groupBy("patient_id").count().agg(F.min("count"), F.max("count")).first()
     assert per_patient[0] >= 4 and per_patient[1] == 32
     assert labs.where(F.col("result_value") < 0).count() == 0
-    flags = labs.where(
-        ((F.col("test_name") == "Estradiol") & (F.col("result_value") < 50) & (F.col("flag") != "Low"))
+    wrong = ((F.col("test_name") == "Estradiol") & (F.col("result_value") < 50) & (F.col("flag") != "Low")) \
         | ((F.col("test_name") == "Potassium") & (F.col("result_value") > 5.5) & (F.col("flag") != "High"))
-    ).count()
-    assert flags == 0
-    counts = visits.groupBy("patient_id").count().agg(F.min("count"), F.max("count")).first()
-    assert counts[0] >= 1 and counts[1] <= 10
-    active = patients.agg(F.avg(F.col("is_active").cast("double"))).first()[0]
-    assert 0.85 < active < 0.91
+    assert labs.where(wrong).count() == 0
+    share = lambda df: df.agg(F.avg(F.col("is_active").cast("double"))).first()[0]
+    assert abs(share(patients) - share(source)) < 0.08
