@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     rows = nodes.select(F.explode("bands").alias("bucket"), "node")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     rows = rows.join(shared.select("bucket"), "bucket")
-    rows = checkpointed(rows.withColumn("component", F.col("node")))
+    rows = stored(rows.withColumn("component", F.col("node")))
     met = rows.select("node").distinct()
     sketches = nodes.select("node", "sketch")
     sets = checkpointed(docs.join(met, "node", "left_semi").select("node", shingle_sets(F.col("text"), words).alias("shingles")))
@@ -192,13 +192,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                               & (F.col("component") != F.col("right.component"))
                               & (differing_bits(F.col("sketch"), F.col("right.sketch")) <= most)).select("node", F.col("right.node").alias("other"))
         new = confirmed(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
-        links = checkpointed(new if links is None else links.union(new))
+        links = stored(new if links is None else links.union(new))
         groups = components(links, "a", "b")
         if turn == PIVOT_PASSES:
             break
         rows = rows.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = checkpointed(rows.join(open_.select("bucket"), "bucket"))
+        rows = stored(rows.join(open_.select("bucket"), "bucket"))
         if rows.isEmpty():
             break
 

@@ -33,7 +33,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet to shared storage and read back; smaller than a checkpoint for long arrays."""
+    """``df`` written as Parquet to shared storage and read back.
+
+    Smaller than a checkpoint for long arrays, and of known size: in loops, estimates carried through
+    checkpoints would multiply with every join.
+    """
     path = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4()}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
