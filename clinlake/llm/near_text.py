@@ -9,8 +9,10 @@ nothing.  Two documents are linked when the Jaccard similarity of their sets rea
 How links are found: a set is sampled by MinHash, the samples are hashed in bands, and sets
 that share a band are candidates.  The samples are also folded into an odd sketch, a bitmap
 where each sample flips one bit.  The bits in which two sketches differ tell how many samples
-differ, so unlike candidates are dropped by a population count.  What remains is decided on the
-full sets.
+differ, so unlike candidates are dropped by a population count.  A second bitmap holds the parity
+of the whole set: two sets differ in at least as many shingles as their bitmaps differ in bits, so
+pairs just below the threshold are ruled out without error.  What remains is decided on the full
+sets.
 
 Large groups: documents with equal sets are one node.  Each band bucket has a pivot, and every
 node first meets the pivot that shares most of its bands, so a pass has at most one pair for each
@@ -35,6 +37,7 @@ from clinlake.llm.tables import checkpointed, stored
 # 42 bands of 6 samples: of pairs at similarity 0.8, all but three in a million share a band.
 BANDS, ROWS = 42, 6
 SKETCH_BITS = 1024
+SET_BITS = 2048
 # Sketches must look this much less similar than the threshold before a pair is dropped;
 # more than four standard deviations of the estimate.
 SKETCH_MARGIN = 0.12
@@ -43,7 +46,7 @@ PIVOT_PASSES = 5
 SLICE = 4096
 STORED_WORDS = 1_000_000
 
-MARKS = "struct<size:bigint,digest:binary,bands:array<bigint>,sketch:array<bigint>>"
+MARKS = "struct<size:bigint,digest:binary,bands:array<bigint>,sketch:array<bigint>,parity:array<bigint>>"
 
 
 class WordHashes(dict):
@@ -86,11 +89,15 @@ def samples(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parities(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes folded into a bitmap: bit i tells whether an odd number of them fell on it."""
+    places = (hashes % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def odd_sketch(sample: np.ndarray) -> np.ndarray:
-    """The samples folded into a bitmap: bit i tells whether an odd number of them fell on it."""
-    places = mixed(sample + np.arange(len(sample), dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    odd = (np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64)
+    """The bitmap of the samples, each hashed with its position."""
+    return parities(mixed(sample + np.arange(len(sample), dtype=np.uint64)), SKETCH_BITS)
 
 
 def band_hashes(sample: np.ndarray) -> np.ndarray:
@@ -115,9 +122,11 @@ def marks(text: Column, words: int) -> Column:
                     continue
                 sample = samples(shingles)
                 rows.append({"size": len(shingles), "digest": xxhash.xxh3_128_digest(shingles.tobytes()),
-                             "bands": band_hashes(sample), "sketch": odd_sketch(sample)})
+                             "bands": band_hashes(sample), "sketch": odd_sketch(sample),
+                             "parity": parities(shingles, SET_BITS)})
             yield pa.array(rows, pa.struct([("size", pa.int64()), ("digest", pa.binary()),
-                                            ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]))
+                                            ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())),
+                                            ("parity", pa.list_(pa.int64()))]))
 
     return describe(text)
 
@@ -144,6 +153,13 @@ def differing_bits(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
 
 
+def may_be_near(left: Column, right: Column, percent: int) -> Column:
+    """Whether the sketches of two nodes, structs of size, sketch and parity, leave a link possible."""
+    differing = differing_bits(left["parity"], right["parity"])
+    return ((100 + percent) * differing <= (100 - percent) * (left["size"] + right["size"])) \
+        & (differing_bits(left["sketch"], right["sketch"]) <= most_differing_bits(percent / 100))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     pairs = stored(pairs)
@@ -165,17 +181,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     docs = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
     described = checkpointed(docs.select("node", marks(F.col("text"), words).alias("m")).select("node", "m.*"))
     nodes = described.where("size > 0").groupBy("digest").agg(
-        F.min("node").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+        F.min("node").alias("node"), F.first("bands").alias("bands"), F.first(F.struct("size", "sketch", "parity")).alias("marks"))
     nodes = checkpointed(nodes)
     rows = nodes.select(F.explode("bands").alias("bucket"), "node")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     rows = rows.join(shared.select("bucket"), "bucket")
     rows = stored(rows.withColumn("component", F.col("node")))
     met = rows.select("node").distinct()
-    sketches = nodes.select("node", "sketch")
+    sketches = nodes.select("node", "marks")
     sets = checkpointed(docs.join(met, "node", "left_semi").select("node", shingle_sets(F.col("text"), words).alias("shingles")))
 
-    most, links, groups = most_differing_bits(percent / 100), None, None
+    links, groups = None, None
     for turn in range(PIVOT_PASSES + 1):
         if turn < PIVOT_PASSES:
             order = F.xxhash64("node", F.lit(turn)).alias("order")
@@ -183,14 +199,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             pairs = rows.join(pivots, "bucket").where("component != pivot.component") \
                 .groupBy("node", F.col("pivot.node").alias("other")).agg(F.count(F.lit(1)).alias("bands")) \
                 .groupBy("node").agg(F.max(F.struct("bands", "other")).alias("nearest")).select("node", F.col("nearest.other").alias("other")) \
-                .join(sketches, "node").join(sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch")), "other") \
-                .where(differing_bits(F.col("sketch"), F.col("other_sketch")) <= most)
+                .join(sketches, "node").join(sketches.select(F.col("node").alias("other"), F.col("marks").alias("other_marks")), "other") \
+                .where(may_be_near(F.col("marks"), F.col("other_marks"), percent))
         else:
             left = rows.join(sketches, "node")
-            right = left.select("bucket", F.struct("node", "component", "sketch").alias("right"))
+            right = left.select("bucket", F.struct("node", "component", "marks").alias("right"))
             pairs = left.join(right, (left.bucket == right.bucket) & (F.col("node") < F.col("right.node"))
                               & (F.col("component") != F.col("right.component"))
-                              & (differing_bits(F.col("sketch"), F.col("right.sketch")) <= most)).select("node", F.col("right.node").alias("other"))
+                              & may_be_near(F.col("marks"), F.col("right.marks"), percent)).select("node", F.col("right.node").alias("other"))
         new = confirmed(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
         links = stored(new if links is None else links.union(new))
         groups = components(links, "a", "b")

@@ -70,6 +70,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_set_bitmaps_never_overstate_a_difference():
+    draw = np.random.default_rng(3)
+    for size in (0, 1, 50, 3000):
+        common, left, right = (draw.integers(0, 2**64, n, dtype=np.uint64) for n in (size, size // 9, size // 7))
+        bitmaps = [near_text.parities(np.concatenate([common, own]), near_text.SET_BITS) for own in (left, right)]
+        differing = np.unpackbits((bitmaps[0] ^ bitmaps[1]).view(np.uint8)).sum()
+        assert differing <= len(left) + len(right)
+        assert differing >= 0.8 * (len(left) + len(right)) or size > 50
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80)], "a long, b long")
     assert {r.node: r.component for r in graph.components(links, "a", "b").collect()} == {**dict.fromkeys(range(41), 0), 80: 80, 90: 80}
