@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions import tokenize
-from clinlake.operators.joins import bounded_broadcast
 
 NULL_PROFILE_COLUMNS = ("patient_id", "state", "gender_identity", "hrt_regimen", "birth_date", "start_date")
 
@@ -94,7 +93,7 @@ def current_policy_lookup(silver_patients: DataFrame, dim_policy: DataFrame) ->
         .groupBy("state")
         .agg(F.count(F.lit(1)).alias("open_policies"), F.max("policy_status").alias("_status"))
     )
-    joined = patients.join(bounded_broadcast(open_rows), on="state", how="left")
+    joined = patients.join(open_rows, on="state", how="left")
     n = F.coalesce(F.col("open_policies"), F.lit(0)).cast("long")
     return joined.select(
         "patient_token", "state", n.alias("open_policies"), F.when(n == 1, F.col("_status")).alias("policy_status")

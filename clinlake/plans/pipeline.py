@@ -16,7 +16,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.config import as_date, as_timestamp
-from clinlake.operators.joins import bounded_broadcast
 from clinlake.plans import bronze as B
 from clinlake.plans import gold as G
 from clinlake.plans import mart as M
@@ -149,7 +148,7 @@ class Pipeline:
         return M.recent_visits(self.fact_visits(), self.as_of, days)
 
     def current_policies(self) -> DataFrame:
-        return bounded_broadcast(M.current_policies(self.dim_state_policy()))
+        return M.current_policies(self.dim_state_policy())
 
     def patient_context(self) -> DataFrame:
         return self._table(
