@@ -64,10 +64,11 @@ def lookup_context(questions: DataFrame, mart: DataFrame, profile: str = "module
     Of several mart rows for a token, the paragraph first in binary order
     (NULLs last) is used.
     """
-    per_token = mart.groupBy("patient_token").agg(
+    tokens = requested_tokens(questions)
+    per_token = mart.join(tokens, on="patient_token", how="left_semi").groupBy("patient_token").agg(
         F.min("rag_context_text").alias("_text"), F.count(F.lit(1)).alias("_rows")
     )
-    joined = requested_tokens(questions).join(per_token, on="patient_token", how="left")
+    joined = tokens.join(per_token, on="patient_token", how="left")
     found = F.coalesce(F.col("_rows") > 0, F.lit(False))
     staged = pii.redact_text(joined, "_text", profile, word_lists, out_col="_redacted")
     return staged.select(
