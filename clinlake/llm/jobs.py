@@ -134,7 +134,7 @@ def score_texts(spark: SparkSession, folder: str, tokenizer: str | None = None)
     ids = stored(docs.select("doc_id", "held_out", bpe.encode(spark, path, lower).alias("ids")))
     with open(path, encoding="utf-8") as file:
         strings = bpe.vocabulary(file.read()).strings
-    model = language_model.fit(ids.where(~F.col("held_out")), "ids", strings, "</w>")
-    scored = ids.select("doc_id", "held_out", language_model.score(spark, model, F.col("ids")).alias("score"))
+    model, pairs = language_model.fit(ids.where(~F.col("held_out")), "ids", strings, "</w>")
+    scored = ids.select("doc_id", "held_out").join(language_model.score(ids, "doc_id", "ids", model, pairs), "doc_id")
     return scored.join(word_frequencies.word_scores(docs, docs.where(~F.col("held_out"))), "doc_id").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -7,8 +7,8 @@ its scores are added to what the token just before tells by itself.
 
 Learning covers all training texts.  Classes gather tokens that occur in like company: each
 token's profile is summed over the texts that hold it, and profiles are clustered.  Neighbouring
-tokens are counted over the whole corpus; the model keeps the most frequent pairs.  The attention
-layer starts from a first fit on the driver; then every partition trains on all of its own
+tokens are counted over the whole corpus, and all pairs count: the most frequent ones, a fixed
+number, are sent to all tasks, and rarer ones are joined to the scored texts.  The attention layer starts from a first fit on the driver; then every partition trains on all of its own
 windows, and the parameters are averaged by number of tokens.
 
 Texts longer than a window are cut into overlapping windows.  Each token is scored once, in the
@@ -23,11 +23,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.tables import stored
+
 WINDOW, STRIDE, WIDTH, CLASSES, PROFILE = 24, 20, 8, 32, 16
-# Pairs of neighbours that the model holds, a few megabytes on every worker.
+# The most frequent pairs of neighbours, a few megabytes on every worker; all others are joined.
 PAIRS = 500_000
 # Ids worked on at a time; bounds the memory of a worker.
 SLICE_TOKENS = 400_000
@@ -125,17 +127,20 @@ class LanguageModel:
     shares: np.ndarray
     # Log-probability of each class after each token.
     prior: np.ndarray
-    # Log-share of a token in its class after a certain token: of known pairs, and what is left for others.
-    pair_keys: np.ndarray
-    pair_shares: np.ndarray
+    # Log-share of a class after a certain token that is left for tokens never seen there.
     other_shares: np.ndarray
+    # What frequent pairs add to that.
+    pair_keys: np.ndarray
+    pair_gains: np.ndarray
     layer: Attention
 
-    def pair_score(self, ids: np.ndarray, before: np.ndarray) -> np.ndarray:
+    def pair_score(self, ids: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-share of each token in its class, and the pair it forms if that is not a frequent one, else -1."""
         keys = before * len(self.classes) + ids
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        frequent = self.pair_keys[at] == keys
         others = self.other_shares[before, self.classes[ids]] + self.shares[ids]
-        return np.where(self.pair_keys[at] == keys, self.pair_shares[at], others)
+        return others + np.where(frequent, self.pair_gains[at], 0), np.where(frequent, -1, keys)
 
     def _batches(self, ids: np.ndarray, lengths: np.ndarray, stride: int) -> Iterator[tuple]:
         own = np.append(self.classes[ids], CLASSES)
@@ -150,12 +155,19 @@ class LanguageModel:
         for before, prior, after, scored, _ in self._batches(ids, lengths, WINDOW):
             self.layer.learn(before, prior, after, scored)
 
-    def score(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text, given as its ids with the end token last."""
-        total = np.add.reduceat(self.pair_score(ids, tokens_before(ids, lengths)), np.cumsum(lengths) - lengths).astype(float)
+    def score(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Log10 probability of each text, given as its ids with the end token last, and its rarer pairs.
+
+        What the rarer pairs add is not in the probability yet.
+        """
+        shares, pairs = self.pair_score(ids, tokens_before(ids, lengths))
+        starts = np.cumsum(lengths) - lengths
+        total = np.add.reduceat(shares, starts).astype(float)
+        ends = np.cumsum(np.add.reduceat((pairs >= 0).astype(np.int64), starts))
+        rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(pairs[pairs >= 0], pa.int64()))
         for before, prior, after, scored, text in self._batches(ids, lengths, STRIDE):
             total += np.bincount(text, (self.layer.scores(before, prior, after) * scored).sum(1), len(lengths))
-        return total / np.log(10)
+        return total / np.log(10), rare
 
 
 def tokens_before(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -231,21 +243,21 @@ def neighbours(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pydict({"pair": pairs, "n": counts})
 
 
-def with_pairs(counts: np.ndarray, classes: np.ndarray, shares: np.ndarray, pairs: np.ndarray, found: np.ndarray) -> LanguageModel:
-    """A model whose attention layer has yet to learn; ``pairs`` are sorted keys, ``found`` their counts."""
-    size = len(classes)
-    before, after = pairs // size, pairs % size
-    cell = before * (CLASSES + 1) + classes[after]
-    table = lambda weights: np.bincount(cell, weights, size * (CLASSES + 1)).reshape(size, CLASSES + 1)
-    seen, kinds = table(found), table(np.ones(len(pairs)))
-    whole = np.bincount(classes, counts + SMOOTHING, CLASSES + 1)
-    prior = np.log((seen + 5 * whole / whole.sum()) / (seen.sum(1, keepdims=True) + 5)).astype(np.float32)
-    spare, held = DISCOUNT * kinds + 0.01, seen + 0.01
-    known = (found - DISCOUNT + spare.ravel()[cell] * np.exp(shares[after])) / held.ravel()[cell]
-    if not len(pairs):
-        pairs, known = np.array([-1]), np.ones(1)
-    return LanguageModel(classes, shares.astype(np.float32), prior, pairs, np.log(known).astype(np.float32),
-                         np.log(spare / held).astype(np.float32), Attention())
+def class_counts(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each class follows each token, and with how many different tokens."""
+    for batch in batches:
+        pairs, found = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
+        cells, at = np.unique(pairs // len(classes) * (CLASSES + 1) + classes[pairs % len(classes)], return_inverse=True)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "seen": np.bincount(at, found, len(cells)), "kinds": np.bincount(at, minlength=len(cells)).astype(float)})
+
+
+def pair_gains(batches: Iterator[pa.RecordBatch], classes: np.ndarray, shares: np.ndarray, spare) -> Iterator[pa.RecordBatch]:
+    """What each pair adds to the log-share that its second token has after tokens it never followed."""
+    for batch in batches:
+        pairs, found = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
+        before, after = pairs // len(classes), pairs % len(classes)
+        gains = np.log1p((found - DISCOUNT) / (spare.value[before, classes[after]] * np.exp(shares[after])))
+        yield pa.RecordBatch.from_pydict({"pair": pairs, "n": found, "gain": gains})
 
 
 def trained(batches: Iterator[pa.RecordBatch], model, end: int) -> Iterator[pa.RecordBatch]:
@@ -260,8 +272,11 @@ def trained(batches: Iterator[pa.RecordBatch], model, end: int) -> Iterator[pa.R
         yield pa.RecordBatch.from_pydict({"at": np.arange(len(flat)), "value": flat * tokens, "tokens": np.full(len(flat), float(tokens))})
 
 
-def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> LanguageModel:
-    """A model of the subword ids in column ``ids`` of all ``texts``; ``strings`` names the tokens."""
+def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> tuple[LanguageModel, DataFrame]:
+    """A model of the subword ids in column ``ids`` of all ``texts``, and its table of all pairs.
+
+    ``strings`` names the tokens.
+    """
     end, rows = len(strings), texts.select(ids)
     parts = [f"p{i}" for i in range(PROFILE)]
     sums = rows.mapInArrow(partial(token_profiles, end=end), ", ".join(["id long", "n double", *(f"{c} double" for c in parts)])) \
@@ -270,13 +285,23 @@ def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> Langua
     held[sums.id] = sums[["n", *parts]].to_numpy()
     inner = np.array([not s.endswith(word_end) for s in [*strings, word_end]])
     classes, shares = classes_of(held[:, 0], held[:, 1:], inner)
-    pairs = rows.mapInArrow(partial(neighbours, end=end), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "pair").limit(PAIRS).toPandas().sort_values("pair")
-    model = with_pairs(held[:, 0], classes, shares, pairs.pair.to_numpy(np.int64), pairs.n.to_numpy(float))
+    pairs = stored(rows.mapInArrow(partial(neighbours, end=end), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
+    # At most one row for each token and class, whatever the size of the corpus.
+    cells = pairs.mapInArrow(partial(class_counts, classes=classes), "cell long, seen double, kinds double") \
+        .groupBy("cell").agg(F.sum("seen").alias("seen"), F.sum("kinds").alias("kinds")).toPandas()
+    table = lambda values: np.bincount(cells.cell.to_numpy(np.int64), values, (end + 1) * (CLASSES + 1)).reshape(end + 1, CLASSES + 1)
+    seen, spare = table(cells.seen), DISCOUNT * table(cells.kinds) + 0.01
+    whole = np.bincount(classes, held[:, 0] + SMOOTHING, CLASSES + 1)
+    prior = np.log((seen + 5 * whole / whole.sum()) / (seen.sum(1, keepdims=True) + 5)).astype(np.float32)
+    sent = texts.sparkSession.sparkContext.broadcast(spare)
+    gains = pairs.mapInArrow(partial(pair_gains, classes=classes, shares=shares, spare=sent), "pair long, n long, gain double")
+    frequent = gains.orderBy(F.desc("n"), "pair").limit(PAIRS).toPandas().sort_values("pair")
+    keys, added = (frequent.pair.to_numpy(np.int64), frequent.gain.to_numpy(np.float32)) if len(frequent) else (np.array([-1]), np.zeros(1, np.float32))
+    model = LanguageModel(classes, shares.astype(np.float32), prior, np.log(spare / (seen + 0.01)).astype(np.float32), keys, added, Attention())
 
     first = rows.limit(START_TEXTS).toArrow().column(0).combine_chunks()
     if not len(first):
-        return model
+        return model, gains
     first_ids, lengths = with_ends(first, end)
     for _ in range(START_PASSES):
         model.learn(first_ids, lengths)
@@ -286,17 +311,22 @@ def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> Langua
     cuts = np.cumsum([v.size for v in model.layer.values.values()])[:-1]
     learnt = np.split(total.value.to_numpy(np.float32), cuts)
     model.layer = Attention({k: part.reshape(v.shape) for (k, v), part in zip(model.layer.values.items(), learnt, strict=True)})
-    return model
+    return model, gains
 
 
-def score(spark: SparkSession, model: LanguageModel, ids: Column) -> Column:
-    """Log10 probability of each text, given as subword ids, its end included."""
-    shared = spark.sparkContext.broadcast(model)
+def score(texts: DataFrame, key: str, ids: str, model: LanguageModel, pairs: DataFrame) -> DataFrame:
+    """``(key, score)``: log10 probability of each text, given as subword ids, its end included; keys must be unique."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("struct<score:double,rare:array<bigint>>")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value
         for batch in batches:
-            yield pa.array(np.concatenate([np.zeros(0), *(own.score(*part) for part in slices(batch, len(own.classes) - 1))]))
-
-    return scores(ids)
+            parts = [own.score(*part) for part in slices(batch, len(own.classes) - 1)]
+            rare = pa.concat_arrays([pa.array([], pa.list_(pa.int64())), *(r for _, r in parts)])
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0), *(s for s, _ in parts)])), rare], ["score", "rare"])
+
+    found = stored(texts.select(F.col(key).alias("key"), scores(ids).alias("f")).select("key", "f.*"))
+    more = found.select("key", F.explode("rare").alias("pair")).join(pairs.select("pair", "gain"), "pair") \
+        .groupBy("key").agg((F.sum("gain") / float(np.log(10))).alias("more"))
+    return found.join(more, "key", "left").select(F.col("key").alias(key), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))

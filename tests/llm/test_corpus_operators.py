@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinlake.llm import bpe, fingerprints, graph, jobs, mixing, near_text, near_vectors, quality, secrets, token_counts, warc, word_frequencies
+from clinlake.llm import bpe, fingerprints, graph, jobs, language_model, mixing, near_text, near_vectors, quality, secrets, token_counts, warc, word_frequencies
 
 WORDS = "the of and reading water stone river light under morning paper garden seven letters quiet".split()
 ODD = [None, "", "  ", "one", "a<|endoftext|>b", "İ ΑΣ 漢字 🙂 it's  x\n\n y", "word " * 3000, "x" * 3000]
@@ -175,3 +175,12 @@ def test_word_frequencies(spark):
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf_dir):
     rows = jobs.score_texts(spark, os.path.join(os.path.dirname(sf_dir), "sf0.1")).where("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
+def test_language_model_scores_by_all_pairs(spark, sf_dir, monkeypatch):
+    def scores():
+        return {r.doc_id: r.score for r in jobs.score_texts(spark, sf_dir).select("doc_id", "score").collect()}
+
+    expected = scores()
+    monkeypatch.setattr(language_model, "PAIRS", 1000)
+    assert scores() == pytest.approx(expected, abs=0.01)
