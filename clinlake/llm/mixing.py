@@ -5,25 +5,26 @@ size; what it can't give goes to the others by weight.
 
 The documents of a source with n documents lie in about sqrt(n) hashed blocks.  The mix draws
 whole blocks in permuted order: every block as often as the target holds the whole source, then
-one draw more until the rest is reached; of the last block, documents are drawn that fill the rest.
+one draw more until the rest is reached.  Where a document is too long for what is still open, the
+blocks are gone through again for documents that fit, until none is left that does.
 All draws are dealt to the shards by a splitting tree: at each node a random half of the
 draws goes left, so that the number of each source's blocks on either side follows the
 multivariate hypergeometric law and all quotas stay exact.  Draws of one block are disjoint, and
 each shard is shuffled by itself.
 
-Null or empty texts have size 0 and cost nothing; a null source is a source of its own, after
+Null or empty texts have size 0, cost nothing and fill nothing; a null source is a source of its own, after
 all others.  Every draw is a hash, so reruns agree.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.tables import checkpointed
 
-# Times that the last block's documents are gone through for ones that still fit.
-FILLS = 4
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -67,6 +68,31 @@ def tree_shard(draws: DataFrame, depth: int, seed: int) -> DataFrame:
     return draws.select("source_no", "block", "copy", "shard")
 
 
+def filled(placed: DataFrame, rests: DataFrame, seed: int) -> DataFrame:
+    """``placed`` with ``extra``: whether a document is drawn once more, to fill the ``rest`` of its source.
+
+    Each pass takes documents in permuted order up to the first that is too long.  The next pass has
+    only shorter ones, so passes grow in number with the logarithm of the longest document.
+    """
+    columns = placed.columns
+    permuted = Window.partitionBy("source_no").orderBy(F.xxhash64("source_no", "block", F.lit(seed + 1)), "block")
+    in_order = Window.partitionBy("source_no", "block").orderBy(F.xxhash64("key", F.lit(seed + 3)), "key").rowsBetween(Window.unboundedPreceding, 0)
+    open_ = placed.join(F.broadcast(rests), "source_no")
+    parts = []
+    while True:
+        blocks = open_.groupBy("source_no", "block").agg(F.sum("size").alias("words"))
+        blocks = blocks.select("source_no", "block", (F.sum("words").over(permuted) - F.col("words")).alias("before"))
+        passed = F.col("before") + F.sum("size").over(in_order)
+        tried = checkpointed(open_.join(blocks, ["source_no", "block"]).withColumn("extra", (F.col("rest") > 0) & (passed <= F.col("rest"))).drop("before"))
+        rests = checkpointed(tried.groupBy("source_no").agg((F.first("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("left")))
+        tried = tried.join(F.broadcast(rests), "source_no")
+        fits = ~F.col("extra") & (F.col("size") > 0) & (F.col("size") <= F.col("left"))
+        parts.append(tried.where(~fits).select(*columns, "extra"))
+        open_ = tried.where(fits).select(*columns, F.col("left").alias("rest"))
+        if open_.isEmpty():
+            return reduce(DataFrame.unionByName, parts)
+
+
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = (1, 2, 3),
         most: int = 3, depth: int = 4, seed: int = 11) -> DataFrame:
     """How often and to which shards each document goes.
@@ -83,26 +109,14 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     placed = rows.join(named, F.col("source").eqNullSafe(F.col("name"))) \
         .withColumn("block", F.pmod(F.xxhash64("key", F.lit(seed)), F.col("blocks"))).drop("name", "blocks")
 
-    blocks = placed.groupBy("source_no", "block").agg(F.sum("size").alias("words"))
-    permuted = Window.partitionBy("source_no").orderBy(F.xxhash64("source_no", "block", F.lit(seed + 1)), "block")
-    blocks = blocks.join(sources.select("source_no", "whole", "rest"), "source_no") \
-        .withColumn("left", F.col("rest") - (F.sum("words").over(permuted) - F.col("words"))) \
-        .withColumn("copies", (F.col("whole") + (F.col("left") > 0).cast("int")).cast("int"))
-    blocks = checkpointed(blocks.select("source_no", "block", "copies", F.when((F.col("left") > 0) & (F.col("left") < F.col("words")), F.col("left")).alias("left")))
+    taken = filled(placed, sources.select("source_no", "rest"), seed)
+    blocks = checkpointed(taken.groupBy("source_no", "block").agg(F.max("extra").cast("int").alias("more")).join(F.broadcast(sources.select("source_no", "whole")), "source_no")
+                          .select("source_no", "block", F.col("whole").cast("int").alias("whole"), (F.col("whole") + F.col("more")).cast("int").alias("copies")))
     draws = blocks.where("copies > 0").select("source_no", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     dealt = tree_shard(draws, depth, seed + 2).groupBy("source_no", "block") \
         .agg(F.array_sort(F.collect_list(F.struct("copy", "shard")))["shard"].alias("shards"))
-    blocks = blocks.select("source_no", "block", "left").join(dealt, ["source_no", "block"], "left")
-
-    taken = placed.join(blocks, ["source_no", "block"]).withColumn("chosen", F.col("left").isNull())
-    inside = Window.partitionBy("source_no", "block")
-    in_order = inside.orderBy(F.xxhash64("key", F.lit(seed + 3)), "key").rowsBetween(Window.unboundedPreceding, 0)
-    for _ in range(FILLS):
-        gap = F.col("left") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).over(inside)
-        taken = taken.withColumn("fits", ~F.col("chosen") & (F.col("size") <= gap)).withColumn("gap", gap)
-        passed = F.sum(F.when(F.col("fits"), F.col("size"))).over(in_order)
-        taken = taken.withColumn("chosen", F.col("chosen") | (F.col("fits") & (passed <= F.col("gap"))))
-    shards = F.when(F.col("chosen"), F.col("shards")).otherwise(F.slice("shards", 1, F.greatest(F.size("shards") - 1, F.lit(0))))
+    taken = taken.join(blocks.select("source_no", "block", "whole").join(dealt, ["source_no", "block"], "left"), ["source_no", "block"])
+    shards = F.when(F.col("extra"), F.col("shards")).otherwise(F.slice("shards", F.lit(1), F.col("whole")))
     none = F.array().cast("array<int>")
     return taken.select(F.col("key").alias(key), "source", "size", "source_size", "target", F.coalesce(shards, none).alias("shards"))
 

@@ -154,6 +154,18 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert mixing.mix(df.limit(0)).count() == 0
 
 
+def test_mix_fills_the_gap_that_a_very_long_document_leaves(spark):
+    # Wherever the long document lies in the permuted order, shorter ones fill its place.
+    df = documents(spark, [*texts(300), *["word " * 1500] * 3], extra=False).withColumn("source", F.when(F.col("doc_id") < 300, F.col("doc_id") % 3).otherwise(F.col("doc_id") - 300).cast("string"))
+    for seed in range(3):
+        rows = mixing.mix(df, seed=seed).collect()
+        for source in "012":
+            own = [r for r in rows if r.source == source]
+            gap = own[0].target - sum(r.size * len(r.shards) for r in own)
+            least = min(len(r.shards) for r in own)
+            assert 0 <= gap < min((r.size for r in own if len(r.shards) == least), default=1)
+
+
 def test_quality_model_on_held_out_rows():
     draw = random.Random(3)
     good = texts(300)
