@@ -11,15 +11,20 @@ Known forms (letters of a keyword in either case):
 letters, digits and ``+/_=-`` that overlaps none of the above.  Its encoding is inferred from
 its characters, and three tests ask whether it could be uniform random symbols of that encoding:
 a chi-squared test of the alphabet, a runs test, and the serial correlation of neighbours.  The
-strings that pass are then tested against written language, whose uneven letters make
-chi-squared grow with the length.  The rate of false discoveries is controlled over the whole
-corpus, separately for short, medium and long strings, from a histogram of the p-values.
+strings that pass are then tested against written language, which has uneven letters and seldom
+changes between small letters, capitals, digits and signs.  If random symbols make a string r times
+as likely as written language does, its p-value is at most 1 / r.  The rate of false discoveries is
+controlled over the whole corpus from a histogram of the p-values, separately for each encoding
+of short, medium and long strings.
 
 Offsets count code points from 0, the end is exclusive.  Null and empty texts hold no secrets.
 """
 
 from __future__ import annotations
 
+import math
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +43,11 @@ BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 # Standard deviations from uniform symbols at which a test of the battery rejects a string.
 BATTERY_LIMIT = 3.5
-# Share of written language's letters that are alike, against uniform letters: 0.065 = sum of squares.
-LETTER_REPEATS = 0.065
+# Percentages of the letters a to z in written English.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)
+# Small letters, capitals, digits and signs; written language changes between them at most every third character.
+CHARACTER_KINDS = r"[a-z]+|[A-Z]+|[0-9]+|[+/_=-]+"
+MOST_CHANGES = 1 / 3
 # Share of reported random strings that may be ordinary text.
 FALSE_DISCOVERIES = 0.01
 LENGTH_CLASSES = (32, 64)
@@ -70,22 +78,29 @@ def known_secrets(text: Column) -> Column:
     return F.array_sort(F.concat(spans_of(text, ASSIGN, 0, long_enough), spans_of(text, ACCESS, 1), spans_of(text, HEX, 2)))
 
 
-def normal_tail(z: Column) -> Column:
-    """P(Z > z) of a standard normal for z >= 0, by a rational approximation good to 1e-5."""
-    t = 1 / (1 + 0.33267 * z)
-    return F.exp(-z * z / 2) / 2.5066282746 * (0.4361836 * t - 0.1201676 * t * t + 0.937298 * t * t * t)
+def written_log(text: Column) -> Column:
+    """Log10 probability of a string as written language, at the rate of changes of kind that suits it best."""
+    logs = F.array(*[F.lit(math.log10(p)) for p in (1 / 4, *(x / sum(LETTERS) for x in LETTERS), *[1 / 10] * 10)])
+    symbols = F.filter(F.split(F.lower(text), ""), lambda c: c != "")
+    order = F.lit(string.ascii_lowercase + string.digits)
+    drawn = F.aggregate(symbols, F.lit(0.0), lambda a, c: a + F.element_at(logs, F.instr(order, c) + 1))
+    changes, places = F.regexp_count(text, F.lit(CHARACTER_KINDS)) - 1, F.char_length(text) - 1
+    rate = F.greatest(F.least(changes / places, F.lit(MOST_CHANGES)), F.lit(1e-9))
+    # The first kind is one of four, each change leads to one of three others.
+    return drawn - math.log10(4) + changes * F.log10(rate / 3) + (places - changes) * F.log10(1 - rate)
 
 
 def battery(word: Column) -> Column:
-    """``(length_class, step)`` of a string that passes as random, null for others.
+    """``(group, step)`` of a string: its encoding and length class, and its p-value.
 
-    ``step`` is the p-value against written language, in tenths of a decade.
+    ``step`` is the p-value against written language in tenths of a decade, -1 for strings that don't pass as random.
     """
     text = F.regexp_replace(word, "=+$", "")
     is_hex, is_32 = F.rlike(text, F.lit("^([0-9a-f]+|[0-9A-F]+)$")), F.rlike(text, F.lit("^[A-Z2-7]+$"))
     alphabet = F.when(is_hex, HEX_DIGITS).when(is_32, BASE32).otherwise(BASE64)
     plain = F.when(is_hex, F.lower(text)).otherwise(F.translate(text, "-_", "+/"))
-    given = F.struct(plain.alias("text"), alphabet.alias("alphabet"), F.char_length(plain).cast("double").alias("n"),
+    encoding = F.when(is_hex, 0).when(is_32, 1).otherwise(2)
+    given = F.struct(plain.alias("text"), alphabet.alias("alphabet"), encoding.alias("encoding"), written_log(text).alias("written"), F.char_length(plain).cast("double").alias("n"),
                      F.char_length(alphabet).cast("double").alias("size"))
 
     def tested(x: Column) -> Column:
@@ -95,7 +110,7 @@ def battery(word: Column) -> Column:
         squares = F.aggregate(F.split(x["alphabet"], ""), F.lit(0.0),
                               lambda a, c: a + F.pow(n - F.char_length(F.replace(x["text"], c, F.lit(""))), F.lit(2)))
         return F.struct(n.alias("n"), (size - 1).alias("free"), (size / n * squares - n).alias("chi"), values.alias("v"),
-                        (size * LETTER_REPEATS - 1).alias("excess"))
+                        x["encoding"].alias("encoding"), (-n * F.log10(size) - x["written"]).alias("decades"))
 
     def judged(x: Column) -> Column:
         n, free, v = x["n"], x["free"], x["v"]
@@ -105,11 +120,10 @@ def battery(word: Column) -> Column:
         runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         products = F.aggregate(next_to, F.lit(0.0), lambda a, p: a + p["a"] * p["b"])
         serial = F.try_divide(products, F.aggregate(v, F.lit(0.0), lambda a, y: a + y * y)) * F.sqrt(n)
-        written = (n * F.greatest(x["excess"], F.lit(0.5)) + free - x["chi"]) / F.sqrt(2 * free + 4 * n * F.greatest(x["excess"], F.lit(0.5)))
-        passes = (uniform < BATTERY_LIMIT) & (F.abs(runs) < BATTERY_LIMIT) & (F.abs(serial) < BATTERY_LIMIT) & (written > 0)
-        step = F.least(F.floor(-F.log10(normal_tail(F.least(written, F.lit(30.0)))) * STEPS_PER_DECADE), F.lit(300))
+        passes = (uniform < BATTERY_LIMIT) & (F.abs(runs) < BATTERY_LIMIT) & (F.abs(serial) < BATTERY_LIMIT) & (x["decades"] > 0)
+        step = F.when(passes, F.least(F.floor(x["decades"] * STEPS_PER_DECADE), F.lit(300))).otherwise(-1)
         length_class = sum(((n >= limit).cast("int") for limit in LENGTH_CLASSES), F.lit(0))
-        return F.when(passes, F.struct(length_class.alias("length_class"), step.cast("int").alias("step")))
+        return F.struct((3 * length_class + x["encoding"]).alias("group"), step.cast("int").alias("step"))
 
     # Each array step names its argument, so that nothing is computed twice.
     return F.transform(F.transform(F.array(given), tested), judged)[0]
@@ -124,19 +138,17 @@ def candidates(text: Column, known: Column) -> Column:
 
 
 def least_steps(tested: DataFrame) -> dict[int, int]:
-    """For each length class the smallest p-value step to report, by the step-up rule.
+    """For each group of strings the smallest p-value step to report, by the step-up rule.
 
-    A step is accepted if the strings expected there among ordinary text are few against those
-    found.  The histogram has at most 301 steps for each of three classes.
+    A step is accepted if the strings expected there among the group's ordinary text are few against
+    those found.  The histogram has at most 302 steps for each of nine groups.
     """
     rows = tested.select(F.explode("candidates").alias("c"))
-    steps = rows.groupBy(F.coalesce("c.verdict.length_class", F.lit(-1)).alias("length_class"), F.coalesce("c.verdict.step", F.lit(-1)).alias("step")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    down = Window.partitionBy("length_class").orderBy(F.desc("step"))
-    all_ = F.sum("n").over(Window.partitionBy())
-    accepted = steps.withColumn("found", F.sum("n").over(down)).withColumn("all", all_) \
+    steps = rows.groupBy("c.verdict.group", "c.verdict.step").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("group")
+    accepted = steps.withColumn("found", F.sum("n").over(group.orderBy(F.desc("step")))).withColumn("all", F.sum("n").over(group)) \
         .where((F.col("step") >= 0) & (F.col("all") * F.pow(F.lit(10.0), -F.col("step") / STEPS_PER_DECADE) <= FALSE_DISCOVERIES * F.col("found")))
-    return {r.length_class: r.least for r in accepted.groupBy("length_class").agg(F.min("step").alias("least")).collect()}
+    return {r.group: r.least for r in accepted.groupBy("group").agg(F.min("step").alias("least")).collect()}
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -148,7 +160,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     known = known_secrets(whole)
     least = least_steps(docs.select(candidates(whole, known).alias("candidates")))
     def reported(c: Column) -> Column:
-        hits = [(c["verdict"]["length_class"] == k) & (c["verdict"]["step"] >= v) for k, v in sorted(least.items())]
+        hits = [(c["verdict"]["group"] == k) & (c["verdict"]["step"] >= v) for k, v in sorted(least.items())]
         result = F.lit(False)
         for hit in hits:
             result = result | hit

@@ -121,6 +121,19 @@ def test_secrets_of_known_form_and_random_ones(spark):
     assert sum(got[i] == ("random:4:64", "see [SECRET] here") for i in range(5, 35)) >= 25
 
 
+def test_random_keys_in_small_alphabets_are_found_among_written_strings(spark):
+    # Keys and identifiers are made up: 40 keys of each kind, and nine times as many written strings.
+    draw = random.Random(8)
+    kinds = [("0123456789ABCDEF", 32), ("0123456789ABCDEF", 40), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 20)]
+    keys = ["".join(draw.choices(symbols, k=n)) for symbols, n in kinds for _ in range(40)]
+    joined = [draw.choice("-_/").join([*draw.choices(WORDS, k=5), str(draw.randrange(2030))]) for _ in range(720)]
+    capitals = ["".join(draw.choices(WORDS, k=5)).upper() + str(draw.randrange(2, 8)) for _ in range(360)]
+    found = secrets.find_secrets(documents(spark, [f"see {t} here" for t in keys + joined + capitals])).select("doc_id", F.size("secrets").alias("n"))
+    hits = {r.doc_id for r in found.collect() if r.n}
+    assert all(len(hits & set(range(i, i + 40))) >= 34 for i in (0, 40, 80))
+    assert len([i for i in hits if i >= 120]) <= 3
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(3, "http://a/x y", "<p>é</p>\r\n\r\nWARC/1.1\r\n"), (1, None, "<p>é</p>\r\n\r\nWARC/1.1\r\n"), (2, "u", None), (4, "u", "")],
                                   "page_id long, url string, html string")
