@@ -2,16 +2,16 @@
 
 Texts are sequences of subword ids, ended by an end token.  The model gives each token the
 probability of its class after the tokens before it, times its share of the class after the
-token just before.  A causal self-attention layer over the preceding tokens predicts the class;
+token just before.  A causal self-attention layer over the subword ids before it predicts the class;
 its scores are added to what the token just before tells by itself.
 
 Learning covers all training texts.  Classes gather tokens that occur in like company: each
 token's profile is summed over the texts that hold it, and profiles are clustered.  Neighbouring
 tokens are counted over the whole corpus, and all pairs count: the most frequent ones, a fixed
 number, are sent to all tasks, and rarer ones are joined to the scored texts.  The attention layer starts from a first fit on the driver; then every partition trains on all of its own
-windows, and the parameters are averaged by number of tokens.
+windows, and the parameters are averaged by number of tokens, those of a token by how often it occurs.
 
-Texts longer than a window are cut into overlapping windows.  Each token is scored once, in the
+Texts longer than a window are cut into windows that overlap by half.  Each token is scored once, in the
 window where it has the most tokens before it.  Null and empty texts are the end token alone.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clinlake.llm.tables import stored
 
-WINDOW, STRIDE, WIDTH, CLASSES, PROFILE = 24, 20, 8, 32, 16
+WINDOW, STRIDE, WIDTH, CLASSES, PROFILE = 24, 12, 8, 32, 16
 # The most frequent pairs of neighbours, a few megabytes on every worker; all others are joined.
 PAIRS = 500_000
 # Ids worked on at a time; bounds the memory of a worker.
@@ -58,23 +58,41 @@ def windows(ids: np.ndarray, lengths: np.ndarray, stride: int) -> tuple[np.ndarr
 
 
 class Attention:
-    """One masked self-attention layer with a softmax over classes, in single precision."""
+    """One masked self-attention layer with a softmax over classes, in single precision.
+
+    A token enters as the vector of its class plus its own, so that rare tokens start from their class.
+    """
 
     MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
-    def __init__(self, values: dict[str, np.ndarray] | None = None):
+    def __init__(self, tokens: int, values: dict[str, np.ndarray] | None = None):
         draw = np.random.default_rng(5)
         shapes = {"token": (CLASSES + 2, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
                   "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES + 1), "bias": (CLASSES + 1,)}
         self.values = values or {k: (draw.normal(size=s) * 0.2).astype(np.float32) for k, s in shapes.items()}
         if values is None:
             self.values["out"] *= 0
+            # Small but different, else tokens of one class could never part.
+            self.values["own"] = (draw.normal(size=(tokens, WIDTH)) * 0.05).astype(np.float32)
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.values.items()}
         self.steps = 0
 
-    def forward(self, before: np.ndarray, prior: np.ndarray) -> tuple:
+    def rows(self) -> np.ndarray:
+        """All parameters in rows of ``WIDTH`` values, the tokens' own vectors last."""
+        shared = np.concatenate([v.ravel() for k, v in self.values.items() if k != "own"])
+        return np.vstack([np.resize(shared, (-(-len(shared) // WIDTH), WIDTH)), self.values["own"]])
+
+    def with_rows(self, rows: np.ndarray) -> Attention:
+        """A layer of the same shape with the parameters in ``rows``."""
+        tokens = len(self.values["own"])
+        shared = {k: v for k, v in self.values.items() if k != "own"}
+        cuts = np.cumsum([v.size for v in shared.values()])
+        values = {k: part.reshape(v.shape).copy() for (k, v), part in zip(shared.items(), np.split(rows[:-tokens].ravel(), cuts)[:-1], strict=True)}
+        return Attention(tokens, values | {"own": rows[-tokens:].copy()})
+
+    def forward(self, before: np.ndarray, ids: np.ndarray, prior: np.ndarray) -> tuple:
         p = self.values
-        x = p["token"][before] + p["place"]
+        x = p["token"][before] + p["own"][ids] + p["place"]
         q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
         a = q @ k.transpose(0, 2, 1)
         a *= WIDTH ** -0.5
@@ -86,16 +104,16 @@ class Attention:
         logits -= logits.max(1, keepdims=True)
         return x, q, k, v, a, z, logits
 
-    def scores(self, before: np.ndarray, prior: np.ndarray, after: np.ndarray) -> np.ndarray:
+    def scores(self, before: np.ndarray, ids: np.ndarray, prior: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Natural log-probability of each class in ``after``."""
-        logits = self.forward(before, prior)[-1]
+        logits = self.forward(before, ids, prior)[-1]
         hit = logits[np.arange(len(logits)), after.ravel()]
         return (hit - np.log(np.exp(logits).sum(1))).reshape(after.shape)
 
-    def learn(self, before: np.ndarray, prior: np.ndarray, after: np.ndarray, scored: np.ndarray) -> None:
+    def learn(self, before: np.ndarray, ids: np.ndarray, prior: np.ndarray, after: np.ndarray, scored: np.ndarray) -> None:
         """One step of gradient descent with moments on a batch of windows."""
         p = self.values
-        x, q, k, v, a, z, logits = self.forward(before, prior)
+        x, q, k, v, a, z, logits = self.forward(before, ids, prior)
         g = np.exp(logits)
         g /= g.sum(1, keepdims=True)
         g[np.arange(len(g)), after.ravel()] -= 1
@@ -110,12 +128,17 @@ class Attention:
         slopes |= {name: flat(x).T @ flat(d) for name, d in (("query", dq), ("key", dk), ("value", dv))}
         chosen = (before.ravel()[:, None] == np.arange(CLASSES + 2)).astype(np.float32)
         slopes |= {"token": chosen.T @ flat(dx), "place": dx.sum(0)}
+        # Of the tokens' own vectors, only those in the batch move.
+        order = np.argsort(ids, axis=None, kind="stable")
+        held, starts = np.unique(ids.ravel()[order], return_index=True)
+        slopes["own"] = np.add.reduceat(flat(dx)[order], starts)
         self.steps += 1
         for name, slope in slopes.items():
+            at = held if name == "own" else slice(None)
             mean, square = self.moments[name]
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            p[name] -= RATE * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)
+            mean[at] += 0.1 * (slope - mean[at])
+            square[at] += 0.01 * (slope * slope - square[at])
+            p[name][at] -= RATE * (mean[at] / (1 - 0.9 ** self.steps)) / (np.sqrt(square[at] / (1 - 0.99 ** self.steps)) + 1e-8)
 
 
 @dataclass
@@ -149,11 +172,11 @@ class LanguageModel:
         places, scored, text = windows(ids, lengths, stride)
         for i in range(0, len(places), BATCH_WINDOWS):
             part = places[i:i + BATCH_WINDOWS]
-            yield before[part], self.prior[known[part].ravel()], own[part], scored[i:i + BATCH_WINDOWS], text[i:i + BATCH_WINDOWS]
+            yield before[part], known[part], self.prior[known[part].ravel()], own[part], scored[i:i + BATCH_WINDOWS], text[i:i + BATCH_WINDOWS]
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
-        for before, prior, after, scored, _ in self._batches(ids, lengths, WINDOW):
-            self.layer.learn(before, prior, after, scored)
+        for before, known, prior, after, scored, _ in self._batches(ids, lengths, WINDOW):
+            self.layer.learn(before, known, prior, after, scored)
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
         """Log10 probability of each text, given as its ids with the end token last, and its rarer pairs.
@@ -165,8 +188,8 @@ class LanguageModel:
         total = np.add.reduceat(shares, starts).astype(float)
         ends = np.cumsum(np.add.reduceat((pairs >= 0).astype(np.int64), starts))
         rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(pairs[pairs >= 0], pa.int64()))
-        for before, prior, after, scored, text in self._batches(ids, lengths, STRIDE):
-            total += np.bincount(text, (self.layer.scores(before, prior, after) * scored).sum(1), len(lengths))
+        for before, known, prior, after, scored, text in self._batches(ids, lengths, STRIDE):
+            total += np.bincount(text, (self.layer.scores(before, known, prior, after) * scored).sum(1), len(lengths))
         return total / np.log(10), rare
 
 
@@ -261,15 +284,19 @@ def pair_gains(batches: Iterator[pa.RecordBatch], classes: np.ndarray, shares: n
 
 
 def trained(batches: Iterator[pa.RecordBatch], model, end: int) -> Iterator[pa.RecordBatch]:
-    """The layer after learning from all texts of a partition, each value with the partition's token count."""
-    start, tokens = model.value, 0
-    own = replace(start, layer=Attention({k: v.copy() for k, v in start.layer.values.items()}))
+    """The layer's rows after learning from all texts of a partition, each times its weight.
+
+    The weight is the partition's token count, for a token's own vector that token's.
+    """
+    start, counts = model.value, np.zeros(end + 1)
+    own = replace(start, layer=start.layer.with_rows(start.layer.rows()))
     for ids, lengths in (part for batch in batches for part in slices(batch.column(0), end)):
         own.learn(ids, lengths)
-        tokens += len(ids)
-    flat = np.concatenate([v.ravel() for v in own.layer.values.values()]).astype(float)
-    if tokens:
-        yield pa.RecordBatch.from_pydict({"at": np.arange(len(flat)), "value": flat * tokens, "tokens": np.full(len(flat), float(tokens))})
+        counts += np.bincount(ids, minlength=end + 1)
+    rows = own.layer.rows()
+    weights = np.append(np.full(len(rows) - end - 1, counts.sum()), counts)
+    at = np.flatnonzero(weights)
+    yield pa.RecordBatch.from_pydict({"at": at, "weight": weights[at], **{f"v{i}": rows[at, i] * weights[at] for i in range(WIDTH)}})
 
 
 def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> tuple[LanguageModel, DataFrame]:
@@ -297,7 +324,7 @@ def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> tuple[
     gains = pairs.mapInArrow(partial(pair_gains, classes=classes, shares=shares, spare=sent), "pair long, n long, gain double")
     frequent = gains.orderBy(F.desc("n"), "pair").limit(PAIRS).toPandas().sort_values("pair")
     keys, added = (frequent.pair.to_numpy(np.int64), frequent.gain.to_numpy(np.float32)) if len(frequent) else (np.array([-1]), np.zeros(1, np.float32))
-    model = LanguageModel(classes, shares.astype(np.float32), prior, np.log(spare / (seen + 0.01)).astype(np.float32), keys, added, Attention())
+    model = LanguageModel(classes, shares.astype(np.float32), prior, np.log(spare / (seen + 0.01)).astype(np.float32), keys, added, Attention(end + 1))
 
     first = rows.limit(START_TEXTS).toArrow().column(0).combine_chunks()
     if not len(first):
@@ -306,11 +333,12 @@ def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> tuple[
     for _ in range(START_PASSES):
         model.learn(first_ids, lengths)
     start = texts.sparkSession.sparkContext.broadcast(model)
-    total = rows.mapInArrow(partial(trained, model=start, end=end), "at long, value double, tokens double") \
-        .groupBy("at").agg((F.sum("value") / F.sum("tokens")).alias("value")).toPandas().sort_values("at")
-    cuts = np.cumsum([v.size for v in model.layer.values.values()])[:-1]
-    learnt = np.split(total.value.to_numpy(np.float32), cuts)
-    model.layer = Attention({k: part.reshape(v.shape) for (k, v), part in zip(model.layer.values.items(), learnt, strict=True)})
+    values = [f"v{i}" for i in range(WIDTH)]
+    total = rows.mapInArrow(partial(trained, model=start, end=end), ", ".join(["at long", "weight double", *(f"{v} double" for v in values)])) \
+        .groupBy("at").agg(*[(F.sum(v) / F.sum("weight")).alias(v) for v in values]).toPandas()
+    learnt = model.layer.rows()
+    learnt[total["at"]] = total[values].to_numpy(np.float32)
+    model.layer = model.layer.with_rows(learnt)
     return model, gains
 
 

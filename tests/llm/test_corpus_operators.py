@@ -209,3 +209,23 @@ def test_language_model_scores_by_all_pairs(spark, sf_dir, monkeypatch):
     expected = scores()
     monkeypatch.setattr(language_model, "PAIRS", 1000)
     assert scores() == pytest.approx(expected, abs=0.01)
+
+
+def test_attention_tells_tokens_of_one_class_apart():
+    # Tokens 0 and 1 are of one class; what follows token 2 depends on which of them came first.
+    classes, cells = np.array([0, 0, 1, 2, 3, language_model.CLASSES]), (6, language_model.CLASSES + 1)
+    model = language_model.LanguageModel(classes, np.zeros(6), np.zeros(cells, np.float32), np.zeros(cells), np.array([-1]), np.zeros(1), language_model.Attention(6))
+    for _ in range(900):
+        model.learn(np.array([0, 2, 3, 5, 1, 2, 4, 5] * 20), np.full(40, 4))
+    scores, _ = model.score(np.array([0, 2, 3, 5, 0, 2, 4, 5, 1, 2, 4, 5, 1, 2, 3, 5]), np.full(4, 4))
+    assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
+
+
+def test_every_token_is_scored_once_behind_half_a_window():
+    lengths = np.array([1, 24, 25, 100])
+    places, scored, _ = language_model.windows(np.arange(150), lengths, language_model.STRIDE)
+    assert sorted(places[scored]) == list(range(150))
+    starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    for window, chosen in zip(places, scored, strict=True):
+        for at in np.flatnonzero(chosen):
+            assert at >= min(language_model.WINDOW // 2, window[at] - starts[window[at]])
