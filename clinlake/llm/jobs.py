@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, fingerprints, language_model, mixing, near_text, near_vectors, quality, secrets, token_counts, warc, word_frequencies
+from clinlake.llm import bpe, fingerprints, language_model, mixing, near_text, near_vectors, phrases, quality, repeated_passages, secrets, token_counts, warc, whitening, word_frequencies
 from clinlake.llm.tables import checkpoint_folder, read_corpus, stored, whole_text
 
 
@@ -138,3 +138,19 @@ def score_texts(spark: SparkSession, folder: str, tokenizer: str | None = None)
     scored = ids.select("doc_id", "held_out").join(language_model.score(ids, "doc_id", "ids", model, pairs), "doc_id")
     return scored.join(word_frequencies.word_scores(docs, docs.where(~F.col("held_out"))), "doc_id").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest set phrases of each language, with their counts."""
+    return phrases.collocations(read_corpus(spark, folder))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first whitened principal components."""
+    return whitening.whitened(read_corpus(spark, folder, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of earlier ones, and a digest of the rest."""
+    kept = repeated_passages.without_repeats(read_corpus(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
