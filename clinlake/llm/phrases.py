@@ -32,7 +32,7 @@ from clinlake.llm.word_arrays import Words, mixed, slices, words_of
 CUTS = b".,;:!?\n\x0b\x0c\r"
 BITS = 1 << 26
 # Entries that a task holds before it hands them on.
-HELD = 3_000_000
+HELD = 1_000_000
 # A prefix with more than this share of all words has its stripe cut in so many parts.
 HOT_SHARE, HOT_PARTS = 1000, 64
 
@@ -153,7 +153,7 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
 def frequent_phrases(docs: DataFrame, text: str, lang: str, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """All phrases up to ``longest`` words that occur ``least`` times, and the number of words of each language."""
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    words = stored(texts.mapInArrow(count_words, "id long, lang string, word string, n long").groupBy("id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("n").alias("n")))
+    words = stored(texts.mapInArrow(count_words, "id long, lang string, word string, n long").groupBy("id", "lang", "word").agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     words = words.where(F.col("n") >= least)
     found = [words.select(F.col("id").alias("key"), F.array("id").alias("words"), F.col("word").alias("phrase"), "lang", "n")]
