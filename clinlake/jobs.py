@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.config import LOOKBACK_DAYS, as_date
-from clinlake.operators import entity_model, quality, synthetic, upsert
-from clinlake.plans import audit, checks, privacy, reports, retrieval, serving
+from clinlake.operators import entity_tagger, quality, synthetic, upsert
+from clinlake.plans import audit, checks, lab_review, privacy, refresh, reports, retrieval, serving
 from clinlake.plans import silver as S
 from clinlake.plans.backfill import overdue_trend_backfill as _overdue_backfill
 from clinlake.plans.pipeline import LAYER_OF, Pipeline
@@ -59,8 +59,9 @@ def silver_subscriptions(spark, sf_dir, as_of=None, loaded_at=None) -> DataFrame
     return _p(spark, sf_dir, as_of, loaded_at).silver_subscriptions()
 
 
-def silver_lab_results(spark, sf_dir, loaded_at=None) -> DataFrame:
-    return _p(spark, sf_dir, None, loaded_at).silver_lab_results()
+def silver_lab_results(spark, sf_dir, loaded_at=None, ranges=S.LAB_RANGES) -> DataFrame:
+    """Cleaned lab results; ``ranges`` maps a test to its reference range and target (four bounds, None for none)."""
+    return S.silver_lab_results(_p(spark, sf_dir, None, loaded_at).bronze_lab_results(), loaded_at, ranges)
 
 
 def silver_clinical_visits(spark, sf_dir, loaded_at=None) -> DataFrame:
@@ -327,6 +328,28 @@ def merge_visit_deliveries(spark, sf_dir, root=None) -> DataFrame:
                              root=root)
 
 
+def lab_result_versions(spark, sf_dir, root=None) -> DataFrame:
+    """Write and return the history table of every value that each lab result has had."""
+    return write_table(lab_review.lab_result_versions(read_table(spark, sf_dir, "lab_results")), "history", "lab_result_versions", root)
+
+
+def titration_worklist(spark, sf_dir, as_of=None, targets=lab_review.TARGETS) -> DataFrame:
+    """Patients whose latest hormone result misses the target of their own therapy."""
+    latest = upsert.latest_versions(read_table(spark, sf_dir, "lab_results"), "lab_id", "received_at")
+    return lab_review.titration_worklist(S.silver_lab_results(latest), _p(spark, sf_dir, as_of).silver_patients(), as_of, targets)
+
+
+def visits_under_policy(spark, sf_dir) -> DataFrame:
+    """Visits and no-shows by quarter, state and the policy in force on the day of the visit."""
+    visits = upsert.latest_versions(read_table(spark, sf_dir, "clinical_visits"), "visit_id", "received_at")
+    return reports.visits_under_policy(visits, current_policy_lookup(spark, sf_dir), _p(spark, sf_dir).dim_state_policy())
+
+
+def refresh_patient_context(spark, sf_dir, as_of=None, since="2024-12-01", until="2025-01-01", loaded_at=None, root=None) -> DataFrame:
+    """Carry the stored mart on by the deliveries received from ``since`` to ``until``; return the new paragraphs."""
+    return refresh.refresh_patient_context(spark, sf_dir, as_date(as_of), since, until, loaded_at, root)
+
+
 # -- text, redaction and retrieval -------------------------------------------------------
 
 def detect_pii(spark, sf_dir, profile: str = "module", word_lists=None) -> DataFrame:
@@ -334,9 +357,9 @@ def detect_pii(spark, sf_dir, profile: str = "module", word_lists=None) -> DataF
 
 
 def detect_pii_model(spark, sf_dir) -> DataFrame:
-    """Person, place and date spans from a token classifier trained on the questions themselves."""
-    return entity_model.detect_entities(read_table(spark, sf_dir, "patient_questions"),
-                                        read_table(spark, sf_dir, "guideline_pages"))
+    """Person, place, group and date spans of every question, by a model learnt from the marked questions."""
+    return entity_tagger.detect_entities(read_table(spark, sf_dir, "patient_questions"), read_table(spark, sf_dir, "annotated_questions"),
+                                         read_table(spark, sf_dir, "guideline_pages"))
 
 
 def drop_allowed_spans(spark, sf_dir, profile: str = "module", word_lists=None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.functions import latest_by
-from clinlake.sources.io import table_path
+from clinlake.sources.io import is_missing_path, table_path
 
 DEFAULT_BUCKETS = 64
 
@@ -44,7 +44,9 @@ def _read_stored(spark, path: str) -> DataFrame | None:
         stored = spark.read.parquet(path)
         stored.limit(1).collect()
         return stored
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 

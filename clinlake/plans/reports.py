@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.config import LOOKBACK_DAYS, as_date
+from clinlake.functions import tokenize
 from clinlake.plans.gold import tenure_cohort
 from clinlake.plans.mart import LATEST_ORDER
 
@@ -271,3 +272,28 @@ def retention_curve(dim: DataFrame) -> DataFrame:
         ).cast("long").alias("retained"),
         F.sum("subscriptions").over(cohort).cast("long").alias("cohort_size"),
     ).withColumn("retention", F.col("retained") / F.col("cohort_size"))
+
+
+def visits_under_policy(visits: DataFrame, patient_states: DataFrame, dim_policy: DataFrame) -> DataFrame:
+    """Visits and no-shows by quarter, state, and the state policy in force on the day of the visit.
+
+    ``visits`` holds each visit once, ``patient_states`` one ``(patient_token, state)`` per patient.  A
+    state's periods are gathered into one row, so a visit meets them in a single join and counts once
+    under each distinct status in force, however many periods overlap; under NULL when there is none.
+    """
+    periods = dim_policy.where(F.col("state").isNotNull()).groupBy("state").agg(
+        F.collect_list(F.struct("valid_from", "valid_to", "policy_status")).alias("periods"))
+    placed = (
+        visits.where(F.col("patient_id").isNotNull()).select("patient_id", "date", "status", tokenize("patient_id").alias("patient_token"))
+        .join(patient_states.select("patient_token", "state"), "patient_token", "left").join(periods, "state", "left")
+    )
+    in_force = F.filter("periods", lambda p: (p["valid_from"] <= F.col("date")) & (F.col("date") < p["valid_to"]))
+    status = F.explode_outer(F.array_distinct(F.transform(in_force, lambda p: p["policy_status"])))
+    counted = placed.select("patient_id", "date", "state", "status", status.alias("policy_status"))
+    return counted.groupBy(F.trunc("date", "quarter").alias("quarter_start"), "state", "policy_status").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(F.col("status") == "Completed").alias("completed"),
+        F.count_if(F.col("status") == "No-Show").alias("no_shows"),
+        F.count_if(F.col("status") == "Canceled").alias("canceled"),
+        F.count_distinct("patient_id").alias("patients"),
+    ).withColumn("no_show_rate", F.col("no_shows") / F.col("visits"))

@@ -39,10 +39,10 @@ def hrt_category(regimen: Column) -> Column:
     return expr
 
 
-def lab_range(test_name: Column, index: int) -> Column:
+def lab_range(test_name: Column, index: int, ranges: dict[str, tuple] = LAB_RANGES) -> Column:
     """One of the four range columns, looked up by exact test name (NULL if unknown)."""
     expr = F.lit(None).cast("double")
-    for test, bounds in reversed(list(LAB_RANGES.items())):
+    for test, bounds in reversed(list(ranges.items())):
         value = bounds[index]
         expr = F.when(test_name == F.lit(test), F.lit(value).cast("double")).otherwise(expr)
     return expr
@@ -97,7 +97,8 @@ def usable_lab_value(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (value >= 0)
 
 
-def silver_lab_results(bronze: DataFrame, loaded_at=None) -> DataFrame:
+def silver_lab_results(bronze: DataFrame, loaded_at=None, ranges: dict[str, tuple] = LAB_RANGES) -> DataFrame:
+    """Cleaned results with the reference range and target of their test, as ``ranges`` gives them."""
     keep = F.col("lab_id").isNotNull() & F.col("patient_id").isNotNull() & usable_lab_value(F.col("result_value"))
     test = F.col("test_name")
     return bronze.where(keep).select(
@@ -108,7 +109,7 @@ def silver_lab_results(bronze: DataFrame, loaded_at=None) -> DataFrame:
         F.col("result_value").cast("double").alias("result_value"),
         "unit",
         "flag",
-        *[lab_range(test, i).alias(name) for i, name in enumerate(RANGE_COLUMNS)],
+        *[lab_range(test, i, ranges).alias(name) for i, name in enumerate(RANGE_COLUMNS)],
         _loaded(loaded_at),
     )
 

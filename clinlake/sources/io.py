@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +112,21 @@ def read_written(spark: SparkSession, layer: str, name: str, root: str | None =
     return spark.read.parquet(f"{path}/{version}")
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def stored_or_none(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame | None:
+    """The current version of a stored table, or None before its first write."""
+    try:
+        return read_written(spark, layer, name, root)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a reporting view of the session."""
     df.createOrReplaceTempView(name)

@@ -85,6 +85,16 @@ QUESTION_EMBEDDINGS = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
 
+ANNOTATED_QUESTIONS = T.StructType([
+    T.StructField("annotation_id", T.LongType()),
+    T.StructField("question", T.StringType()),
+    T.StructField("spans", T.ArrayType(T.StructType([
+        T.StructField("start", T.IntegerType()),
+        T.StructField("end", T.IntegerType()),
+        T.StructField("entity", T.StringType()),
+    ]))),
+])
+
 # Table name -> declared schema.
 SOURCES: dict[str, T.StructType] = {
     "patients": PATIENTS,
@@ -96,6 +106,7 @@ SOURCES: dict[str, T.StructType] = {
     "guideline_chunks": GUIDELINE_CHUNKS,
     "patient_questions": PATIENT_QUESTIONS,
     "question_embeddings": QUESTION_EMBEDDINGS,
+    "annotated_questions": ANNOTATED_QUESTIONS,
 }
 
 # The four sources of the daily load, in load order.
