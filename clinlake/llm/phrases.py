@@ -32,7 +32,8 @@ from clinlake.llm.word_arrays import Words, mixed, slices, words_of
 CUTS = b".,;:!?\n\x0b\x0c\r"
 BITS = 1 << 26
 # Entries that a task holds before it hands them on.
-HELD = 1_000_000
+HELD = 500_000
+SLICE_BYTES = 1 << 20
 # A prefix with more than this share of all words has its stripe cut in so many parts.
 HOT_SHARE, HOT_PARTS = 1000, 64
 
@@ -72,7 +73,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return table.group_by(["id"]).aggregate([("lang", "min"), ("word", "min"), ("n", "sum")]).rename_columns(["id", "lang", "word", "n"])
 
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, SLICE_BYTES):
             words, ids, _ = language_words(part)
             found, place, counts = np.unique(ids, return_index=True, return_counts=True)
             data = words.data.tobytes()
@@ -118,7 +119,7 @@ def stripes(length: int, frequent: np.ndarray, hot: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE_BYTES):
                 _, ids, together = language_words(part)
                 keys, sound = ids, np.ones(len(ids), bool)
                 for i in range(1, length - 1):

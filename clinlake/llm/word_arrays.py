@@ -17,7 +17,6 @@ import xxhash
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Bytes hashed at once; a longer word is hashed by itself.
 SEGMENT = 1 << 20
-SLICE_BYTES = 4 << 20
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -91,12 +90,12 @@ def words_of(texts: pa.Array, between: bytes = WHITE_SPACE, lower: bool = False)
     return Words(data, _hashes(data, start, end), start, end, np.searchsorted(start, bounds))
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """A batch in runs of rows whose texts take about ``SLICE_BYTES``; a longer text is alone."""
+def slices(batch: pa.RecordBatch, most: int, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows whose texts take up to ``most`` bytes; a longer text is alone."""
     sizes = pc.binary_length(batch.column(text).cast(pa.large_binary())).fill_null(0).to_pylist()
     total, begin = 0, 0
     for row, size in enumerate(sizes):
-        if total and total + size > SLICE_BYTES:
+        if total and total + size > most:
             yield batch.slice(begin, row - begin)
             total, begin = 0, row
         total += size
