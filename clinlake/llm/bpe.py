@@ -27,9 +27,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Characters of text that are split, merged and assembled at a time.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 # Different words whose ids a worker remembers before it starts afresh; bounds its memory only.
-STORED_WORDS = 1_000_000
+STORED_WORDS = 300_000
 NO_MERGE = np.iinfo(np.int64).max
 # The split of byte-level tokenizer files that name no pattern of their own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

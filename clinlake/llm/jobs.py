@@ -70,7 +70,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by known form, and all spans as text."""
     found = secrets.find_secrets(read_corpus(spark, folder).select("doc_id", "text"))
     known = F.filter("secrets", lambda s: s["kind"] < 3)
-    counts = [F.size(F.array_remove(F.transform("secrets", lambda s: s["kind"] == F.lit(kind)), False)).cast("long").alias(f"n_{secrets.KINDS[kind]}") for kind in range(3)]
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{secrets.KINDS[kind]}") for kind in range(3)]
     return found.select("doc_id", *counts, F.sha2(secrets.written_spans(known), 256).alias("base_sha256"),
                         secrets.written_spans(F.col("secrets")).alias("spans"))
 
