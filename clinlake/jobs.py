@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from clinlake.config import LOOKBACK_DAYS, as_date
 from clinlake.operators import entity_tagger, quality, synthetic, upsert
-from clinlake.plans import audit, checks, lab_review, privacy, refresh, reports, retrieval, serving
+from clinlake.operators.write_checks import WriteChecks
+from clinlake.plans import audit, checks, gold, lab_review, privacy, refresh, reports, retrieval, serving
 from clinlake.plans import silver as S
 from clinlake.plans.backfill import overdue_trend_backfill as _overdue_backfill
 from clinlake.plans.pipeline import LAYER_OF, Pipeline
-from clinlake.sources.io import publish_view, read_table, source_path, warehouse_root, write_table
+from clinlake.sources.io import publish_table, publish_view, read_table, source_path, warehouse_root, write_table
 from clinlake.sources.schemas import RAW_EVENT_TABLES
 from clinlake.streaming import deliveries
 
@@ -113,6 +114,16 @@ def load_raw_sources(spark, sf_dir, root=None) -> DataFrame:
     return out.withColumn("status", status)
 
 
+def _write_layers(spark, sf_dir, as_of, loaded_at, root) -> tuple[dict[str, DataFrame], Pipeline, dict[str, DataFrame]]:
+    """Write the raw tables, then every layer from them, counting check failures on the way."""
+    names = (*RAW_EVENT_TABLES, "state_policy")
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        stored = pool.map(lambda n: write_table(read_table(spark, sf_dir, n), "raw", n, root), names)
+        raw = dict(zip(names, stored))
+    p = Pipeline(spark, sf_dir, as_of, loaded_at, root=warehouse_root(spark, root), sources=raw, checks=WriteChecks(checks.ALL_RULES))
+    return raw, p, p.build_all()
+
+
 def daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFrame:
     """Full rebuild: raw load, every layer written whole, report views, then the checks.
 
@@ -121,16 +132,11 @@ def daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFra
     row_count)`` for each written table; the check results are registered as
     the view ``quality_report``.
     """
-    names = (*RAW_EVENT_TABLES, "state_policy")
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        stored = pool.map(lambda n: write_table(read_table(spark, sf_dir, n), "raw", n, root), names)
-        raw = dict(zip(names, stored))
-    p = Pipeline(spark, sf_dir, as_of, loaded_at, root=warehouse_root(spark, root), sources=raw)
-    tables = p.build_all()
+    raw, p, tables = _write_layers(spark, sf_dir, as_of, loaded_at, root)
     publish_view(reports.clinical_dashboard(p.dim_patient(), p.fact_lab_results(), p.as_of), "clinical_dashboard")
     publish_view(reports.lab_trends(p.fact_lab_results()), "lab_trends")
     publish_view(reports.subscription_health(p.dim_patient()), "subscription_health")
-    publish_view(write_table(checks.quality_report(p), "checks", "quality_report", root), "quality_report")
+    publish_view(write_table(checks.stored_report(p), "checks", "quality_report", root), "quality_report")
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
@@ -145,6 +151,24 @@ def daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFra
     return out
 
 
+def publish_reports(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFrame:
+    """Store the three business reports as tables of the catalogue; return how many rows each holds.
+
+    Any later session on the same catalogue reads them by name.  Each report has its own files, so
+    one can be shared without the others.
+    """
+    p = _p(spark, sf_dir, as_of, loaded_at)
+    parts = [
+        publish_table(report, name, root).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+        for name, report in (
+            ("clinical_dashboard", reports.clinical_dashboard(p.dim_patient(), p.fact_lab_results(), p.as_of)),
+            ("lab_trends", reports.lab_trends(p.fact_lab_results())),
+            ("subscription_health", reports.subscription_health(p.dim_patient())),
+        )
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def rerun_daily_build(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFrame:
     """Run the daily build again: every table is overwritten, so a restart equals a clean run."""
     return daily_build(spark, sf_dir, as_of, loaded_at, root)
@@ -162,15 +186,14 @@ def quality_checks_gold(spark, sf_dir, as_of=None, loaded_at=None) -> DataFrame:
     return checks.quality_checks(_p(spark, sf_dir, as_of, loaded_at), checks.GOLD_RULES)
 
 
-def quality_report(spark, sf_dir, as_of=None, loaded_at=None) -> DataFrame:
-    return checks.quality_report(_p(spark, sf_dir, as_of, loaded_at))
+def quality_report(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFrame:
+    """Write every layer and report all declared checks over the stored tables."""
+    return checks.stored_report(_write_layers(spark, sf_dir, as_of, loaded_at, root)[1])
 
 
 def quality_gate(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> DataFrame:
-    """Build and write every layer, then report the failing checks over the stored tables."""
-    p = Pipeline(spark, sf_dir, as_of, loaded_at, root=warehouse_root(spark, root))
-    p.build_all()
-    return checks.quality_report(p).where(F.col("failures") > 0)
+    """Write every layer, then report the failing checks over the stored tables."""
+    return quality_report(spark, sf_dir, as_of, loaded_at, root).where(F.col("failures") > 0)
 
 
 def check_not_null(spark, sf_dir, table: str = "lab_results", column: str = "result_value") -> DataFrame:
@@ -296,7 +319,11 @@ def patient_summary(spark, sf_dir, as_of=None, loaded_at=None) -> DataFrame:
 
 
 def lab_history(spark, sf_dir, n: int = 20) -> DataFrame:
-    return serving.lab_history(read_table(spark, sf_dir, "patient_questions"), _p(spark, sf_dir).fact_lab_results(), n)
+    """Newest ``n`` results of each requested patient."""
+    p, questions = _p(spark, sf_dir), read_table(spark, sf_dir, "patient_questions")
+    asked = p.dim_patient().join(serving.requested_tokens(questions), on="patient_token", how="left_semi")
+    newest = serving.newest_results(p.silver_lab_results(), asked, n)
+    return serving.lab_history(questions, gold.fact_lab_results(newest, asked), n)
 
 
 def latest_lab_panel(spark, sf_dir, n: int = 20) -> DataFrame:

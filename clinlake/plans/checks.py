@@ -71,6 +71,6 @@ def quality_checks(p: Pipeline, rules: list[Rule]) -> DataFrame:
     return run_checks(_tables(p, rules), rules)
 
 
-def quality_report(p: Pipeline) -> DataFrame:
-    """Every declared check of every layer, zeros included."""
-    return quality_checks(p, ALL_RULES)
+def stored_report(p: Pipeline) -> DataFrame:
+    """Every declared check over the tables that a pipeline with ``checks`` has written, zeros included."""
+    return p.checks.report(p.spark, _tables(p, p.checks.rules))

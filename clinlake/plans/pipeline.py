@@ -5,7 +5,7 @@ of a folder with one set of run parameters.  Each table is built once per
 pipeline object and reused by everything downstream.  With ``root`` set,
 every table is written to its layer under that warehouse root and read
 back, so downstream steps start from stored data rather than re-running
-the upstream plan.
+the upstream plan; ``checks`` then counts its failures during the writes.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.config import as_date, as_timestamp
+from clinlake.operators.write_checks import WriteChecks
 from clinlake.plans import bronze as B
 from clinlake.plans import gold as G
 from clinlake.plans import mart as M
@@ -44,12 +45,14 @@ class Pipeline:
         loaded_at=None,
         root: str | None = None,
         sources: dict[str, DataFrame] | None = None,
+        checks: WriteChecks | None = None,
     ):
         self.spark = spark
         self.sf_dir = sf_dir
         self.as_of = as_date(as_of)
         self.loaded_at = as_timestamp(loaded_at)
         self.root = root
+        self.checks = checks
         self._sources = dict(sources or {})
         self._tables: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
@@ -66,7 +69,7 @@ class Pipeline:
                 return self._tables[name]
         df = build()
         if self.root is not None:
-            df = write_table(df, LAYER_OF[name], name, self.root)
+            df = write_table(self.checks.watched(df, name) if self.checks else df, LAYER_OF[name], name, self.root)
         with self._lock:
             return self._tables.setdefault(name, df)
 

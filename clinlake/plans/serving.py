@@ -114,6 +114,24 @@ def patient_summary(questions: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
+# A patient's results are dealt over so many tasks, as one account holds a large share of all.
+PARTS = 16
+
+
+def newest_results(silver_labs: DataFrame, patients: DataFrame, n: int) -> DataFrame:
+    """Cleaned results of ``patients``, at least the newest ``n`` of each and at most ``n`` a part.
+
+    Patients and results meet by patient and part, and each part is cut to ``n`` where they met, so no
+    task holds more than a sixteenth of an account, and what goes on is small.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    asked = patients.select("patient_id_raw").distinct().select("patient_id_raw", parts)
+    dealt = silver_labs.withColumn("part", F.pmod(F.hash("lab_id"), F.lit(PARTS))).join(asked, ["patient_id_raw", "part"], "left_semi")
+    newest = Window.partitionBy("patient_id_raw", "part").orderBy(
+        F.col("lab_date").desc(), F.col("test_name").asc(), F.col("lab_id").desc(), F.col("result_value").desc())
+    return dealt.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= n).drop("_place", "part")
+
+
 def lab_history(questions: DataFrame, fact_labs: DataFrame, n: int = 20) -> DataFrame:
     """Newest ``n`` results per requested token: date desc, test asc, lab id desc, value desc.
 

@@ -105,11 +105,15 @@ def write_table(df: DataFrame, layer: str, name: str, root: str | None = None) -
     return spark.read.parquet(f"{path}/{version}")
 
 
+def current_path(spark: SparkSession, layer: str, name: str, root: str | None = None) -> str:
+    """Where the current version of a stored table lies."""
+    path = table_path(spark, layer, name, root)
+    return f"{path}/{spark.read.parquet(f'{path}__versions').agg(F.max('version')).first()[0]}"
+
+
 def read_written(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame:
     """The current version of a stored table."""
-    path = table_path(spark, layer, name, root)
-    version = spark.read.parquet(f"{path}__versions").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path}/{version}")
+    return spark.read.parquet(current_path(spark, layer, name, root))
 
 
 def is_missing_path(error: AnalysisException) -> bool:
@@ -133,6 +137,19 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def publish_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Make ``df`` the lasting table ``name`` of the catalogue's current database; return the stored table.
+
+    The rows are written first, and the name then moves to them, so readers see the old table or the new.
+    """
+    spark = df.sparkSession
+    write_table(df, "reports", name, root)
+    table = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=current_path(spark, "reports", name, root), source="parquet")
+    return spark.table(table)
+
+
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
     """Read the hand-kept policy seed from CSV with a header, typed by the declared schema."""
     return spark.read.schema(SOURCES["state_policy"]).option("header", True).csv(path)
