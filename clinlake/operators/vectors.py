@@ -7,11 +7,11 @@ emits only the ``k`` best rows per query, and a final per-query top-``k``
 merges the blocks.  No (query, row) pair is ever materialised as a Spark
 row, no side is broadcast, and no task holds more than one block of each.
 
-Approximate search uses an inverted-file layout: collection vectors are
-assigned to the nearest of a bounded set of centroids (k-means centres
-fitted with MLlib on a bounded sample), each query probes its ``nprobe`` nearest cells,
-and the same blocked kernel runs per cell, so a query only meets the rows
-of the cells it probes.  Hot cells are split into several blocks.  Queries
+Approximate search uses an inverted-file layout: the collection is stored by
+cell, the nearest of a bounded set of centroids (k-means centres fitted with
+MLlib on a bounded sample).  Each query probes its nearest cells, as many as a
+sample of queries needs to find its true neighbours, and the same blocked
+kernel runs per cell, so a query only meets the rows of the cells it probes.  Hot cells are split into several blocks.  Queries
 left with fewer than ``k`` candidates fall back to exact search, so counts
 never fall short while comparable rows exist.
 
@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.sources.io import write_table
+
 BLOCK_ROWS = 2048
 HITS_SCHEMA = "qid long, rid long, distance double"
 
@@ -197,6 +199,49 @@ def train_centroids(rows: DataFrame, n_lists: int, seed: int = 7) -> dict[int, n
     return centroids
 
 
+# Share of true neighbours that the probed cells shall hold, and the queries on which it is measured.
+RECALL = 0.97
+TUNING_QUERIES = 256
+
+
+class VectorIndex:
+    """A stored collection in which similar vectors lie together, one folder for each cell.
+
+    Cells are the k-means centres of the vectors of one length, about the square root of their number
+    and at most ``max_lists``, so what tasks know of them has a fixed size.
+    """
+
+    def __init__(self, rows: DataFrame, name: str, root: str | None = None, row_id: str = "chunk_id",
+                 vector: str = "embedding", lists: int | None = None, max_lists: int = 4096):
+        prepared = _prepare(rows, row_id, vector, "rid")
+        n_lists = lists or max(1, min(max_lists, math.isqrt(prepared.count())))
+        self.centroids = prepared.sparkSession.sparkContext.broadcast(train_centroids(prepared, n_lists))
+        placed = prepared.withColumn("cell", self.cells(1)(F.col("vec"), F.col("dim"))[0])
+        self.rows = write_table(placed.repartition("dim", "cell"), "index", name, root, folders=("dim", "cell"))
+
+    def cells(self, n_probe: int):
+        """A function of a vector and its length: the ``n_probe`` nearest cells, nearest first."""
+        centroids = self.centroids
+
+        @F.pandas_udf(T.ArrayType(T.IntegerType()))
+        def nearest(vectors: pd.Series, dims: pd.Series) -> pd.Series:
+            return _nearest_cells(vectors, dims, centroids.value, n_probe)
+        return nearest
+
+    def probes_for(self, queries: DataFrame, k: int, recall: float = RECALL) -> int:
+        """How many cells a query must look into to meet its ``k`` nearest rows with probability ``recall``.
+
+        Measured by exact search for a bounded sample of the queries: the rank of the cell in which
+        each true neighbour lies.
+        """
+        sample = queries.orderBy(F.xxhash64("qid")).limit(TUNING_QUERIES)
+        rows = self.rows.select("rid", "vec", "dim")
+        hits = rank_hits(blocked_search(sample, rows, k, ["dim"], F.lit(1), F.lit(_blocks(self.rows.count(), BLOCK_ROWS))), k)
+        order = sample.select("qid", self.cells(max(map(len, self.centroids.value.values()), default=1))(F.col("vec"), F.col("dim")).alias("order"))
+        places = hits.join(self.rows.select("rid", "cell"), "rid").join(order, "qid").select(F.array_position("order", F.col("cell")).alias("place"))
+        return int(places.agg(F.percentile("place", F.lit(recall)).alias("p")).select(F.ceil("p")).first()[0] or 1)
+
+
 def approx_nearest(
     queries: DataFrame,
     rows: DataFrame,
@@ -208,30 +253,19 @@ def approx_nearest(
     nprobe: int | None = None,
     max_lists: int = 4096,
     block_rows: int = BLOCK_ROWS,
+    root: str | None = None,
 ) -> DataFrame:
-    """Approximate ``k`` nearest rows per query with an inverted-file layout.
+    """Approximate ``k`` nearest rows per query with a stored index of cells.
 
-    Centroids: about ``sqrt(n)`` k-means cell centres per vector length
-    (capped at ``max_lists``), so the broadcast centroid table has a fixed
-    upper size.  Distances reported are exact for the rows returned.
+    A query meets only the rows of its nearest cells, as many as the index finds it needs.  That
+    number grows far slower than the number of cells, so the share of the collection that a query
+    reads falls as the collection grows.  Distances are exact for the rows returned.
     """
-    spark = queries.sparkSession
     q = _prepare(queries, query_id, vector, "qid")
-    r = _prepare(rows, row_id, vector, "rid")
-    n_r = r.count()
-    n_lists = lists or max(1, min(max_lists, int(math.sqrt(max(n_r, 1)))))
-    probes = nprobe or max(1, math.ceil(n_lists / 4))
-    centroids = train_centroids(r, n_lists)
-    cents = spark.sparkContext.broadcast(centroids)
-
-    def assigner(n_probe: int):
-        @F.pandas_udf(T.ArrayType(T.IntegerType()))
-        def cells(vectors: pd.Series, dims: pd.Series) -> pd.Series:
-            return _nearest_cells(vectors, dims, cents.value, n_probe)
-        return cells
-
-    r_cells = r.withColumn("cell", assigner(1)(F.col("vec"), F.col("dim"))[0])
-    q_cells = q.withColumn("cell", F.explode(assigner(probes)(F.col("vec"), F.col("dim"))))
+    index = VectorIndex(rows, f"{row_id}_cells", root, row_id, vector, lists, max_lists)
+    r_cells = index.rows
+    r = r_cells.select("rid", "vec", "dim")
+    q_cells = q.withColumn("cell", F.explode(index.cells(nprobe or index.probes_for(q, k))(F.col("vec"), F.col("dim"))))
     sizes = r_cells.groupBy("dim", "cell").agg(F.count(F.lit(1)).alias("_rows"))
     q_sizes = q_cells.groupBy("dim", "cell").agg(F.count(F.lit(1)).alias("_queries"))
     plan = sizes.join(q_sizes, on=["dim", "cell"], how="inner").select(
@@ -242,11 +276,10 @@ def approx_nearest(
     plan = F.broadcast(plan)  # one row per cell: at most max_lists per vector length
     qp = q_cells.join(plan, on=["dim", "cell"], how="inner")
     rp = r_cells.join(plan, on=["dim", "cell"], how="inner")
-    hits = _blocked_by_plan(qp, rp, k)
-    ranked = rank_hits(hits, k)
+    ranked = write_table(rank_hits(_blocked_by_plan(qp, rp, k), k), "index", f"{row_id}_hits", root)
 
     # Queries with fewer than k candidates while more comparable rows exist: exact search.
-    per_dim = r.groupBy("dim").agg(F.count(F.lit(1)).alias("_avail"))
+    per_dim = r_cells.groupBy("dim").agg(F.count(F.lit(1)).alias("_avail"))
     got = ranked.groupBy("qid").agg(F.count(F.lit(1)).alias("_got"))
     short = (
         q.join(per_dim, on="dim", how="inner")
@@ -254,9 +287,12 @@ def approx_nearest(
         .where(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_avail"), F.lit(k)))
         .select("qid", "vec", "dim")
     )
-    exact_hits = blocked_search(short, r, k, ["dim"], F.lit(1), F.lit(_blocks(n_r, block_rows)))
+    n_short = short.count()
+    if not n_short:
+        return _finish(ranked, query_id, row_id)
+    exact_hits = blocked_search(short, r, k, ["dim"], F.lit(_blocks(n_short, block_rows)), F.lit(_blocks(r.count(), block_rows)))
     redo = rank_hits(exact_hits, k)
-    kept = ranked.join(redo.select("qid").distinct(), on="qid", how="left_anti")
+    kept = ranked.join(short.select("qid"), on="qid", how="left_anti")
     return _finish(kept.unionByName(redo), query_id, row_id)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,17 +93,20 @@ def table_path(spark: SparkSession, layer: str, name: str, root: str | None = No
     return f"{warehouse_root(spark, root)}/{layer}/{name}"
 
 
-def write_table(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, layer: str, name: str, root: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the current version of table ``layer/name`` and return the stored rows.
 
-    The version is entered in the table's list only when all its files are written.
+    The version is entered in the table's list only when all its files are written.  With ``folders``,
+    each value of those columns has its own folder, and readers open only those they ask for.
     """
     spark = df.sparkSession
     path = table_path(spark, layer, name, root)
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-    df.write.parquet(f"{path}/{version}")
+    df.write.partitionBy(*folders).parquet(f"{path}/{version}")
     spark.range(1).select(F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(f"{path}__versions")
-    return spark.read.parquet(f"{path}/{version}")
+    # An empty table with folders has no file that could tell its columns.
+    reader = spark.read.schema(df.schema) if folders else spark.read
+    return reader.parquet(f"{path}/{version}")
 
 
 def current_path(spark: SparkSession, layer: str, name: str, root: str | None = None) -> str:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from clinlake import jobs
+from clinlake.operators import vectors
 from clinlake.plans import reports
 from clinlake.plans.pipeline import Pipeline
 from clinlake.sources.io import read_table
@@ -53,6 +57,35 @@ def test_approx_passages_recall_on_stored_vectors(spark):
             assert math.isclose(d, exact_dist[pair], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def clustered(spark, topics: int, each: int):
+    """Vectors around made-up topics, as embeddings of texts lie."""
+    draw = np.random.default_rng(topics)
+    centres = np.repeat(draw.normal(size=(topics, 16)), each, axis=0)
+    vectors = centres + draw.normal(scale=0.3, size=centres.shape)
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, embedding array<float>")
+
+
+def test_a_query_reads_a_smaller_share_of_a_larger_collection(spark, tmp_path):
+    shares = []
+    for topics in (4, 64):
+        rows = clustered(spark, topics, 40)
+        queries = rows.where("id % 9 = 0").select(F.col("id").alias("query"), "embedding")
+        index = vectors.VectorIndex(rows, f"topics{topics}", str(tmp_path), "id")
+        probes = index.probes_for(queries.selectExpr("query as qid", "embedding as vec", "size(embedding) as dim"), 4)
+        shares.append(probes / len(index.centroids.value[16]))
+        exact, found = ({(r.query, r.id) for r in search(queries, rows, 4, "query", "id", **options).collect()}
+                        for search, options in ((vectors.exact_nearest, {}), (vectors.approx_nearest, {"root": str(tmp_path)})))
+        assert len(exact & found) >= 0.9 * len(exact) and len(exact) == len(found)
+    assert shares[1] < shares[0] / 2
+    one_cell = index.rows.where("dim = 16 and cell = 3")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dim" in one_cell
+
+
+def test_an_empty_collection_has_no_passages(spark, tmp_path):
+    rows = clustered(spark, 1, 5)
+    assert vectors.approx_nearest(rows, rows.limit(0).withColumnRenamed("id", "row"), 4, "id", "row", root=str(tmp_path)).collect() == []
+
+
 def test_embeddings_are_unit_length_per_row(spark):
     folder = data_dir("sf0.01")
     chunks = jobs.embed_chunks(spark, folder).collect()
