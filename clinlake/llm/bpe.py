@@ -224,11 +224,10 @@ def encode(spark: SparkSession, path: str, text: Column) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = vocabulary(spec.value)
         for batch in batches:
-            parts = [own.encode(part) for part in chunks([t or "" for t in batch.to_pylist()])]
-            flat = np.concatenate([p[0] for p in parts] or [np.zeros(0)]).astype(np.int32)
-            lengths = np.concatenate([p[1] for p in parts] or [np.zeros(0)])
-            offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            for part in chunks([t or "" for t in batch.to_pylist()]):
+                flat, lengths = own.encode(part)
+                offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.int32)))
 
     return token_ids(text)
 
