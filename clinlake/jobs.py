@@ -437,6 +437,12 @@ def approx_nearest_passages(spark, sf_dir, k: int = 4) -> DataFrame:
                                              read_table(spark, sf_dir, "guideline_chunks"), k)
 
 
+def query_audit_trail(spark, sf_dir, k: int = 4, root=None) -> DataFrame:
+    """Write and return what each question's prompt was given and what was removed from it."""
+    trail = audit.query_audit_trail(read_table(spark, sf_dir, "patient_questions"), _p(spark, sf_dir).silver_patients(), nearest_passages(spark, sf_dir, k))
+    return write_table(trail, "audit", "query_audit_trail", root)
+
+
 def format_passages(spark, sf_dir, k: int = 4) -> DataFrame:
     chunks = read_table(spark, sf_dir, "guideline_chunks")
     return retrieval.format_passages(nearest_passages(spark, sf_dir, k), chunks)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions import tokenize
+from clinlake.operators import pii
 
 NULL_PROFILE_COLUMNS = ("patient_id", "state", "gender_identity", "hrt_regimen", "birth_date", "start_date")
 
@@ -98,3 +99,20 @@ def current_policy_lookup(silver_patients: DataFrame, dim_policy: DataFrame) ->
     return joined.select(
         "patient_token", "state", n.alias("open_policies"), F.when(n == 1, F.col("_status")).alias("policy_status")
     )
+
+
+def query_audit_trail(questions: DataFrame, silver_patients: DataFrame, passages: DataFrame, profile: str = "module") -> DataFrame:
+    """Per request: whose context and which passages its prompt received, and what was removed from it.
+
+    ``passages`` holds the ranked chunks of each request.  Only ids, tokens and entity names are
+    kept, never text.  Lists are in order of position and of rank, and empty rather than NULL.
+    """
+    asked = questions.dropDuplicates(["request_id"])
+    removed = F.transform(pii.kept_spans(pii.spans_column(F.col("question"), profile, None), profile), lambda s: s["entity"])
+    known = silver_patients.select("patient_token").distinct().withColumn("_known", F.lit(True))
+    ranked = passages.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("rank", "chunk_id"))).alias("_ranked"))
+    joined = asked.select("request_id", "asked_at", "patient_token", removed.alias("_removed")).join(known, "patient_token", "left").join(ranked, "request_id", "left")
+    return joined.select(
+        "request_id", "asked_at", "patient_token", F.coalesce("_known", F.lit(False)).alias("context_found"),
+        F.coalesce("_removed", F.array().cast("array<string>")).alias("redacted_entities"),
+        F.coalesce(F.transform("_ranked", lambda r: r["chunk_id"]), F.array().cast("array<bigint>")).alias("chunk_ids"))
