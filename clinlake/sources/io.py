@@ -121,8 +121,8 @@ def read_written(spark: SparkSession, layer: str, name: str, root: str | None =
 
 
 def is_missing_path(error: AnalysisException) -> bool:
-    """Whether a read failed because nothing is stored there yet."""
-    return error.getCondition() == "PATH_NOT_FOUND"
+    """Whether a read failed because nothing is stored there yet: no folder, or one without files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def stored_or_none(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame | None:
