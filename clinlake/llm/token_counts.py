@@ -29,6 +29,8 @@ STORED_WORDS = 300_000
 # Contractions are one word only when complete; one letter short, the letter stands alone.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 SPACE_RUN = regex.compile(r"\s{2,}(?=\S)")
+# A plain space with other white space on both sides, or at the end: no word begins there.
+SPACE_WITHIN = regex.compile(r"\s (?!\S)")
 
 
 class PrefixCounter:
@@ -101,9 +103,9 @@ class PrefixCounter:
         return [*found[:-1], 1] if unit in self.own.special else found
 
     def units(self, text: str) -> list[str]:
-        """``text`` cut before spaces; a text with several spaces in a row stays whole."""
+        """``text`` cut before spaces; a text with spaces inside a run of white space stays whole."""
         parts = self.own.words(text)
-        return [u for p in parts for u in ([p] if "  " in p or p in self.own.special else self._spaced(p))]
+        return [u for p in parts for u in ([p] if "  " in p or SPACE_WITHIN.search(p) or p in self.own.special else self._spaced(p))]
 
     @staticmethod
     def _spaced(part: str) -> list[str]:

@@ -44,7 +44,7 @@ def test_encoding_equals_the_tokenizers_library(spark, name):
 
 def test_prefix_counts_equal_encoding_every_prefix(spark):
     path = jobs.tokenizer_path("byte_bpe_50k.json")
-    library, rows = Tokenizer.from_file(path), [*ODD[:6], "we'll  they're \n x", *texts(5)]
+    library, rows = Tokenizer.from_file(path), [*ODD[:6], "we'll  they're \n x", " \xa0 \xa0", "a \xa0b\xa0 c", *texts(5)]
     counted = documents(spark, rows).select("doc_id", token_counts.prefix_counts(spark, path, F.col("text")).alias("counts"))
     for row in counted.withColumn("fits", token_counts.fitting_characters(F.col("counts"), 3)).collect():
         text = rows[row.doc_id] or ""
