@@ -260,6 +260,22 @@ def retention_curve(spark, sf_dir, as_of=None) -> DataFrame:
     return reports.retention_curve(_p(spark, sf_dir, as_of).dim_patient())
 
 
+def mrr_movements(spark, sf_dir, as_of=None) -> DataFrame:
+    """What each plan's monthly recurring revenue opened with, gained, lost and closed with."""
+    return reports.mrr_movements(_p(spark, sf_dir, as_of).silver_subscriptions(), as_of)
+
+
+def provider_dashboard(spark, sf_dir, as_of=None, root=None) -> DataFrame:
+    """Write the dashboard of every provider's own patients; each provider's rows lie in a folder of their own."""
+    p = _p(spark, sf_dir, as_of)
+    visits = upsert.latest_versions(read_table(spark, sf_dir, "clinical_visits"), "visit_id", "received_at")
+    rows = reports.provider_dashboard(reports.clinical_dashboard(p.dim_patient(), p.fact_lab_results(), p.as_of), visits)
+    # Rebalancing brings a provider's rows together and still splits those of a very large one.
+    stored = write_table(rows.hint("rebalance", F.col("provider_id")), "reports", "provider_dashboard", root, folders=["provider_id"])
+    # A folder can't be named by an empty text, which comes back as NULL.
+    return stored.withColumn("provider_id", F.coalesce("provider_id", F.lit(""))).select(*rows.columns)
+
+
 def mrr_by_plan(spark, sf_dir) -> DataFrame:
     return reports.mrr_by_plan(read_table(spark, sf_dir, "subscriptions"))
 
@@ -360,6 +376,12 @@ def lab_result_versions(spark, sf_dir, root=None) -> DataFrame:
     return write_table(lab_review.lab_result_versions(read_table(spark, sf_dir, "lab_results")), "history", "lab_result_versions", root)
 
 
+def answers_to_review(spark, sf_dir, root=None) -> DataFrame:
+    """Write and return the questions asked before their patient's latest lab results came in or were corrected."""
+    review = lab_review.answers_to_review(read_table(spark, sf_dir, "patient_questions"), read_table(spark, sf_dir, "lab_results"))
+    return write_table(review, "serving", "answers_to_review", root)
+
+
 def titration_worklist(spark, sf_dir, as_of=None, targets=lab_review.TARGETS) -> DataFrame:
     """Patients whose latest hormone result misses the target of their own therapy."""
     latest = upsert.latest_versions(read_table(spark, sf_dir, "lab_results"), "lab_id", "received_at")
@@ -402,6 +424,11 @@ def context_export(spark, sf_dir, as_of=None, loaded_at=None, root=None) -> Data
     return write_table(privacy.context_export(mart), "export", "patient_context_export", root)
 
 
+def reidentification_risk(spark, sf_dir, as_of=None) -> DataFrame:
+    """How many patients of the export could be singled out by each combination of its attributes."""
+    return privacy.reidentification_risk(_p(spark, sf_dir, as_of).patient_context())
+
+
 def chunk_pages(spark, sf_dir, root=None) -> DataFrame:
     chunks = retrieval.chunk_pages(read_table(spark, sf_dir, "guideline_pages"))
     return write_table(chunks, "corpus", "guideline_chunk_text", root)

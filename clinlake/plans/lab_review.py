@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.config import as_date
 from clinlake.functions import tokenize
+from clinlake.plans.silver import usable_lab_value
 
 VALUE_COLUMNS = ("patient_id", "date", "test_name", "result_value", "unit", "flag")
 
@@ -67,3 +68,40 @@ def titration_worklist(labs: DataFrame, patients: DataFrame, as_of=None, targets
     return streaks.select(
         tokenize("patient_id_raw").alias("patient_token"), "hrt_category", "test_name", "last.lab_date", "last.result_value",
         F.when(F.col("last.result_value") < F.col("low"), "below").otherwise("above").alias("side"), "results_off", "off_since")
+
+
+def utc_day(time: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def answers_to_review(questions: DataFrame, labs: DataFrame) -> DataFrame:
+    """Questions whose patient's latest results, as known when they were asked, are not those known now.
+
+    Only results dated up to the day of the question count.  One account has a large share of both
+    questions and results, so they are not paired one by one.  A version known all day is the same to
+    every question of that day: such versions are reduced to the greatest of each span of days and meet
+    the days asked about.  Only versions that came or went on the very day meet single questions.
+    """
+    asked = questions.dropDuplicates(["request_id"]).where(F.col("patient_token").isNotNull()) \
+        .select("request_id", "asked_at", "patient_token", utc_day(F.col("asked_at")).alias("day"))
+    known = lab_result_versions(labs.where(F.col("lab_id").isNotNull())).where(F.col("patient_id").isNotNull() & usable_lab_value(F.col("result_value")))
+    versions = known.select(tokenize("patient_id").alias("patient_token"), "test_name", "date", "known_from", "known_to",
+                            utc_day(F.col("known_from")).alias("came"), utc_day(F.col("known_to")).alias("went"),
+                            F.struct("date", "lab_id", "result_value", "unit", "flag").alias("result"))
+
+    spans = versions.groupBy("patient_token", "test_name", "date", "came", "went").agg(F.max("result").alias("result"))
+    all_day = (F.col("came") < F.col("day")) & (F.col("went").isNull() | (F.col("went") > F.col("day")))
+    by_day = asked.select("patient_token", "day").distinct().join(spans, "patient_token").where("date <= day") \
+        .groupBy("patient_token", "day", "test_name").agg(
+            F.max(F.when(all_day, F.col("result"))).alias("then"), F.max(F.when(F.col("went").isNull(), F.col("result"))).alias("now"))
+    steady = asked.join(by_day, ["patient_token", "day"]).select("request_id", "asked_at", "patient_token", "test_name", "then", "now")
+
+    changing = versions.withColumn("day", F.explode(F.array_distinct(F.array_compact(F.array("came", "went"))))).where("date <= day")
+    in_time = (F.col("known_from") <= F.col("asked_at")) & (F.col("known_to").isNull() | (F.col("known_to") > F.col("asked_at")))
+    same_day = asked.join(changing, ["patient_token", "day"]).where(in_time) \
+        .select("request_id", "asked_at", "patient_token", "test_name", F.col("result").alias("then"), F.lit(None).alias("now"))
+
+    latest = steady.unionByName(same_day).groupBy("request_id", "asked_at", "patient_token", "test_name").agg(F.max("then").alias("then"), F.max("now").alias("now"))
+    shown = [F.col(f"{when}.{c}").alias(f"{when}_{name}") for when in ("then", "now")
+             for c, name in (("lab_id", "lab_id"), ("date", "date"), ("result_value", "value"), ("flag", "flag"))]
+    return latest.where(~F.col("then").eqNullSafe(F.col("now"))).select("request_id", "asked_at", "patient_token", "test_name", *shown)

@@ -297,3 +297,45 @@ def visits_under_policy(visits: DataFrame, patient_states: DataFrame, dim_policy
         F.count_if(F.col("status") == "Canceled").alias("canceled"),
         F.count_distinct("patient_id").alias("patients"),
     ).withColumn("no_show_rate", F.col("no_shows") / F.col("visits"))
+
+
+def mrr_movements(subscriptions: DataFrame, as_of=None) -> DataFrame:
+    """Monthly recurring revenue of each plan: opening, new, ended and closing, by count and by amount.
+
+    ``subscriptions`` is the cleaned table.  One that ends before it starts, or has no start, is left
+    out.  Starts and ends become movements that are added up by plan and month before the running
+    totals, so those windows hold one row per month.  Months without movement are listed too, up to
+    the last that ended before ``as_of``.
+    """
+    last = F.trunc(F.lit(as_date(as_of)), "month") - F.expr("INTERVAL 1 MONTH")
+    amount = F.coalesce(F.nanvl("mrr", F.lit(0.0)), F.lit(0.0)).alias("mrr")
+    valid = subscriptions.where(F.col("start_date").isNotNull() & F.coalesce(F.col("end_date") >= F.col("start_date"), F.lit(True)))
+    once = valid.dropDuplicates(["subscription_id"]).select("plan_type", "start_date", "end_date", amount)
+    moves = F.array(F.struct(F.trunc("start_date", "month").alias("month"), F.lit(1).alias("new"), F.lit(0).alias("ended")),
+                    F.struct(F.trunc("end_date", "month").alias("month"), F.lit(0).alias("new"), F.lit(1).alias("ended")))
+    monthly = once.select("plan_type", "mrr", F.inline(moves)).where(F.col("month") <= last).groupBy("plan_type", "month").agg(
+        F.sum("new").alias("new_count"), F.sum("ended").alias("ended_count"),
+        F.sum(F.col("new") * F.col("mrr")).alias("new_mrr"), F.sum(F.col("ended") * F.col("mrr")).alias("ended_mrr"))
+    # Each month with movement also stands for the quiet ones up to the next.
+    by_month = Window.partitionBy("plan_type").orderBy("month")
+    until = F.coalesce(F.lead("month").over(by_month) - F.expr("INTERVAL 1 MONTH"), last)
+    listed = monthly.withColumn("_until", until).withColumnRenamed("month", "_moved") \
+        .withColumn("month", F.explode(F.sequence("_moved", "_until", F.expr("INTERVAL 1 MONTH"))))
+    for name in ("new_count", "ended_count", "new_mrr", "ended_mrr"):
+        listed = listed.withColumn(name, F.when(F.col("month") == F.col("_moved"), F.col(name)).otherwise(0))
+    closing_count = F.sum(F.col("new_count") - F.col("ended_count")).over(by_month)
+    closing_mrr = F.sum(F.col("new_mrr") - F.col("ended_mrr")).over(by_month)
+    closed = listed.withColumn("closing_count", closing_count).withColumn("closing_mrr", F.when(closing_count == 0, 0.0).otherwise(closing_mrr))
+    opening = [F.lag(f"closing_{x}", 1, 0).over(by_month).alias(f"opening_{x}") for x in ("count", "mrr")]
+    return closed.select("month", "plan_type", opening[0], "new_count", "ended_count", "closing_count",
+                         opening[1], "new_mrr", "ended_mrr", "closing_mrr")
+
+
+def provider_dashboard(dashboard: DataFrame, visits: DataFrame) -> DataFrame:
+    """The dashboard rows that each provider may see: those of patients with a visit to that provider.
+
+    ``visits`` holds each visit once, as last delivered.
+    """
+    seen = visits.where(F.col("provider_id").isNotNull() & F.col("patient_id").isNotNull()).select("provider_id", "patient_id").distinct()
+    assigned = seen.select("provider_id", tokenize("patient_id").alias("patient_token"))
+    return assigned.join(dashboard, "patient_token").select("provider_id", *dashboard.columns)

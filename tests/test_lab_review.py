@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pytest
 
@@ -17,6 +18,10 @@ def day(n: int) -> dt.date:
     return dt.date(2024, 1, 1) + dt.timedelta(days=n)
 
 
+def tokenize_text(patient: str) -> str:
+    return hashlib.sha256(patient.encode()).hexdigest()
+
+
 def at(n: int) -> dt.datetime:
     return dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=n)
 
@@ -99,3 +104,23 @@ def test_visits_meet_the_policy_of_their_day(spark):
     assert got.pop(("CA", "Protected")) == (3, 2, 1, 0, 1, pytest.approx(1 / 3))
     # The visit of day 11 in TX counts under both statuses, those of days 5 and 7 under none.
     assert {k: v[0] for k, v in got.items()} == {("CA", "Neutral"): 2, ("TX", "Restricted"): 2, ("TX", "Neutral"): 1, ("TX", None): 2, (None, None): 1}
+
+
+def test_answers_are_reviewed_when_results_came_late_or_changed(spark):
+    def lab(lab_id, date, received, value=100.0, patient="p", test="Estradiol"):
+        return (lab_id, patient, day(date), test, value, "pg/mL", "Normal", at(received))
+
+    labs = spark.createDataFrame([
+        lab("a", 1, 2), lab("b", 5, 6), lab("b", 5, 12, 150.0),
+        # Came after question 1 though taken before it; taken after question 1, so it doesn't count for it.
+        lab("c", 3, 20, test="Potassium"), lab("d", 11, 11),
+        # Moved to another patient after question 1, so its patient had it then and has nothing now.
+        lab("e", 4, 5, test="Testosterone"), lab("e", 4, 30, test="Testosterone", patient="q"),
+        # Corrected to a value that is no result.
+        lab("f", 4, 5, test="Hemoglobin"), lab("f", 4, 10, NAN, test="Hemoglobin"),
+    ], SOURCES["lab_results"])
+    asked = [(1, tokenize_text("p"), "made up", at(10)), (1, tokenize_text("p"), "made up", at(10)), (2, tokenize_text("p"), "made up", at(40)),
+             (3, None, "made up", at(10)), (4, tokenize_text("p"), None, at(0))]
+    got = lab_review.answers_to_review(spark.createDataFrame(asked, SOURCES["patient_questions"]), labs).collect()
+    assert sorted((r.request_id, r.test_name, r.then_lab_id, r.then_value, r.now_lab_id, r.now_value) for r in got) == [
+        (1, "Estradiol", "b", 100.0, "b", 150.0), (1, "Potassium", None, None, "c", 100.0), (1, "Testosterone", "e", 100.0, None, None)]
