@@ -1,15 +1,16 @@
 """Order-free document fingerprints that texts can be added to and taken from.
 
-A text is cut into paragraphs at line ends, and a long paragraph into pieces of six words.  Each
-piece is hashed to a wide vector, and the fingerprint is the sum of the vectors, each part modulo
-a power of two.  So the fingerprint doesn't depend on the order of the pieces, and a piece is
-added or removed by adding or subtracting its vector.
-
-Four strict parts of 32 bits tell texts apart.  120 small parts count the pieces whose hash has a
-certain bit set; their products estimate how many pieces two texts share, which gives their likeness.
+A text is cut into paragraphs at line ends.  Each paragraph is hashed to a wide vector, and the
+fingerprint is the sum of the vectors, each part modulo a power of two.  So the fingerprint doesn't
+depend on the order of the paragraphs, and one is added or removed by adding or subtracting its vector.
+
+Four strict parts of 32 bits hash whole paragraphs, blank ones too, and tell texts apart.  For the
+likeness of texts that differ inside a paragraph, each paragraph also counts as its pieces of six
+words: 120 small parts count the pieces whose hash has a certain bit set, and their products
+estimate how many pieces two texts share.
 A text of over a million pieces spills from one small part into the next, which blurs its likeness only.
 
-Null and empty texts have the fingerprint of no pieces, and are like each other only.
+Null and empty texts have the fingerprint of no paragraphs, and are like each other only.
 """
 
 from __future__ import annotations
@@ -25,17 +26,20 @@ LOW_BITS = sum(1 << (FIELD_BITS * i) for i in range(3))
 
 
 def fingerprint(text: Column) -> Column:
-    """``struct<strict, small, n>``: summed vector of the pieces, and their number."""
-    hashes = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda s: F.struct(F.xxhash64(s).alias("a"), F.xxhash64(s, F.lit(1)).alias("b"), F.xxhash64(s, F.lit(2)).alias("c")))
+    """``struct<strict, small, n>``: summed vectors of the paragraphs and of their pieces, and the number of pieces."""
+    whole = F.coalesce(text, F.lit(""))
+    paragraphs = F.when(whole != "", F.split(whole, "\n", -1)).otherwise(F.array().cast("array<string>"))
+    hashed = lambda parts, first: F.transform(parts, lambda s: F.struct(F.xxhash64(s, F.lit(first)).alias("a"), F.xxhash64(s, F.lit(first + 1)).alias("b")))
+    hashes = F.struct(hashed(paragraphs, 0).alias("paragraphs"), hashed(F.regexp_extract_all(whole, F.lit(PIECE), F.lit(0)), 2).alias("pieces"))
 
     def total(all_: Column, name: str, shift: int, mask: int) -> Column:
         part = lambda h: F.shiftrightunsigned(h[name], shift).bitwiseAND(F.lit(mask))
         return F.aggregate(all_, F.lit(0).cast("long"), lambda a, h: a + part(h))
 
     def summed(all_: Column) -> Column:
-        strict = [total(all_, n, shift, STRICT_MASK).bitwiseAND(F.lit(STRICT_MASK)) for n in "ab" for shift in (0, 32)]
-        small = [total(all_, n, shift, LOW_BITS) for n in "bc" for shift in range(FIELD_BITS)]
-        return F.struct(F.array(*strict).alias("strict"), F.array(*small).alias("small"), F.size(all_).cast("long").alias("n"))
+        strict = [total(all_["paragraphs"], n, shift, STRICT_MASK).bitwiseAND(F.lit(STRICT_MASK)) for n in "ab" for shift in (0, 32)]
+        small = [total(all_["pieces"], n, shift, LOW_BITS) for n in "ab" for shift in range(FIELD_BITS)]
+        return F.struct(F.array(*strict).alias("strict"), F.array(*small).alias("small"), F.size(all_["pieces"]).cast("long").alias("n"))
 
     # The hashes are bound to an array step's argument, so that each is computed once.
     return F.transform(F.array(hashes), summed)[0]

@@ -3,7 +3,7 @@
 Within a word the counts follow from one another.  The encoding of a prefix is the encoding of a
 shorter prefix plus one last token, and of all tokens that could stand last only one fits: that
 which the merges leave apart from the token before it.  So each prefix of a word needs a few look-ups,
-and is shared by all words that begin with it.  Counts of words add up along the text.
+and a word takes time and memory in proportion to its length.  Counts of words add up along the text.
 
 ``counts[i]`` is the number of tokens of the first i + 1 code points, encoded by themselves.  Null
 and empty texts have no counts.  Special tokens that stand in a text count as one; a prefix that
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count, islice
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from clinlake.llm.bpe import BytePairVocabulary, chunks, gather, shared_file, vocabulary
 
-STORED_WORDS = 300_000
+STORED_WORDS = 500_000
+STORED_PAIRS = 1_000_000
 # Contractions are one word only when complete; one letter short, the letter stands alone.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 SPACE_RUN = regex.compile(r"\s{2,}(?=\S)")
@@ -40,59 +42,62 @@ class PrefixCounter:
         if own.suffix or own.compose or own.lower_case:
             raise ValueError("prefix counts need a tokenizer file that encodes the text's own bytes")
         self.own = own
-        self.tokens = {bytes(own.bytes_of[c] for c in t): i for t, i in own.ids.items() if t not in own.special}
-        self.bytes_of = {i: t for t, i in self.tokens.items()}
-        self.longest = max(map(len, self.tokens))
-        self.apart: dict[tuple[int, int], bool] = {}
+        tokens = {i: bytes(own.bytes_of[c] for c in t) for t, i in own.ids.items() if t not in own.special}
+        self.bytes_of = tokens
+        # Finds all tokens that end at a byte, the longest first; each byte is one character here.
+        self.endings = ahocorasick.Automaton()
+        for i, token in tokens.items():
+            self.endings.add_word(token.decode("latin-1"), (len(token), i))
+        self.endings.make_automaton()
+        self.merged = own.merged.tolist()
+        self.apart: dict[int, bool] = {}
         self.forget()
 
     def forget(self) -> None:
         """Empty the store of counted words."""
-        self.prefixes: dict[bytes, tuple[int, int]] = {b"": (-1, 0)}
+        if len(self.apart) > STORED_PAIRS:
+            self.apart.clear()
         self.codes = defaultdict(count().__next__)
         self.counts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encoded(self, word: bytes) -> list[int]:
         """The merges of one short word, lowest rank first."""
         ids = self.own.byte_ids[np.frombuffer(word, np.uint8)].tolist()
-        ranks = self.own.ranks
-        while len(ids) > 1:
-            rank, at = min((ranks.get(pair, len(ranks)), i) for i, pair in enumerate(zip(ids, ids[1:], strict=False)))
-            if rank == len(ranks):
-                break
-            ids[at:at + 2] = [int(self.own.merged[rank])]
+        rank_of, none = self.own.ranks.get, len(self.own.ranks)
+        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:], strict=False)]
+        while ranks and (rank := min(ranks)) < none:
+            at = ranks.index(rank)
+            ids[at:at + 2] = [self.merged[rank]]
+            del ranks[at]
+            for near in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[near] = rank_of((ids[near], ids[near + 1]), none)
         return ids
 
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` stays a token of its own after ``before`` (-1: at the start of a word)."""
-        known = self.apart.get((before, token))
-        if known is None:
-            ids = [token] if before < 0 else [before, token]
-            known = self.apart[before, token] = self.encoded(b"".join(map(self.bytes_of.__getitem__, ids))) == ids
-        return known
-
-    def prefix(self, word: bytes) -> tuple[int, int]:
-        """Last token and number of tokens of ``word``, whose shorter prefixes are known."""
-        for size in range(min(len(word), self.longest), 0, -1):
-            token = self.tokens.get(word[-size:])
-            if token is not None:
-                before, n = self.prefixes[word[:-size]]
-                if self.fits(before, token):
-                    return token, n + 1
-        raise ValueError(f"no token ends {word!r}")
+        ids = [token] if before < 0 else [before, token]
+        return self.encoded(b"".join(map(self.bytes_of.__getitem__, ids))) == ids
 
     def word_counts(self, word: str) -> list[int]:
-        raw, found = word.encode(), []
-        for end in range(1, len(raw) + 1):
-            part = raw[:end]
-            known = self.prefixes.get(part)
-            if known is None:
-                known = self.prefixes[part] = self.prefix(part)
-            if end == len(raw) or raw[end] & 0xC0 != 0x80:
-                found.append(known[1])
+        raw, apart, known, size = word.encode(), self.apart, self.apart.get, self.own.size
+        # Last token and number of tokens by length of the prefix.
+        last, found, done = [-1], [0], 0
+        for end, (length, token) in self.endings.iter(raw.decode("latin-1")):
+            if end == done:
+                start = end + 1 - length
+                pair = last[start] * size + token
+                fits = known(pair)
+                if fits is None:
+                    fits = apart[pair] = self.fits(last[start], token)
+                if fits:
+                    last.append(token)
+                    found.append(found[start] + 1)
+                    done += 1
+        if len(raw) > len(word):
+            found = [n for n, following in zip(found, raw + b" ", strict=True) if following & 0xC0 != 0x80]
         if word in LONG_CONTRACTIONS:
-            found[1] = 2
-        return found
+            found[2] = 2
+        return found[1:]
 
     def unit_counts(self, unit: str) -> list[int]:
         """Counts along a stretch of text that no word crosses."""

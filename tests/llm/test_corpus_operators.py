@@ -156,6 +156,24 @@ def test_fingerprints(spark):
     assert got[0].next_text == "" and len({str(got[i].p) for i in range(2, 42)}) == len(set(rows[2:42]))
 
 
+def test_fingerprints_add_up_by_paragraph(spark):
+    # Pieces of six words change places inside a paragraph; blank lines and indents differ.
+    pieces = ["a b c d e f ", "g h i j k l ", "m n o p q r "]
+    rows = ["".join(pieces), pieces[1] + pieces[0] + pieces[2], "x\ny", "x\n\ny", "x\n y", "y\nx", "\n", "", None]
+    p = {r.doc_id: r.p for r in documents(spark, rows).select("doc_id", fingerprints.fingerprint(F.col("text")).alias("p")).collect()}
+    assert p[2] == p[5] and p[7] == p[8] and len({str(p[i].strict) for i in (0, 1, 2, 3, 4, 6, 7)}) == 7
+    both = documents(spark, ["first one\nsecond", "third", "third\nfirst one\nsecond"]).select("doc_id", fingerprints.fingerprint(F.col("text")).alias("p"))
+    one, two, sum_ = [r.p for r in both.orderBy("doc_id").collect()]
+    assert [(a + b) % 2 ** 32 for a, b in zip(one.strict, two.strict, strict=True)] == sum_.strict
+
+
+def test_very_long_words_are_counted(spark):
+    path = jobs.tokenizer_path("byte_bpe_50k.json")
+    word = "".join(random.Random(5).choices("abcdefgh", k=100_000))
+    got = documents(spark, [word]).select(token_counts.total_tokens(token_counts.prefix_counts(spark, path, F.col("text")))).first()[0]
+    assert got == len(Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids)
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     df = documents(spark, [*texts(600), None, ""])
     rows = mixing.mix(df).collect()
