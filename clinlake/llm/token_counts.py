@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import ahocorasick
 import numpy as np
@@ -57,8 +57,10 @@ class PrefixCounter:
         """Empty the store of counted words."""
         if len(self.apart) > STORED_PAIRS:
             self.apart.clear()
+        # Different stretches often hold the same words, with other signs around them.
+        self.pieces: dict[str, list[int]] = {}
         self.codes = defaultdict(count().__next__)
-        self.counts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.counts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def encoded(self, word: bytes) -> list[int]:
         """The merges of one short word, lowest rank first."""
@@ -103,7 +105,10 @@ class PrefixCounter:
         """Counts along a stretch of text that no word crosses."""
         found, base = [], 0
         for word in self.own.pieces_of(unit):
-            found += [base + n for n in self.word_counts(word)]
+            counts = self.pieces.get(word)
+            if counts is None:
+                counts = self.pieces[word] = self.word_counts(word)
+            found += [base + n for n in counts] if base else counts
             base = found[-1]
         return [*found[:-1], 1] if unit in self.own.special else found
 
@@ -127,15 +132,15 @@ class PrefixCounter:
             sizes.append(len(own))
             codes += map(self.codes.__getitem__, own)
         new = [self.unit_counts(u) for u in islice(self.codes, len(self.sizes), None)]
-        self.counts = np.concatenate([self.counts, np.array([n for c in new for n in c], np.int64)])
+        self.counts = np.concatenate([self.counts, np.array(list(chain.from_iterable(new)), np.int32)])
         self.sizes = np.concatenate([self.sizes, np.array([len(c) for c in new], np.int64)])
         flat, lengths = gather(self.counts, self.sizes, sizes, codes)
         picks = np.array(codes, np.int64)
-        totals = self.counts[np.cumsum(self.sizes)[picks] - 1] if len(picks) else picks
+        totals = self.counts[np.cumsum(self.sizes)[picks] - 1].astype(np.int64) if len(picks) else picks
         before = np.cumsum(totals) - totals
         starts = np.r_[0, np.cumsum(sizes)].astype(np.int64)
         base = np.r_[before, totals.sum()][starts[:-1]]
-        flat = flat + np.repeat(before - np.repeat(base, sizes), self.sizes[picks])
+        flat = flat + np.repeat((before - np.repeat(base, sizes)).astype(np.int32), self.sizes[picks])
         self._join_spaces(texts, flat, np.cumsum(lengths) - lengths)
         return flat, lengths
 
@@ -164,7 +169,7 @@ def prefix_counts(spark: SparkSession, path: str, text: Column) -> Column:
             for part in chunks([t or "" for t in batch.to_pylist()]):
                 flat, lengths = own.text_counts(part)
                 offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.int32)))
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
     return counts(text)
 
