@@ -157,8 +157,10 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     ``kind`` is the position in ``KINDS``.  A column that was named ``secrets`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    known = known_secrets(whole)
-    least = least_steps(docs.select(candidates(whole, known).alias("candidates")))
+    held = F.array(F.struct(known_secrets(whole).alias("known")))
+    # The known spans are bound to an array step's argument; else every candidate would look for them anew.
+    least = least_steps(docs.select(F.transform(held, lambda h: candidates(whole, h["known"]))[0].alias("candidates")))
+
     def reported(c: Column) -> Column:
         hits = [(c["verdict"]["group"] == k) & (c["verdict"]["step"] >= v) for k, v in sorted(least.items())]
         result = F.lit(False)
@@ -166,9 +168,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
             result = result | hit
         return F.coalesce(result, F.lit(False))
 
-    held = F.struct(known.alias("known"))
     random = lambda k: F.transform(F.filter(candidates(whole, k), reported), lambda c: c["span"])
-    spans = F.transform(F.array(held), lambda h: F.array_sort(F.concat(h["known"], random(h["known"]))))[0]
+    spans = F.transform(held, lambda h: F.array_sort(F.concat(h["known"], random(h["known"]))))[0]
     return docs.withColumn("secrets", spans)
 
 
