@@ -4,7 +4,8 @@ Exact search is a blocked nested-loop join: queries and collection rows are
 hash-assigned to blocks of bounded size, each (query block, collection block)
 pair is one cogroup task that computes its distance matrix with NumPy and
 emits only the ``k`` best rows per query, and a final per-query top-``k``
-merges the blocks.  No (query, row) pair is ever materialised as a Spark
+merges the blocks.  Blocks are as large as a worker's memory allows, because each
+side is copied once for every block of the other.  No (query, row) pair is ever materialised as a Spark
 row, no side is broadcast, and no task holds more than one block of each.
 
 Approximate search uses an inverted-file layout: the collection is stored by
@@ -26,6 +27,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -35,13 +37,18 @@ from pyspark.sql import types as T
 from clinlake.sources.io import write_table
 
 BLOCK_ROWS = 2048
+# Vector elements in a block of exact search: 64 MB in double precision.
+BLOCK_VALUES = 1 << 23
 HITS_SCHEMA = "qid long, rid long, distance double"
+HITS = pa.schema([("qid", pa.int64()), ("rid", pa.int64()), ("distance", pa.float64())])
 
 
-def _matrix(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    if len(vectors) == 0:
         return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series])
+    values = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in vectors.chunks])
+    return values.astype(np.float64).reshape(len(vectors), len(values) // len(vectors))
 
 
 def block_top_k(qids: np.ndarray, q: np.ndarray, rids: np.ndarray, c: np.ndarray, k: int) -> pd.DataFrame:
@@ -79,11 +86,9 @@ def block_top_k(qids: np.ndarray, q: np.ndarray, rids: np.ndarray, c: np.ndarray
 
 
 def _kernel(k: int):
-    def run(_key, qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        return block_top_k(
-            qdf["qid"].to_numpy(np.int64), _matrix(qdf["vec"]),
-            cdf["rid"].to_numpy(np.int64), _matrix(cdf["vec"]), k,
-        )
+    def run(_key, queries: pa.Table, rows: pa.Table) -> pa.Table:
+        hits = block_top_k(queries["qid"].to_numpy(), _matrix(queries["vec"]), rows["rid"].to_numpy(), _matrix(rows["vec"]), k)
+        return pa.Table.from_pandas(hits, HITS, preserve_index=False)
     return run
 
 
@@ -99,6 +104,12 @@ def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
+def search_blocks(n_queries: int, n_rows: int, block_rows: int, parallel: int) -> tuple[int, int]:
+    """How many blocks to cut queries and rows into: as few as keep blocks in bounds and all tasks busy."""
+    busy = min(2 * parallel, _blocks(n_queries, 64))
+    return max(_blocks(n_queries, block_rows), busy), _blocks(n_rows, block_rows)
+
+
 def blocked_search(
     queries: DataFrame, rows: DataFrame, k: int, keys: list[str], q_blocks, r_blocks
 ) -> DataFrame:
@@ -117,7 +128,7 @@ def blocked_search(
     hits = (
         q.select(*group, "qid", "vec").groupBy(*group)
         .cogroup(r.select(*group, "rid", "vec").groupBy(*group))
-        .applyInPandas(_kernel(k), HITS_SCHEMA)
+        .applyInArrow(_kernel(k), HITS_SCHEMA)
     )
     return hits
 
@@ -134,16 +145,18 @@ def exact_nearest(
     query_id: str = "request_id",
     row_id: str = "chunk_id",
     vector: str = "embedding",
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
-    """``(query_id, rank, row_id, distance)``: the exact ``k`` nearest rows per query."""
+    """``(query_id, rank, row_id, distance)``: the exact ``k`` nearest rows per query.
+
+    Blocks hold ``block_rows`` vectors, by default as many as make ``BLOCK_VALUES`` elements.
+    """
     spark = queries.sparkSession
     q = _prepare(queries, query_id, vector, "qid")
     r = _prepare(rows, row_id, vector, "rid")
-    n_q, n_r = q.count(), r.count()
-    parallel = spark.sparkContext.defaultParallelism
-    q_blocks = max(_blocks(n_q, block_rows), min(parallel, _blocks(n_q, 64)))
-    r_blocks = _blocks(n_r, block_rows)
+    (n_q, q_dim), (n_r, r_dim) = (side.agg(F.count(F.lit(1)), F.max("dim")).first() for side in (q, r))
+    widest = max(q_dim or 1, r_dim or 1)
+    q_blocks, r_blocks = search_blocks(n_q, n_r, block_rows or max(1, BLOCK_VALUES // widest), spark.sparkContext.defaultParallelism)
     hits = blocked_search(q, r, k, ["dim"], F.lit(q_blocks), F.lit(r_blocks))
     return _finish(rank_hits(hits, k), query_id, row_id)
 
@@ -305,5 +318,5 @@ def _blocked_by_plan(qp: DataFrame, rp: DataFrame, k: int) -> DataFrame:
     return (
         q.select(*group, "qid", "vec").groupBy(*group)
         .cogroup(r.select(*group, "rid", "vec").groupBy(*group))
-        .applyInPandas(_kernel(k), HITS_SCHEMA)
+        .applyInArrow(_kernel(k), HITS_SCHEMA)
     )

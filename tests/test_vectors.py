@@ -54,3 +54,12 @@ def test_approx_recall(spark):
     recall = np.mean([len(by_q.get(qi, set()) & {i for i, _ in hits}) / 4 for qi, hits in expect.items()])
     assert recall >= 0.9
     assert all(len(by_q[qi]) == 4 for qi in expect)
+
+
+def test_copies_for_exact_search_grow_with_the_rows():
+    def copied(queries, rows):
+        q_blocks, r_blocks = vectors.search_blocks(queries, rows, vectors.BLOCK_VALUES // 64, 12)
+        return queries * r_blocks + rows * q_blocks
+
+    assert copied(149_000, 80_000) <= 11 * copied(14_900, 8_000)
+    assert copied(894_000, 480_000) <= 8 * copied(149_000, 80_000)
