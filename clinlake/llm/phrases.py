@@ -36,6 +36,8 @@ HELD = 500_000
 SLICE_BYTES = 1 << 20
 # A prefix with more than this share of all words has its stripe cut in so many parts.
 HOT_SHARE, HOT_PARTS = 1000, 64
+# Parts in which the phrases of a language are ranked before they are ranked together.
+SHARES = 64
 
 
 def turned(key: Column) -> Column:
@@ -60,33 +62,48 @@ def language_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray
     ids = mixed(words.hashes ^ seeds[names.indices.to_numpy()[text]]) if len(text) else words.hashes
     cut = np.zeros(256, bool)
     cut[np.frombuffer(CUTS, np.uint8)] = True
-    piece = np.cumsum(cut[words.data])[words.start] if len(text) else text
+    piece = np.cumsum(cut[words.data], dtype=np.int32)[words.start] if len(text) else text
     return words, ids, (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
 
 
+def texts_of(words: Words, which: np.ndarray) -> pa.Array:
+    """The words at the places ``which`` as strings."""
+    start, sizes = words.start[which], words.end[which] - words.start[which]
+    offsets = np.r_[0, np.cumsum(sizes)]
+    data = words.data[np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.large_binary(), len(which), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.large_string())
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every word of the partition with its language and count."""
-    held: list[pa.Table] = []
+    # Ids in order with their counts; strings in the order in which their words were first met.
+    ids, counts, met = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
 
-    def merged() -> pa.Table:
-        table = pa.concat_tables(held).combine_chunks()
-        return table.group_by(["id"]).aggregate([("lang", "min"), ("word", "min"), ("n", "sum")]).rename_columns(["id", "lang", "word", "n"])
+    def rows() -> list[pa.RecordBatch]:
+        table = pa.concat_tables(met).combine_chunks()
+        order = np.argsort(table["id"].to_numpy())
+        table = table.take(pa.array(order))
+        return pa.table({"id": ids.view(np.int64), "lang": table["lang"], "word": table["word"], "n": counts}).to_batches(max_chunksize=50_000)
 
     for batch in batches:
         for part in slices(batch, SLICE_BYTES):
-            words, ids, _ = language_words(part)
-            found, place, counts = np.unique(ids, return_index=True, return_counts=True)
-            data = words.data.tobytes()
-            strings = [data[a:b] for a, b in zip(words.start[place].tolist(), words.end[place].tolist(), strict=True)]
-            held.append(pa.table({"id": found.view(np.int64), "lang": part.column("lang").take(pa.array(words.text_of()[place])).cast(pa.string()),
-                                  "word": pa.array(strings, pa.binary()).cast(pa.string()), "n": counts.astype(np.int64)}))
-            if sum(map(len, held)) > HELD:
-                held = [merged()]
-                if len(held[0]) > HELD / 2:
-                    yield from held[0].to_batches()
-                    held = []
-    if held:
-        yield from merged().to_batches()
+            words, own, _ = language_words(part)
+            if not len(own):
+                continue
+            found, place, times = np.unique(own, return_index=True, return_counts=True)
+            at = np.searchsorted(ids, found)
+            old = np.append(ids, 0)[at] == found if len(ids) else np.zeros(len(found), bool)
+            old &= at < len(ids)
+            counts[at[old]] += times[old]
+            new = ~old
+            ids, counts = np.insert(ids, at[new], found[new]), np.insert(counts, at[new], times[new])
+            langs = part.column("lang").take(pa.array(words.text_of()[place[new]]))
+            met.append(pa.table({"id": found[new], "lang": langs.cast(pa.string()), "word": texts_of(words, place[new])}))
+            if len(ids) > HELD:
+                yield from rows()
+                ids, counts, met = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+    if len(ids):
+        yield from rows()
 
 
 def stripes(length: int, frequent: np.ndarray, hot: np.ndarray):
@@ -145,7 +162,7 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
     bit = F.pmod("key", F.lit(BITS)) + 1  # these functions count from 1
     parts = phrases.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     found = np.zeros(BITS // 8, np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():  # a few megabytes, whatever the number of phrases
         own = np.frombuffer(row.bits, np.uint8)
         found[(row.part - 1) * 4096:(row.part - 1) * 4096 + len(own)] = own
     return found
@@ -207,6 +224,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     scored = cuts.join(left, ["first", "cut"]).join(right, ["rest", "left"]) \
         .withColumn("score", F.expr(f"(cast(a as {exact}) * 2000000) div (cast(l as {exact}) + r)"))
     worst = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("worst"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = worst.select("lang", "phrase", "a", "worst.l", "worst.r", "worst.score").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = worst.select("lang", "phrase", "a", "worst.l", "worst.r", "worst.score").withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    # The best of each share first, so that no task sorts all phrases of a language.
+    for group in (("lang", "share"), ("lang",)):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")

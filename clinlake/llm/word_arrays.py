@@ -1,7 +1,7 @@
 """The words of many texts as arrays: a 64-bit hash per word, made without a loop over words.
 
-Texts lie in one byte buffer.  A word's hash is a polynomial over its bytes, taken from running
-sums, so its cost is a few array operations a byte.
+Texts lie in one byte buffer.  Words are hashed eight bytes at a time, all words at once, so most
+words cost one or two steps, however many bytes lie between them.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 import xxhash
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-# Bytes hashed at once; a longer word is hashed by itself.
-SEGMENT = 1 << 20
+# Bytes of a word that are hashed with those of all others; a longer word is hashed by itself.
+SEGMENT = 256
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -26,10 +26,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-BASE = 0x9E3779B97F4A7C15
-LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
-POWERS = np.cumprod(np.full(SEGMENT, BASE, np.uint64))
-INVERSES = np.cumprod(np.full(SEGMENT + 1, pow(BASE, -1, 2**64), np.uint64))
+# The first bytes of an eight-byte number, by how many of them belong to a word.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -48,18 +47,21 @@ class Words:
 
 
 def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    found, i = np.empty(len(start), np.uint64), 0
-    while i < len(start):
-        j = max(i + 1, int(np.searchsorted(end, start[i] + SEGMENT, "right")))
-        low, high = start[i], end[j - 1]
-        if high - low > SEGMENT:
-            found[i] = xxhash.xxh3_64_intdigest(data[low:high].tobytes())
-        else:
-            sums = np.zeros(high - low + 1, np.uint64)
-            np.cumsum(LETTERS[data[low:high]] * POWERS[:high - low], out=sums[1:])
-            found[i:j] = (sums[end[i:j] - low] - sums[start[i:j] - low]) * INVERSES[start[i:j] - low]
-        i = j
-    return mixed(found + (end - start).astype(np.uint64))
+    sizes = end - start
+    found = sizes.astype(np.uint64) * STEP
+    # The eight bytes from each position on, read as one number.
+    eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    at = np.flatnonzero(sizes <= SEGMENT)
+    for done in range(0, SEGMENT, 8):
+        if done:
+            at = at[sizes[at] > done]
+        if not len(at):
+            break
+        part = eights[start[at] + done] & FIRST_BYTES[np.minimum(sizes[at] - done, 8)]
+        found[at] = mixed(found[at] * STEP + part)
+    for i in np.flatnonzero(sizes > SEGMENT).tolist():
+        found[i] = xxhash.xxh3_64_intdigest(data[start[i]:end[i]].tobytes())
+    return found
 
 
 def words_of(texts: pa.Array, between: bytes = WHITE_SPACE, lower: bool = False) -> Words:
@@ -73,9 +75,7 @@ def words_of(texts: pa.Array, between: bytes = WHITE_SPACE, lower: bool = False)
     data = np.frombuffer(held, np.uint8)[bounds[0]:bounds[-1]] if held is not None and bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
     if lower:
-        table = np.arange(256, dtype=np.uint8)
-        table[65:91] += 32
-        data = table[data]
+        data = data + (data - np.uint8(65) < 26) * np.uint8(32)
     inside = np.ones(256, bool)
     inside[np.frombuffer(between, np.uint8)] = False
     word = inside[data]
