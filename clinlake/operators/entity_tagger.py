@@ -13,10 +13,10 @@ prediction are Spark operations.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -34,11 +34,21 @@ TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]|_")
 TOKENS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("token", T.StringType())]))
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("entity", T.StringType())]))
 HASHED_FEATURES = 1 << 13
+# Texts that a task works on at a time; bounds its memory.
+TEXTS_AT_ONCE = 200
 
 
-@F.pandas_udf(TOKENS)
-def _tokens(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"start": m.start(), "end": m.end(), "token": m.group()} for m in TOKEN.finditer(t or "")] for t in texts])
+def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for i in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch[i:i + TEXTS_AT_ONCE]
+
+
+@F.arrow_udf(TOKENS)
+def _tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("token", pa.string())]))
+    for texts in parts(batches):
+        yield pa.array([[{"start": m.start(), "end": m.end(), "token": m.group()} for m in TOKEN.finditer(t or "")] for t in texts.to_pylist()], kind)
 
 
 def lower_case_share(pages: DataFrame) -> DataFrame:
@@ -109,6 +119,16 @@ def joined_spans(path: Sequence[int], starts: Sequence[int], ends: Sequence[int]
     return found
 
 
+def spans_of(texts: pa.ListArray, common: np.ndarray, steps: np.ndarray) -> pa.Array:
+    """The spans of each text, given as its tokens with their places and tag chances."""
+    tokens, ends = texts.flatten(), np.cumsum(texts.value_lengths().to_numpy())
+    chances = tokens.field("chances").flatten().to_numpy().reshape(-1, len(common))
+    emissions = np.log(np.maximum(chances, 1e-12)) - common
+    starts, stops = tokens.field("start").to_numpy(), tokens.field("end").to_numpy()
+    found = [joined_spans(best_path(emissions[a:b], steps), starts[a:b].tolist(), stops[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+    return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("entity", pa.string())])))
+
+
 class EntityTagger:
     """A fitted tagger: the token classifier, the log weights between tags, and the corpus vocabulary."""
 
@@ -144,14 +164,10 @@ class EntityTagger:
         steps, common = self.steps[:, :len(self.common)], np.log(self.common)
         steps = np.vstack([steps[:len(common)], steps[-1]])
 
-        @F.pandas_udf(SPANS)
-        def decoded(tokens: pd.Series) -> pd.Series:
-            found = []
-            for rows in tokens:
-                chances = np.log(np.maximum(np.stack([r["chances"] for r in rows]), 1e-12))
-                path = best_path(chances - common, steps)
-                found.append(joined_spans(path, [r["start"] for r in rows], [r["end"] for r in rows]))
-            return pd.Series(found)
+        @F.arrow_udf(SPANS)
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in parts(batches):
+                yield spans_of(texts, common, steps)
 
         scored = self.classifier.transform(token_features(texts.select("id", "text"), self.vocabulary))
         rows = scored.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("idx", "start", "end", vector_to_array("probability").alias("chances")))).alias("tokens"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clinlake.operators import entity_tagger as E
@@ -57,3 +58,16 @@ def test_spans_of_made_up_questions(spark):
     pages = spark.createDataFrame([("Potassium should be checked often. My living name is in how.",), (None,)], "text string")
     got = sorted((r.request_id, r.start, r.end, r.entity, r.span_text) for r in E.detect_entities(questions, marked, pages).collect())
     assert got == [(1, 13, 25, "PERSON", "Esker Vestro"), (1, 37, 47, "LOCATION", "West Corby")]
+
+
+def test_spans_are_found_a_few_texts_at_a_time():
+    certain = lambda tag: [float(i == tag) for i in range(3)]
+    token = lambda start, tag: {"start": start, "end": start + 2, "chances": certain(tag)}
+    # A person of one token, one of two tokens, no person.
+    kinds = [[token(0, 1)], [token(0, 0), token(3, 1), token(6, 2)], [token(4, 0)]]
+    expected = [[(0, 2, "PERSON")], [(3, 8, "PERSON")], []]
+    texts = pa.array([kinds[i % 3] for i in range(1000)])
+    held = [*E.parts(iter([texts]))]
+    assert max(map(len, held)) <= E.TEXTS_AT_ONCE
+    found = [spans for part in held for spans in E.spans_of(part, np.log(np.full(3, 1 / 3)), np.zeros((4, 3))).to_pylist()]
+    assert [[(s["start"], s["end"], s["entity"]) for s in spans] for spans in found] == [expected[i % 3] for i in range(1000)]
