@@ -22,14 +22,17 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Characters of text that are split, merged and assembled at a time.
-CHUNK_CHARS = 500_000
-# Different words whose ids a worker remembers before it starts afresh; bounds its memory only.
-STORED_WORDS = 300_000
+# Bytes of text that are read into Python strings, split, merged and assembled at a time.
+CHUNK_BYTES = 500_000
+# Different words whose ids a worker remembers before it starts afresh, and their characters; both
+# bound its memory only.
+STORED_WORDS = 200_000
+STORED_CHARS = 4_000_000
 NO_MERGE = np.iinfo(np.int64).max
 # The split of byte-level tokenizer files that name no pattern of their own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -149,10 +152,11 @@ class BytePairVocabulary:
         self.codes.update({s: i for i, s in enumerate(self.special)})
         self.word_ids = np.array(list(self.special.values()), np.int64)
         self.word_sizes = np.ones(len(self.special), np.int64)
+        self.stored_chars = 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all ``texts`` in one flat array, and the number of ids of each text."""
-        if len(self.codes) > STORED_WORDS:
+        if len(self.codes) > STORED_WORDS or self.stored_chars > STORED_CHARS:
             self.forget()
         word_codes, words_in_text = [], []
         for text in texts:
@@ -161,6 +165,7 @@ class BytePairVocabulary:
             word_codes += map(self.codes.__getitem__, own)
         pieces, piece_codes, pieces_in_word = defaultdict(count().__next__), [], []
         for word in islice(self.codes, len(self.word_sizes), None):
+            self.stored_chars += len(word)
             own = self.pieces_of(word)
             pieces_in_word.append(len(own))
             piece_codes += map(pieces.__getitem__, own)
@@ -197,17 +202,13 @@ def vocabulary(spec: str) -> BytePairVocabulary:
     return BytePairVocabulary(spec)
 
 
-def chunks(texts: list[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about ``chars`` characters and at least one text."""
-    part, held = [], 0
-    for text in texts:
-        part.append(text)
-        held += len(text)
-        if held >= chars:
-            yield part
-            part, held = [], 0
-    if part:
-        yield part
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of about ``size`` bytes and at least one text; null is read as empty."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size, prepend=0)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+        if stop > start:
+            yield [t or "" for t in texts[start:stop].to_pylist()]
 
 
 def shared_file(spark: SparkSession, path: str):
@@ -216,18 +217,28 @@ def shared_file(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def encoded(own: BytePairVocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    """Lists of token ids of all texts, some texts at a time."""
+    for batch in batches:
+        for part in chunks(batch):
+            flat, lengths = own.encode(part)
+            yield pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)), pa.array(flat.astype(np.int32)))
+
+
+def decoded(own: BytePairVocabulary, ids: pa.ListArray) -> pa.Array:
+    """The text of each list of token ids."""
+    flat, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    bounds = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+    return pa.array([own.decode(flat[a:b].tolist()) for a, b in bounds], pa.string())
+
+
 def encode(spark: SparkSession, path: str, text: Column) -> Column:
     """Token ids of ``text`` as ``array<int>``, without added begin or end tokens."""
     spec = shared_file(spark, path)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = vocabulary(spec.value)
-        for batch in batches:
-            for part in chunks([t or "" for t in batch.to_pylist()]):
-                flat, lengths = own.encode(part)
-                offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.int32)))
+        yield from encoded(vocabulary(spec.value), batches)
 
     return token_ids(text)
 
@@ -240,8 +251,22 @@ def decode(spark: SparkSession, path: str, ids: Column) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = vocabulary(spec.value)
         for batch in batches:
-            flat, offsets = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            bounds = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
-            yield pa.array([own.decode(flat[a:b].tolist()) for a, b in bounds], pa.string())
+            yield decoded(own, batch)
 
     return texts(ids)
+
+
+def round_trip(spark: SparkSession, path: str, text: Column) -> Column:
+    """``encode`` of ``text`` and ``decode`` of its ids, as ``struct<ids, decoded>``.
+
+    One worker does both, so a task holds the vocabulary and a batch of texts once.
+    """
+    spec = shared_file(spark, path)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = vocabulary(spec.value)
+        for ids in encoded(own, batches):
+            yield pa.StructArray.from_arrays([ids, decoded(own, ids)], ["ids", "decoded"])
+
+    return both(text)

@@ -22,8 +22,7 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Every document encoded and decoded again: number of ids, and digests of ids and text."""
     path = tokenizer or tokenizer_path("word_bpe_49k.json")
     docs = read_corpus(spark, folder).select("doc_id", whole_text().alias("text"))
-    ids = docs.select("doc_id", bpe.encode(spark, path, F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decode(spark, path, F.col("ids")).alias("decoded"))
+    both = docs.select("doc_id", bpe.round_trip(spark, path, F.col("text")).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

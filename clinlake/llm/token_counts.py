@@ -166,7 +166,7 @@ def prefix_counts(spark: SparkSession, path: str, text: Column) -> Column:
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = counter(spec.value)
         for batch in batches:
-            for part in chunks([t or "" for t in batch.to_pylist()]):
+            for part in chunks(batch):
                 flat, lengths = own.text_counts(part)
                 offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
                 yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))

@@ -42,6 +42,25 @@ def test_encoding_equals_the_tokenizers_library(spark, name):
         assert row.back == library.decode(expected, skip_special_tokens=False)
 
 
+def test_a_round_trip_takes_one_worker_for_each_task(spark, capsys, tmp_path):
+    path, df = jobs.tokenizer_path("word_bpe_49k.json"), documents(spark, ODD + texts(20))
+    both = df.select(bpe.round_trip(spark, path, F.col("text")).alias("both")).select("both.*")
+    apart = df.select(bpe.encode(spark, path, F.col("text")).alias("ids")).withColumn("decoded", bpe.decode(spark, path, F.col("ids")))
+    assert both.collect() == apart.collect()
+    df.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    jobs.encode_documents(spark, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_remembered_words_are_bounded_by_their_characters(monkeypatch):
+    monkeypatch.setattr(bpe, "STORED_CHARS", 10_000)
+    with open(jobs.tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        own = bpe.BytePairVocabulary(file.read())
+    for i in range(40):
+        own.encode([str(i) * 1000])
+    assert sum(map(len, own.codes)) <= 13_000
+
+
 def test_prefix_counts_equal_encoding_every_prefix(spark):
     path = jobs.tokenizer_path("byte_bpe_50k.json")
     library, rows = Tokenizer.from_file(path), [*ODD[:6], "we'll  they're \n x", " \xa0 \xa0", "a \xa0b\xa0 c", *texts(5)]
