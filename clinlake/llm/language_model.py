@@ -33,6 +33,7 @@ WINDOW, STRIDE, WIDTH, CLASSES, PROFILE = 24, 12, 8, 32, 16
 PAIRS = 500_000
 # Ids worked on at a time; bounds the memory of a worker.
 SLICE_TOKENS = 400_000
+SCORED_TOKENS = 100_000
 DISCOUNT = 0.75
 BATCH_WINDOWS = 512
 # Texts of the first fit, which only gives all partitions the same start.
@@ -207,10 +208,10 @@ def with_ends(lists: pa.ListArray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(flat, offsets[1:] - offsets[0], end), np.diff(offsets) + 1
 
 
-def slices(lists: pa.ListArray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``with_ends`` of consecutive lists, about ``SLICE_TOKENS`` ids at a time."""
+def slices(lists: pa.ListArray, end: int, size: int = SLICE_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``with_ends`` of consecutive lists, about ``size`` ids at a time."""
     offsets = lists.offsets.to_numpy()
-    cuts = np.flatnonzero(np.diff((offsets - offsets[0]) // SLICE_TOKENS)) + 1
+    cuts = np.flatnonzero(np.diff((offsets - offsets[0]) // size)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(lists)], strict=True):
         if stop > start:
             yield with_ends(lists[start:stop], end)
@@ -350,9 +351,9 @@ def score(texts: DataFrame, key: str, ids: str, model: LanguageModel, pairs: Dat
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value
         for batch in batches:
-            parts = [own.score(*part) for part in slices(batch, len(own.classes) - 1)]
-            rare = pa.concat_arrays([pa.array([], pa.list_(pa.int64())), *(r for _, r in parts)])
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0), *(s for s, _ in parts)])), rare], ["score", "rare"])
+            for part in slices(batch, len(own.classes) - 1, SCORED_TOKENS):
+                found, rare = own.score(*part)
+                yield pa.StructArray.from_arrays([pa.array(found), rare], ["score", "rare"])
 
     found = stored(texts.select(F.col(key).alias("key"), scores(ids).alias("f")).select("key", "f.*"))
     more = found.select("key", F.explode("rare").alias("pair")).join(pairs.select("pair", "gain"), "pair") \

@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -234,6 +236,31 @@ def test_word_frequencies(spark):
     assert rows[1].base_score == pytest.approx(np.log10(3 / 8) + np.log10(1 / 8) + np.log10(2 / 8))
 
 
+def test_rare_words_count_once_when_ids_repeat(spark, monkeypatch):
+    monkeypatch.setattr(word_frequencies, "FREQUENT_WORDS", 1)
+    df = spark.createDataFrame([(1, "a b b"), (1, "a c"), (None, "b")], "doc_id long, text string")
+    rows = word_frequencies.word_scores(df, df).collect()
+    assert sorted((r.n_tokens, r.n_known) for r in rows) == [(2, 2), (3, 3), (4, 4)]
+
+
+def test_words_are_counted_some_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr(word_frequencies, "SLICE_BYTES", 200)
+    rows = [None, "", "A a b\tzz", "b" * 1000] + texts(20)
+    batch = pa.RecordBatch.from_pydict({"body": rows})
+    parts = list(word_frequencies.partition_counts(iter([batch]), "body"))
+    assert len(parts) > 5
+    counts = Counter(w for row in rows for w in (row or "").lower().split())
+    found = pa.Table.from_batches(parts).group_by("word").aggregate([("n", "sum")]).to_pydict()
+    assert sorted(found["n_sum"]) == sorted([len(rows), *counts.values()])
+    # Half of the words are frequent; the others come with their counts.
+    frequent = np.append(np.sort(found["word"])[::2], np.iinfo(np.int64).max)
+    for row, got in zip(rows, word_frequencies.look_up(batch.column(0), frequent, np.ones(len(frequent))).to_pylist(), strict=True):
+        own = Counter((row or "").lower().split())
+        assert got["words"] == own.total() == got["known"] + sum(r["n"] for r in got["rare"])
+        assert got["logs"] == got["known"] and not {r["word"] for r in got["rare"]} & set(frequent.tolist())
+        assert len({r["word"] for r in got["rare"]}) == len(got["rare"]) <= len(own)
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf_dir):
     rows = jobs.score_texts(spark, os.path.join(os.path.dirname(sf_dir), "sf0.1")).where("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
