@@ -150,8 +150,8 @@ class BytePairVocabulary:
         """Empty the store of encoded words."""
         self.codes = defaultdict(count(len(self.special)).__next__)
         self.codes.update({s: i for i, s in enumerate(self.special)})
-        self.word_ids = np.array(list(self.special.values()), np.int64)
-        self.word_sizes = np.ones(len(self.special), np.int64)
+        self.word_ids = Runs()
+        self.word_ids.add(np.array(list(self.special.values()), np.int64), np.ones(len(self.special), np.int64))
         self.stored_chars = 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -164,15 +164,15 @@ class BytePairVocabulary:
             words_in_text.append(len(own))
             word_codes += map(self.codes.__getitem__, own)
         pieces, piece_codes, pieces_in_word = defaultdict(count().__next__), [], []
-        for word in islice(self.codes, len(self.word_sizes), None):
+        for word in islice(self.codes, len(self.word_ids), None):
             self.stored_chars += len(word)
             own = self.pieces_of(word)
             pieces_in_word.append(len(own))
             piece_codes += map(pieces.__getitem__, own)
-        new_ids, new_sizes = gather(*self.merge([p.encode() for p in pieces]), pieces_in_word, piece_codes)
-        self.word_ids = np.concatenate([self.word_ids, new_ids])
-        self.word_sizes = np.concatenate([self.word_sizes, new_sizes])
-        return gather(self.word_ids, self.word_sizes, words_in_text, word_codes)
+        merged = Runs()
+        merged.add(*self.merge([p.encode() for p in pieces]))
+        self.word_ids.add(*merged.gather(pieces_in_word, piece_codes))
+        return self.word_ids.gather(words_in_text, word_codes)
 
     def decode(self, ids: list[int]) -> str:
         """The text that a list of ids stands for, special tokens included."""
@@ -182,18 +182,38 @@ class BytePairVocabulary:
         return b"".join(bytes([self.bytes_of[c]]) if c in self.bytes_of else c.encode() for c in raw).decode(errors="replace")
 
 
-def gather(values: np.ndarray, counts: np.ndarray, sizes: list[int], picks: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Segments of ``values`` (cut into ``counts``) put together anew.
-
-    Result number i holds the next ``sizes[i]`` segments of ``picks``.  Returns all results in
-    one flat array, and the length of each.
-    """
-    picks = np.array(picks, np.int64)
-    lengths = counts[picks]
-    ends = np.r_[0, np.cumsum(lengths)]
-    starts = (np.cumsum(counts) - counts)[picks] - ends[:-1]
-    flat = values[np.repeat(starts, lengths) + np.arange(ends[-1])]
-    return flat, np.diff(ends[np.r_[0, np.cumsum(np.array(sizes, np.int64))]])
+class Runs:
+    """Runs of numbers in one flat array with room to grow, so that adding some doesn't copy all others."""
+
+    def __init__(self):
+        self.values, self.bounds, self.size = np.zeros(0, np.int32), np.zeros(1, np.int64), 0
+
+    def __len__(self) -> int:
+        return self.size
+
+    def add(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        """Append ``values``, cut into runs of ``lengths``."""
+        start, size = self.bounds[self.size], self.size + len(lengths)
+        if start + len(values) > len(self.values):
+            self.values = np.concatenate([self.values[:start], np.zeros(start // 2 + len(values), np.int32)])
+        if size >= len(self.bounds):
+            self.bounds = np.concatenate([self.bounds[:self.size + 1], np.zeros(size // 2 + len(lengths), np.int64)])
+        self.values[start:start + len(values)] = values
+        self.bounds[self.size + 1:size + 1] = start + np.cumsum(lengths)
+        self.size = size
+
+    def gather(self, sizes: list[int], picks: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Runs put together anew: result number i holds the next ``sizes[i]`` runs of ``picks``.
+
+        Returns all results in one flat array, and the length of each.
+        """
+        picks = np.array(picks, np.int64)
+        starts = self.bounds[picks]
+        lengths = self.bounds[picks + 1] - starts
+        ends = np.r_[0, np.cumsum(lengths)]
+        places = np.repeat(starts - ends[:-1], lengths)
+        places += np.arange(ends[-1])
+        return self.values[places], np.diff(ends[np.r_[0, np.cumsum(np.array(sizes, np.int64))]])
 
 
 @lru_cache(maxsize=4)

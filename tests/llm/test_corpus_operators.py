@@ -74,6 +74,20 @@ def test_prefix_counts_equal_encoding_every_prefix(spark):
         assert row.fits == max((i + 1 for i, n in enumerate(expected) if n <= 3), default=0)
 
 
+def test_short_words_are_counted_side_by_side(monkeypatch):
+    path = jobs.tokenizer_path("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        own = token_counts.PrefixCounter(bpe.vocabulary(file.read()))
+    alone, one_word = [], own.word_counts
+    monkeypatch.setattr(own, "word_counts", lambda word: alone.append(word) or one_word(word))
+    draw, long_word = random.Random(7), "y" * 200
+    rows = ["", long_word, *[" ".join("".join(draw.choices("aeinrst漢é.,", k=draw.randrange(1, 12))) for _ in range(50)) for _ in range(20)]]
+    flat, lengths = own.text_counts(rows)
+    library = Tokenizer.from_file(path)
+    assert flat.tolist() == [len(library.encode(t[:i + 1], add_special_tokens=False).ids) for t in rows for i in range(len(t))]
+    assert lengths.tolist() == list(map(len, rows)) and alone == [long_word]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = [" ".join(random.Random(i).choices(WORDS + [f"w{i}x{j}" for j in range(80)], k=80)) for i in range(12)]
     rows = [None, "", "one", "one", *base, *[b.replace("river", "sea", 1) + " end" for b in base for _ in range(3)]]
