@@ -58,6 +58,16 @@ def windows(ids: np.ndarray, lengths: np.ndarray, stride: int) -> tuple[np.ndarr
     return places, real & ((number == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - stride)), text
 
 
+def out_of_range(values: np.ndarray) -> bool:
+    """Whether powers of ``values``, or their sums, could leave single precision."""
+    return values.max(initial=0) > 80 or values.min(initial=0) < -80
+
+
+def row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which stays with length 1; a product is faster than a sum over short rows."""
+    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], np.float32)).reshape(*values.shape[:-1], 1)
+
+
 class Attention:
     """One masked self-attention layer with a softmax over classes, in single precision.
 
@@ -65,6 +75,7 @@ class Attention:
     """
 
     MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+    SEEN = np.tri(WINDOW, dtype=np.float32)
 
     def __init__(self, tokens: int, values: dict[str, np.ndarray] | None = None):
         draw = np.random.default_rng(5)
@@ -91,47 +102,64 @@ class Attention:
         values = {k: part.reshape(v.shape).copy() for (k, v), part in zip(shared.items(), np.split(rows[:-tokens].ravel(), cuts)[:-1], strict=True)}
         return Attention(tokens, values | {"own": rows[-tokens:].copy()})
 
-    def forward(self, before: np.ndarray, ids: np.ndarray, prior: np.ndarray) -> tuple:
+    def projections(self) -> np.ndarray:
+        """The weights of queries, keys and values side by side, queries scaled by the vectors' width."""
+        p = self.values
+        return np.hstack([p["query"] * np.float32(WIDTH ** -0.5), p["key"], p["value"]])
+
+    def forward(self, before: np.ndarray, ids: np.ndarray, prior: np.ndarray, first: int = 0) -> tuple:
+        """Class scores of the places from ``first`` on, and the steps to them."""
         p = self.values
         x = p["token"][before] + p["own"][ids] + p["place"]
-        q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        a = q @ k.transpose(0, 2, 1)
-        a *= WIDTH ** -0.5
-        a += self.MASK
-        np.exp(a - a.max(2, keepdims=True), out=a)
-        a /= a.sum(2, keepdims=True)
-        z = x + a @ v
-        logits = z.reshape(-1, WIDTH) @ p["out"] + p["bias"] + prior
-        logits -= logits.max(1, keepdims=True)
-        return x, q, k, v, a, z, logits
+        # One product for all windows; the parts are views.
+        q, k, v = np.split((x.reshape(-1, WIDTH) @ self.projections()).reshape(*ids.shape, 3 * WIDTH), 3, 2)
+        a = q[:, first:] @ k.transpose(0, 2, 1)
+        if out_of_range(a):
+            a += self.MASK[first:]
+            a -= a.max(2, keepdims=True)
+        np.exp(a, out=a)
+        a *= self.SEEN[first:]
+        a /= row_sums(a)
+        y = a @ v
+        logits = (x[:, first:] + y).reshape(-1, WIDTH) @ p["out"]
+        logits += p["bias"]
+        logits += prior
+        if out_of_range(logits):
+            logits -= logits.max(1, keepdims=True)
+        return x, q, k, v, a, y, logits
 
     def scores(self, before: np.ndarray, ids: np.ndarray, prior: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each class in ``after``."""
-        logits = self.forward(before, ids, prior)[-1]
+        """Natural log-probability of each class in ``after``, which holds the last places of each window."""
+        logits = self.forward(before, ids, prior, ids.shape[1] - after.shape[1])[-1]
         hit = logits[np.arange(len(logits)), after.ravel()]
-        return (hit - np.log(np.exp(logits).sum(1))).reshape(after.shape)
+        return (hit - np.log(row_sums(np.exp(logits, out=logits))[:, 0])).reshape(after.shape)
 
     def learn(self, before: np.ndarray, ids: np.ndarray, prior: np.ndarray, after: np.ndarray, scored: np.ndarray) -> None:
         """One step of gradient descent with moments on a batch of windows."""
         p = self.values
-        x, q, k, v, a, z, logits = self.forward(before, ids, prior)
-        g = np.exp(logits)
-        g /= g.sum(1, keepdims=True)
-        g[np.arange(len(g)), after.ravel()] -= 1
-        g *= (scored.ravel() / max(1, scored.sum()))[:, None].astype(np.float32)
-        flat = lambda m: m.reshape(-1, WIDTH)
-        slopes = {"out": flat(z).T @ g, "bias": g.sum(0)}
+        x, q, k, v, a, y, g = self.forward(before, ids, prior)
+        np.exp(g, out=g)
+        weight = (scored.ravel() / max(1, scored.sum()))[:, None].astype(np.float32)
+        g *= weight / row_sums(g)
+        g[np.arange(len(g)), after.ravel()] -= weight[:, 0]
+        flat = lambda m: m.reshape(-1, m.shape[-1])
+        slopes = {"out": flat(x + y).T @ g, "bias": np.ones(len(g), np.float32) @ g}
         dz = (g @ p["out"].T).reshape(x.shape)
-        da = dz @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(2, keepdims=True)) * np.float32(WIDTH ** -0.5)
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
-        dx = dz + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        slopes |= {name: flat(x).T @ flat(d) for name, d in (("query", dq), ("key", dk), ("value", dv))}
-        chosen = (before.ravel()[:, None] == np.arange(CLASSES + 2)).astype(np.float32)
-        slopes |= {"token": chosen.T @ flat(dx), "place": dx.sum(0)}
+        ds = dz @ v.transpose(0, 2, 1)
+        ds -= row_sums(dz * y)
+        ds *= a
+        d = np.concatenate([ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz], 2)
+        dx = dz + (flat(d) @ self.projections().T).reshape(x.shape)
+        slopes |= dict(zip(("query", "key", "value"), np.split(flat(x).T @ flat(d), 3, 1), strict=True))
+        slopes["query"] = slopes["query"] * np.float32(WIDTH ** -0.5)
+        by_class = [np.bincount(before.ravel(), column, CLASSES + 2) for column in flat(dx).T]
+        slopes |= {"token": np.stack(by_class, 1).astype(np.float32), "place": dx.sum(0)}
         # Of the tokens' own vectors, only those in the batch move.
-        order = np.argsort(ids, axis=None, kind="stable")
-        held, starts = np.unique(ids.ravel()[order], return_index=True)
+        # Small numbers sort faster.
+        order = np.argsort(ids.astype(np.min_scalar_type(len(p["own"]))), axis=None, kind="stable")
+        ranked = ids.ravel()[order]
+        starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+        held = ranked[starts]
         slopes["own"] = np.add.reduceat(flat(dx)[order], starts)
         self.steps += 1
         for name, slope in slopes.items():
@@ -161,19 +189,31 @@ class LanguageModel:
     def pair_score(self, ids: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-share of each token in its class, and the pair it forms if that is not a frequent one, else -1."""
         keys = before * len(self.classes) + ids
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        # Searching in order stays close in memory.
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.pair_keys, keys[order]), len(self.pair_keys) - 1)
         frequent = self.pair_keys[at] == keys
         others = self.other_shares[before, self.classes[ids]] + self.shares[ids]
         return others + np.where(frequent, self.pair_gains[at], 0), np.where(frequent, -1, keys)
 
     def _batches(self, ids: np.ndarray, lengths: np.ndarray, stride: int) -> Iterator[tuple]:
+        """Windows, some at a time: what stands before each place, and the classes of the last places with what tells them.
+
+        Those are all places if the windows are the first of their texts, else the places behind the overlap.
+        """
         own = np.append(self.classes[ids], CLASSES)
         before, known = np.append(np.roll(own[:-1], 1), CLASSES), np.append(tokens_before(ids, lengths), 0)
         before[np.cumsum(lengths) - lengths] = CLASSES + 1
         places, scored, text = windows(ids, lengths, stride)
-        for i in range(0, len(places), BATCH_WINDOWS):
-            part = places[i:i + BATCH_WINDOWS]
-            yield before[part], known[part], self.prior[known[part].ravel()], own[part], scored[i:i + BATCH_WINDOWS], text[i:i + BATCH_WINDOWS]
+        groups = [(0, np.arange(len(places)))]
+        if stride < WINDOW:
+            groups = [(0, np.flatnonzero(scored[:, 0])), (WINDOW - stride, np.flatnonzero(~scored[:, 0]))]
+        for first, chosen in groups:
+            for i in range(0, len(chosen), BATCH_WINDOWS):
+                at = chosen[i:i + BATCH_WINDOWS]
+                part = places[at]
+                last = part[:, first:]
+                yield before[part], known[part], self.prior[known[last].ravel()], own[last], scored[at, first:], text[at]
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
         for before, known, prior, after, scored, _ in self._batches(ids, lengths, WINDOW):

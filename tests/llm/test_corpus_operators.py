@@ -299,6 +299,37 @@ def test_attention_tells_tokens_of_one_class_apart():
     assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
 
 
+def test_only_new_places_of_a_window_are_worked_out(monkeypatch):
+    size, draw = 60, np.random.default_rng(2)
+    classes, cells = np.append(draw.integers(0, language_model.CLASSES, size - 1), language_model.CLASSES), (size, language_model.CLASSES + 1)
+    layer = language_model.Attention(size)
+    layer.values["out"] = draw.normal(size=layer.values["out"].shape).astype(np.float32)
+    prior = draw.normal(size=cells).astype(np.float32)
+    model = language_model.LanguageModel(classes, np.zeros(size), prior, np.zeros(cells), np.array([-1]), np.zeros(1), layer)
+    lengths = np.array([1, 24, 25, 150])
+    ids = draw.integers(0, size - 1, lengths.sum())
+    ids[np.cumsum(lengths) - 1] = size - 1
+    worked, forward = [], language_model.Attention.forward
+    monkeypatch.setattr(language_model.Attention, "forward", lambda *given: worked.append(forward(*given)) or worked[-1])
+    scores, _ = model.score(ids, lengths)
+    # Four first windows, and a dozen places of each later one.
+    later = 1 + 11
+    assert sum(len(w[-1]) for w in worked) == 4 * language_model.WINDOW + later * language_model.STRIDE
+    # Attention written out for one place at a time.
+    p, known = layer.values, language_model.tokens_before(ids, lengths)
+    expected = np.zeros(len(lengths))
+    for text, (start, length) in enumerate(zip(np.cumsum(lengths) - lengths, lengths, strict=True)):
+        for at in range(length):
+            begin = max(0, -(-(at + 1 - language_model.WINDOW) // language_model.STRIDE)) * language_model.STRIDE
+            seen = known[start + begin:start + at + 1]
+            kinds = np.where(seen == size - 1, language_model.CLASSES + 1, classes[seen])
+            x = (p["token"][kinds] + p["own"][seen] + p["place"][:len(seen)]).astype(float)
+            weights = np.exp(x @ p["key"] @ (x[-1] @ p["query"]) / language_model.WIDTH ** 0.5)
+            logits = (x[-1] + weights @ (x @ p["value"]) / weights.sum()) @ p["out"] + p["bias"] + prior[seen[-1]]
+            expected[text] += (logits[classes[ids[start + at]]] - np.log(np.exp(logits).sum())) / np.log(10)
+    assert scores == pytest.approx(expected, rel=1e-4)
+
+
 def test_every_token_is_scored_once_behind_half_a_window():
     lengths = np.array([1, 24, 25, 100])
     places, scored, _ = language_model.windows(np.arange(150), lengths, language_model.STRIDE)
