@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,8 +128,7 @@ def score_texts(spark: SparkSession, folder: str, tokenizer: str | None = None)
     """
     path = tokenizer or tokenizer_path("word_bpe_49k.json")
     docs = read_corpus(spark, folder).select("doc_id", "text", held_out(7, 2).alias("held_out"))
-    lower = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    ids = stored(docs.select("doc_id", "held_out", bpe.encode(spark, path, lower).alias("ids")))
+    ids = stored(docs.select("doc_id", "held_out", bpe.encode_packed(spark, path, F.col("text")).alias("ids")))
     with open(path, encoding="utf-8") as file:
         strings = bpe.vocabulary(file.read()).strings
     model, pairs = language_model.fit(ids.where(~F.col("held_out")), "ids", strings, "</w>")

@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.bpe import unpacked
 from clinlake.llm.tables import stored
 
 WINDOW, STRIDE, WIDTH, CLASSES, PROFILE = 24, 12, 8, 32, 16
@@ -34,6 +35,8 @@ PAIRS = 500_000
 # Ids worked on at a time; bounds the memory of a worker.
 SLICE_TOKENS = 400_000
 SCORED_TOKENS = 100_000
+# Counted pairs that a worker holds before it hands them on.
+HELD_PAIRS = 1_000_000
 DISCOUNT = 0.75
 BATCH_WINDOWS = 512
 # Texts of the first fit, which only gives all partitions the same start.
@@ -110,7 +113,10 @@ class Attention:
     def forward(self, before: np.ndarray, ids: np.ndarray, prior: np.ndarray, first: int = 0) -> tuple:
         """Class scores of the places from ``first`` on, and the steps to them."""
         p = self.values
-        x = p["token"][before] + p["own"][ids] + p["place"]
+        # Taking whole rows is many times faster than indexing.
+        x = p["token"].take(before, 0)
+        x += p["own"].take(ids, 0)
+        x += p["place"]
         # One product for all windows; the parts are views.
         q, k, v = np.split((x.reshape(-1, WIDTH) @ self.projections()).reshape(*ids.shape, 3 * WIDTH), 3, 2)
         a = q[:, first:] @ k.transpose(0, 2, 1)
@@ -152,15 +158,17 @@ class Attention:
         dx = dz + (flat(d) @ self.projections().T).reshape(x.shape)
         slopes |= dict(zip(("query", "key", "value"), np.split(flat(x).T @ flat(d), 3, 1), strict=True))
         slopes["query"] = slopes["query"] * np.float32(WIDTH ** -0.5)
-        by_class = [np.bincount(before.ravel(), column, CLASSES + 2) for column in flat(dx).T]
-        slopes |= {"token": np.stack(by_class, 1).astype(np.float32), "place": dx.sum(0)}
+        slopes["place"] = (np.ones(len(dx), np.float32) @ dx.reshape(len(dx), -1)).reshape(-1, WIDTH)
         # Of the tokens' own vectors, only those in the batch move.
         # Small numbers sort faster.
         order = np.argsort(ids.astype(np.min_scalar_type(len(p["own"]))), axis=None, kind="stable")
         ranked = ids.ravel()[order]
         starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         held = ranked[starts]
-        slopes["own"] = np.add.reduceat(flat(dx)[order], starts)
+        slopes["own"] = np.add.reduceat(flat(dx).take(order, 0), starts)
+        # All places of a token are of one class.
+        kinds = before.ravel().take(order.take(starts))
+        slopes["token"] = np.stack([np.bincount(kinds, column, CLASSES + 2) for column in slopes["own"].T], 1).astype(np.float32)
         self.steps += 1
         for name, slope in slopes.items():
             at = held if name == "own" else slice(None)
@@ -186,15 +194,34 @@ class LanguageModel:
     pair_gains: np.ndarray
     layer: Attention
 
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """Numbers of the frequent pairs, each at the place that ``pair_slots`` tells or at the next free one, else -1."""
+        slots = np.full(4 << len(self.pair_keys).bit_length(), -1, np.int32)
+        at, left = self.pair_slots(self.pair_keys, len(slots)), np.arange(len(self.pair_keys))
+        while len(left):
+            free = left[slots[at[left]] < 0]
+            slots[at[free]] = free
+            left = left[slots[at[left]] != left]
+            at[left] = (at[left] + 1) % len(slots)
+        return slots
+
+    def pair_slots(self, pairs: np.ndarray, size: int = 0) -> np.ndarray:
+        return (pairs * 0x9E3779B1 >> 16) & ((size or len(self.slots)) - 1)
+
     def pair_score(self, ids: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-share of each token in its class, and the pair it forms if that is not a frequent one, else -1."""
         keys = before * len(self.classes) + ids
-        # Searching in order stays close in memory.
-        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
-        at[order] = np.minimum(np.searchsorted(self.pair_keys, keys[order]), len(self.pair_keys) - 1)
-        frequent = self.pair_keys[at] == keys
-        others = self.other_shares[before, self.classes[ids]] + self.shares[ids]
-        return others + np.where(frequent, self.pair_gains[at], 0), np.where(frequent, -1, keys)
+        at = self.pair_slots(keys)
+        held = self.slots.take(at)
+        # Most pairs lie at their first place.
+        other = np.flatnonzero((self.pair_keys.take(held) != keys) & (held >= 0))
+        while len(other):
+            at[other] = (at[other] + 1) % len(self.slots)
+            held[other] = self.slots.take(at[other])
+            other = other[(self.pair_keys.take(held[other]) != keys[other]) & (held[other] >= 0)]
+        others = self.other_shares.ravel().take(before * (CLASSES + 1) + self.classes.take(ids)) + self.shares.take(ids)
+        return others + np.where(held >= 0, self.pair_gains.take(held), 0), np.where(held >= 0, -1, keys)
 
     def _batches(self, ids: np.ndarray, lengths: np.ndarray, stride: int) -> Iterator[tuple]:
         """Windows, some at a time: what stands before each place, and the classes of the last places with what tells them.
@@ -202,7 +229,8 @@ class LanguageModel:
         Those are all places if the windows are the first of their texts, else the places behind the overlap.
         """
         own = np.append(self.classes[ids], CLASSES)
-        before, known = np.append(np.roll(own[:-1], 1), CLASSES), np.append(tokens_before(ids, lengths), 0)
+        # Places past the end of a text look like the start of one.
+        before, known = np.append(np.roll(own[:-1], 1), CLASSES + 1), np.append(tokens_before(ids, lengths), ids[-1])
         before[np.cumsum(lengths) - lengths] = CLASSES + 1
         places, scored, text = windows(ids, lengths, stride)
         groups = [(0, np.arange(len(places)))]
@@ -213,7 +241,8 @@ class LanguageModel:
                 at = chosen[i:i + BATCH_WINDOWS]
                 part = places[at]
                 last = part[:, first:]
-                yield before[part], known[part], self.prior[known[last].ravel()], own[last], scored[at, first:], text[at]
+                tokens = known.take(part)
+                yield before.take(part), tokens, self.prior.take(tokens[:, first:].ravel(), 0), own.take(last), scored[at, first:], text[at]
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
         for before, known, prior, after, scored, _ in self._batches(ids, lengths, WINDOW):
@@ -241,33 +270,32 @@ def tokens_before(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
-def with_ends(lists: pa.ListArray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in one flat array, an end token after each list, and the lengths."""
-    offsets = lists.offsets.to_numpy()
-    flat = lists.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]].astype(np.int64)
-    return np.insert(flat, offsets[1:] - offsets[0], end), np.diff(offsets) + 1
-
-
-def slices(lists: pa.ListArray, end: int, size: int = SLICE_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``with_ends`` of consecutive lists, about ``size`` ids at a time."""
-    offsets = lists.offsets.to_numpy()
-    cuts = np.flatnonzero(np.diff((offsets - offsets[0]) // size)) + 1
-    for start, stop in zip([0, *cuts], [*cuts, len(lists)], strict=True):
+def slices(texts: pa.Array, end: int, size: int = SLICE_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of consecutive texts in flat arrays, an end token after each text, and the lengths; about ``size`` ids at a time."""
+    flat, bounds = unpacked(texts, end)
+    cuts = np.flatnonzero(np.diff(bounds // size)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True):
         if stop > start:
-            yield with_ends(lists[start:stop], end)
+            own = bounds[start:stop + 1]
+            ids = np.full(own[-1] - own[0] + stop - start, end, np.int64)
+            inside = np.ones(len(ids), bool)
+            inside[own[1:] - own[0] + np.arange(stop - start)] = False
+            ids[inside] = flat[own[0]:own[-1]]
+            yield ids, np.diff(own) + 1
 
 
 def token_profiles(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[pa.RecordBatch]:
     """Count of each token, and the company it keeps: hashed token counts of its texts."""
-    counts, company = np.zeros(end + 1), np.zeros((end + 1, PROFILE))
+    counts, company = np.zeros(end + 1), np.zeros((PROFILE, end + 1))
+    buckets = np.arange(end + 1) * 2654435761 % 2 ** 32 % PROFILE
     for ids, lengths in (part for batch in batches for part in slices(batch.column(0), end)):
-        text, bucket = np.repeat(np.arange(len(lengths)), lengths), ids * 2654435761 % 2 ** 32 % PROFILE
+        text, bucket = np.repeat(np.arange(len(lengths)), lengths), buckets[ids]
         held = np.bincount(text * PROFILE + bucket, minlength=len(lengths) * PROFILE).reshape(-1, PROFILE) / lengths[:, None]
         counts += np.bincount(ids, minlength=end + 1)
         for i in range(PROFILE):
-            company[:, i] += np.bincount(ids, held[text, i], end + 1)
+            company[i] += np.bincount(ids, np.repeat(held[:, i], lengths), end + 1)
     seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_pydict({"id": seen, "n": counts[seen], **{f"p{i}": company[seen, i] for i in range(PROFILE)}})
+    yield pa.RecordBatch.from_pydict({"id": seen, "n": counts[seen], **{f"p{i}": company[i, seen] for i in range(PROFILE)}})
 
 
 def classes_of(counts: np.ndarray, company: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -301,10 +329,24 @@ def classes_of(counts: np.ndarray, company: np.ndarray, inner: np.ndarray) -> tu
 
 
 def neighbours(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[pa.RecordBatch]:
-    """How often each token follows each other one."""
+    """How often each token follows each other one, counted for several slices together."""
+    held = []
     for ids, lengths in (part for batch in batches for part in slices(batch.column(0), end)):
-        pairs, counts = np.unique(tokens_before(ids, lengths) * (end + 1) + ids, return_counts=True)
-        yield pa.RecordBatch.from_pydict({"pair": pairs, "n": counts})
+        held.append(np.unique(tokens_before(ids, lengths) * (end + 1) + ids, return_counts=True))
+        if sum(len(pairs) for pairs, _ in held) > HELD_PAIRS:
+            yield summed(held)
+            held = []
+    if held:
+        yield summed(held)
+
+
+def summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Sorted pairs and their counts in one table, each pair once."""
+    pairs, found = map(np.concatenate, zip(*counts, strict=True))
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    return pa.RecordBatch.from_pydict({"pair": pairs[starts], "n": np.add.reduceat(found[order], starts)})
 
 
 def class_counts(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -341,7 +383,7 @@ def trained(batches: Iterator[pa.RecordBatch], model, end: int) -> Iterator[pa.R
 
 
 def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> tuple[LanguageModel, DataFrame]:
-    """A model of the subword ids in column ``ids`` of all ``texts``, and its table of all pairs.
+    """A model of the packed subword ids in column ``ids`` of all ``texts``, and its table of all pairs.
 
     ``strings`` names the tokens.
     """
@@ -370,7 +412,7 @@ def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> tuple[
     first = rows.limit(START_TEXTS).toArrow().column(0).combine_chunks()
     if not len(first):
         return model, gains
-    first_ids, lengths = with_ends(first, end)
+    first_ids, lengths = next(slices(first, end, np.iinfo(np.int64).max))
     for _ in range(START_PASSES):
         model.learn(first_ids, lengths)
     start = texts.sparkSession.sparkContext.broadcast(model)
@@ -384,7 +426,7 @@ def fit(texts: DataFrame, ids: str, strings: list[str], word_end: str) -> tuple[
 
 
 def score(texts: DataFrame, key: str, ids: str, model: LanguageModel, pairs: DataFrame) -> DataFrame:
-    """``(key, score)``: log10 probability of each text, given as subword ids, its end included; keys must be unique."""
+    """``(key, score)``: log10 probability of each text, given as packed subword ids, its end included; keys must be unique."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<score:double,rare:array<bigint>>")

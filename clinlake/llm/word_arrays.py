@@ -46,7 +46,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hashes_of(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes from ``start`` to before ``end``."""
     sizes = end - start
     found = sizes.astype(np.uint64) * STEP
     # The eight bytes from each position on, read as one number.
@@ -87,7 +88,7 @@ def words_of(texts: pa.Array, between: bytes = WHITE_SPACE, lower: bool = False)
     opens[edges] |= word[edges]
     closes[edges - 1] |= word[edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(data, _hashes(data, start, end), start, end, np.searchsorted(start, bounds))
+    return Words(data, hashes_of(data, start, end), start, end, np.searchsorted(start, bounds))
 
 
 def slices(batch: pa.RecordBatch, most: int, text: str = "text") -> Iterator[pa.RecordBatch]:

@@ -63,6 +63,45 @@ def test_remembered_words_are_bounded_by_their_characters(monkeypatch):
     assert sum(map(len, own.codes)) <= 13_000
 
 
+def test_words_are_split_and_encoded_in_all_texts_at_once(monkeypatch):
+    path, draw = jobs.tokenizer_path("word_bpe_49k.json"), random.Random(3)
+    with open(path, encoding="utf-8") as file:
+        own, library = bpe.BytePairVocabulary(file.read()), Tokenizer.from_file(path)
+    # No word is looked at by itself.
+    monkeypatch.setattr(own, "pieces_of", None)
+    monkeypatch.setattr(bpe, "STORED_CHARS", 2000)
+    signs = ["'s", "'re", "'", "l", "'ll", "ve", "e\u0301", " ", "\n", "é", "—", "²", "٣", "12", "Σ", "İ", "漢", "🙂", "<|endoftext|>", "<|ENDOFTEXT|>", "The", ",", "."]
+    rows = ["", "'", "a'", *("".join(draw.choices(signs, k=draw.randrange(25))) for _ in range(2000))]
+    for i in range(0, len(rows), 50):
+        flat, lengths = own.encode(rows[i:i + 50])
+        expected = [library.encode(t, add_special_tokens=False).ids for t in rows[i:i + 50]]
+        assert flat.tolist() == sum(expected, []) and lengths.tolist() == [len(e) for e in expected]
+        assert own.word_ids.bounds[own.word_ids.size] < 2000 + 50 * 25 * 15
+
+
+def test_packed_ids_come_back_some_texts_at_a_time():
+    rows = [[], [1, 2, 3], [], [65534], list(range(50)), [7]]
+    for size in (200, 65_535, 70_000):
+        own = [[min(i, size - 1) for i in row] for row in rows]
+        column = bpe.packed(pa.array(own, pa.list_(pa.int32())), size)[1:]
+        for most in (10, 1000):
+            parts = list(language_model.slices(column, size, most))
+            assert np.concatenate([ids for ids, _ in parts]).tolist() == [i for row in own[1:] for i in [*row, size]]
+            assert np.concatenate([lengths for _, lengths in parts]).tolist() == [len(row) + 1 for row in own[1:]]
+
+
+def test_frequent_pairs_are_found_and_others_told():
+    size, draw = 300, np.random.default_rng(4)
+    pairs, cells = np.unique(draw.integers(0, size * size, 20_000)), (size, language_model.CLASSES + 1)
+    gains = draw.normal(size=len(pairs))
+    model = language_model.LanguageModel(np.zeros(size, int), np.zeros(size), np.zeros(cells), np.zeros(cells), pairs, gains, language_model.Attention(size))
+    ids, before = draw.integers(0, size, (2, 5000))
+    known = dict(zip(pairs.tolist(), gains.tolist(), strict=True))
+    scores, others = model.pair_score(ids, before)
+    keys = (before * size + ids).tolist()
+    assert scores.tolist() == [known.get(k, 0) for k in keys] and others.tolist() == [-1 if k in known else k for k in keys]
+
+
 def test_prefix_counts_equal_encoding_every_prefix(spark):
     path = jobs.tokenizer_path("byte_bpe_50k.json")
     library, rows = Tokenizer.from_file(path), [*ODD[:6], "we'll  they're \n x", " \xa0 \xa0", "a \xa0b\xa0 c", *texts(5)]
